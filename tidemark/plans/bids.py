@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec, scalar
-from tidemark.operators import ranking, windows
+from tidemark.operators import lateness, ranking, windows
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_table
 
@@ -124,3 +124,14 @@ def supplier_spend_totals(spark: SparkSession, root: str) -> DataFrame:
         .agg(windows.exact_sum("price").alias("total"))
         .select("supplier", F.col("total").cast("double").alias("total"))
     )
+
+
+def late_bid_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bids a 2-second watermark would drop from 30-second windows when both
+    topics are read together in arrival order."""
+    late = lateness.late_rows(
+        bids(spark, root).select(*MESSAGE_ID, "timestamp", "bidtime", "supplier", "price"),
+        arrival=["timestamp", *MESSAGE_ID],
+        event_time="bidtime",
+    )
+    return late.select(*MESSAGE_ID, "bidtime", "supplier", "price", "edt")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import bids
+from tidemark.plans import bids, views
 
 JOBS = {
     "bid_messages_strict_decode": bids.bid_messages_strict_decode,
@@ -12,4 +12,12 @@ JOBS = {
     "supplier_window_top3_batch": bids.supplier_window_top3_batch,
     "supplier_top_totals": bids.supplier_top_totals,
     "supplier_spend_totals": bids.supplier_spend_totals,
+    "late_bid_report": bids.late_bid_report,
+    "view_messages_unreadable": views.view_messages_unreadable,
+    "product_name_words": views.product_name_words,
+    "product_name_upper": views.product_name_upper,
+    "keyword_counts_all_rows": views.keyword_counts_all_rows,
+    "province_top_keywords": views.province_top_keywords,
+    "female_top_keywords": views.female_top_keywords,
+    "late_view_report": views.late_view_report,
 }
