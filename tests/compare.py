@@ -35,9 +35,9 @@ def norm(v):
         return v
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
-        if hasattr(v, "asDict"):
-            return tuple(norm(x) for x in v)
         return tuple(norm(x) for x in v)
     return v
 

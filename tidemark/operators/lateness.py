@@ -30,7 +30,7 @@ def with_watermark_before(
     return scan.running_max_before(
         df,
         [],
-        [F.col(c).asc() for c in arrival],
+        [F.col(c) for c in arrival],
         F.unix_micros(F.col(arrival[0])),
         event_time,
         out,

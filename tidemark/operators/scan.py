@@ -96,7 +96,8 @@ def running_max_before(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """``out`` = max of ``value`` over the rows strictly before each row in
-    ``order`` within its key group (NULL for the first)."""
+    ``order`` (plain ascending columns) within its key group (NULL for the
+    first)."""
     df = add_chunks(df, keys, order_value, chunk_rows)
     within = F.max(value).over(
         Window.partitionBy(*keys, CHUNK)
@@ -123,7 +124,8 @@ def last_before(
     """``out`` = the latest non-NULL ``value`` among rows strictly before
     each row in ``order`` within its key group (NULL if none).
 
-    ``order`` must be a total order within a group (add a unique tie-break).
+    ``order`` lists plain ascending columns and must be a total order within
+    a group (add a unique tie-break).
     """
     df = add_chunks(df, keys, order_value, chunk_rows)
     within = F.last(value, ignorenulls=True).over(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import bids, views
+from tidemark.plans import bids, store, views
 
 JOBS = {
     "bid_messages_strict_decode": bids.bid_messages_strict_decode,
@@ -20,4 +20,12 @@ JOBS = {
     "province_top_keywords": views.province_top_keywords,
     "female_top_keywords": views.female_top_keywords,
     "late_view_report": views.late_view_report,
+    "changelog_live_writes": store.changelog_live_writes,
+    "store_string_from_changes": store.store_string_from_changes,
+    "store_hash_from_changes": store.store_hash_from_changes,
+    "store_list_from_changes": store.store_list_from_changes,
+    "store_set_from_changes": store.store_set_from_changes,
+    "store_ttl_from_changes": store.store_ttl_from_changes,
+    "store_from_retract_stream": store.store_from_retract_stream,
+    "store_snapshot_merge": store.store_snapshot_merge,
 }
