@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import bids, store, views
+from tidemark.plans import bids, lookups, store, views
 
 JOBS = {
     "bid_messages_strict_decode": bids.bid_messages_strict_decode,
@@ -28,4 +28,15 @@ JOBS = {
     "store_ttl_from_changes": store.store_ttl_from_changes,
     "store_from_retract_stream": store.store_from_retract_stream,
     "store_snapshot_merge": store.store_snapshot_merge,
+    "lookup_string_values": lookups.lookup_string_values,
+    "lookup_hash_values": lookups.lookup_hash_values,
+    "lookup_list_values": lookups.lookup_list_values,
+    "lookup_set_values": lookups.lookup_set_values,
+    "lookup_zset_members": lookups.lookup_zset_members,
+    "unpack_lookup_keys": lookups.unpack_lookup_keys,
+    "probe_time_local_text": lookups.probe_time_local_text,
+    "lookup_put_if_absent": lookups.lookup_put_if_absent,
+    "lookup_put_always": lookups.lookup_put_always,
+    "lookup_hash_put_if_absent": lookups.lookup_hash_put_if_absent,
+    "lookup_hash_put_always": lookups.lookup_hash_put_always,
 }
