@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import bids, lookups, store, views
+from tidemark.plans import bids, lookups, records, store, views
 
 JOBS = {
     "bid_messages_strict_decode": bids.bid_messages_strict_decode,
@@ -39,4 +39,10 @@ JOBS = {
     "lookup_put_always": lookups.lookup_put_always,
     "lookup_hash_put_if_absent": lookups.lookup_hash_put_if_absent,
     "lookup_hash_put_always": lookups.lookup_hash_put_always,
+    "text_records_typed": records.text_records_typed,
+    "text_int_arrays": records.text_int_arrays,
+    "text_multisets": records.text_multisets,
+    "text_pair_maps": records.text_pair_maps,
+    "text_struct_rows": records.text_struct_rows,
+    "strip_time_fraction": records.strip_time_fraction,
 }
