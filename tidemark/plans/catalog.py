@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import bids, lookups, records, store, views
+from tidemark.plans import bids, lookups, records, store, streams, views
 
 JOBS = {
     "bid_messages_strict_decode": bids.bid_messages_strict_decode,
@@ -45,4 +45,16 @@ JOBS = {
     "text_pair_maps": records.text_pair_maps,
     "text_struct_rows": records.text_struct_rows,
     "strip_time_fraction": records.strip_time_fraction,
+    "bid_topics_read": streams.bid_topics_read,
+    "view_messages_ingest": streams.view_messages_ingest,
+    "keyword_window_counts": streams.keyword_window_counts,
+    "supplier_window_top3": streams.supplier_window_top3,
+    "page_view_publish": streams.page_view_publish,
+    "page_view_keyword_counts": streams.page_view_keyword_counts,
+    "lookup_cached_stream": streams.lookup_cached_stream,
+    "lookup_as_of_stream": streams.lookup_as_of_stream,
+    "lookup_write_through_stream": streams.lookup_write_through_stream,
+    "lookup_hash_write_through_stream": streams.lookup_hash_write_through_stream,
+    "store_changelog_sink": streams.store_changelog_sink,
+    "store_list_changelog_sink": streams.store_list_changelog_sink,
 }

@@ -32,8 +32,9 @@ def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(base, version))
 
 
-def latest_version(spark: SparkSession, base: str) -> int | None:
-    """The highest version in ``base`` (listing one folder), or None."""
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
+    """The highest complete version in ``base`` (below ``below`` if given),
+    or None; lists one folder."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,5 +45,7 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(VERSION_PREFIX):]))
+                version = int(name[len(VERSION_PREFIX):])
+                if below is None or version < below:
+                    versions.append(version)
     return max(versions) if versions else None
