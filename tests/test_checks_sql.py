@@ -1,4 +1,5 @@
-"""Every job that has DuckDB SQL stating its result matches it at sf0.01."""
+"""Every job that has DuckDB SQL stating its result matches it, on the
+sf0.01 tables and on the small tables with NULLs and repeated rows and keys."""
 
 import pytest
 
@@ -9,8 +10,9 @@ from tidemark.plans.catalog import JOBS
 NAMES = sorted(check_sql_all())
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_duckdb(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_matches_duckdb(spark, data_dir, name, tables):
+    root = f"{data_dir}/{tables}"
     df = JOBS[name](spark, root)
     assert_same(df, root, check_sql(name))

@@ -7,7 +7,7 @@ WITH b AS (
 w AS (
   SELECT time_bucket(INTERVAL '30 seconds', bidtime) AS s, supplier,
          SUM(CAST(price AS DECIMAL(18,2))) AS p
-  FROM b GROUP BY 1, 2)
+  FROM b WHERE bidtime IS NOT NULL GROUP BY 1, 2)
 SELECT CAST(p AS DOUBLE) AS price, supplier,
        strftime(s, '%Y-%m-%d %H:%M:%S') AS stt,
        strftime(s + INTERVAL 30 SECOND, '%Y-%m-%d %H:%M:%S') AS edt
