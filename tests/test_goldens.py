@@ -275,13 +275,11 @@ def test_lenient_decode(spark):
         [('{"a":"7","b":"x"}',), ('{"a":"bad","b":"x"}',), ("{}",), ("{oops",), ("[]",), ("null",), (None,)],
         "v string",
     )
-    got = [r[0] for r in df.select(codec.decode_lenient("v", schema)).collect()]
-    assert [None if g is None else tuple(g) for g in got] == [
-        (7, "x"), (None, "x"), (None, None), None, None, None, None
-    ]
+    got = [tuple(r) for r in codec.decode_lenient(df, "v", schema).collect()]
+    assert got == [(7, "x"), (None, "x"), (None, None)]
 
 
 def test_strict_decode_fails_on_unreadable(spark):
     df = spark.createDataFrame([("{oops",)], "v string")
     with pytest.raises(Exception):
-        df.select(codec.decode_strict("v", codec.BID_FIELDS)).collect()
+        codec.decode_strict(df, "v", codec.BID_FIELDS).collect()

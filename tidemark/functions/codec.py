@@ -8,7 +8,7 @@ writes one JSON object per row with NULLs kept as JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,14 +40,26 @@ def _col(c: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object (not null, array, scalar,
     empty or malformed text)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    return object_fields(text).isNotNull()
 
 
-def decode_strict(text: Column | str, schema: T.StructType) -> Column:
+def parse_strict(text: Column | str, schema: T.StructType) -> Column:
     """Typed struct from JSON; a message that does not parse fails the job."""
     return F.from_json(_col(text), schema, {"mode": "FAILFAST"})
 
 
+def decode_strict(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """One row per row of ``df`` with ``text`` replaced by one typed column
+    per field of ``schema``, bound by name; unreadable JSON fails the job.
+
+    As in ``decode_lenient``, the parsed struct passes through a generator so
+    later filters on its fields stay after the single parse.
+    """
+    keep = [c for c in df.columns if c != text]
+    parsed = df.select(*keep, parse_strict(text, schema).alias("_parsed"))
+    return parsed.select(*keep, F.inline(F.array("_parsed")))
+
+
 def _lenient_field(raw: Column, field: T.StructField, time_formats: dict) -> Column:
     dtype = field.dataType
     if isinstance(dtype, T.StringType):
@@ -60,26 +72,57 @@ def _lenient_field(raw: Column, field: T.StructField, time_formats: dict) -> Col
     return raw.try_cast(dtype)
 
 
-def decode_lenient(
-    text: Column | str,
+def object_fields(text: Column | str) -> Column:
+    """Parse JSON once into a map of field name to field text.
+
+    A JSON object gives a map (a JSON null value a NULL entry); anything
+    else — null, an array, a scalar, empty or malformed text — gives NULL.
+    Project it into its own column and read fields from that column, so the
+    text is parsed once per row.
+    """
+    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+
+
+def typed_fields(
+    fields: Column | str,
     schema: T.StructType,
     time_formats: dict[str, str] | None = None,
 ) -> Column:
-    """Typed struct from JSON, forgiving bad input.
+    """Typed struct from an ``object_fields`` map, NULL where the map is.
 
-    Every field is first read as text, so a quoted ``"7"`` and a bare ``7``
-    both reach the integer cast; a value that does not fit its type becomes
-    NULL.  Timestamps are parsed with the format given per field.  Text that
-    is not a JSON object yields a NULL struct, which callers drop.
+    A quoted ``"7"`` and a bare ``7`` both reach the integer cast as text; a
+    value that does not fit its type becomes NULL.  Timestamps are parsed
+    with the format given per field.
     """
-    text = _col(text)
+    fields = _col(fields)
     time_formats = time_formats or {}
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    raw = F.from_json(text, as_text)
-    fields = [
-        _lenient_field(raw[f.name], f, time_formats).alias(f.name) for f in schema
+    typed = [
+        _lenient_field(fields[f.name], f, time_formats).alias(f.name) for f in schema
     ]
-    return F.when(is_json_object(text), F.struct(*fields))
+    return F.when(fields.isNotNull(), F.struct(*typed))
+
+
+def decode_lenient(
+    df: DataFrame,
+    text: str,
+    schema: T.StructType,
+    time_formats: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows of ``df`` whose ``text`` is a JSON object, with ``text``
+    replaced by one typed column per field of ``schema``; missing or
+    ill-typed fields are NULL.
+
+    The text is parsed once into its own column; the typed row then passes
+    through a generator (``inline`` of a zero- or one-element array), which
+    drops non-objects and keeps later filters on the typed fields from being
+    pushed back into the parse, where they would parse the text again.
+    """
+    keep = [c for c in df.columns if c != text]
+    parsed = df.select(*keep, object_fields(text).alias("_fields"))
+    typed = typed_fields("_fields", schema, time_formats)
+    return parsed.select(
+        *keep, F.inline(F.filter(F.array(typed), lambda row: row.isNotNull()))
+    )
 
 
 def encode_json(*cols: Column | str, time_format: str = MILLI_TEXT) -> Column:

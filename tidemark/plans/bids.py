@@ -22,16 +22,16 @@ def decode_bids(messages: DataFrame) -> DataFrame:
 
     ``bidtime_text`` is the field as written; ``bidtime`` reads it as UTC.
     """
-    bid = codec.decode_strict("value", codec.BID_FIELDS)
-    return messages.select(
-        *MESSAGE_ID, "timestamp", bid.alias("b")
-    ).select(
+    decoded = codec.decode_strict(
+        messages.select(*MESSAGE_ID, "timestamp", "value"), "value", codec.BID_FIELDS
+    )
+    return decoded.select(
         *MESSAGE_ID,
         "timestamp",
-        F.col("b.bidtime").alias("bidtime_text"),
-        F.to_timestamp("b.bidtime", codec.BID_TIME_FORMAT).alias("bidtime"),
-        F.col("b.price").alias("price"),
-        F.col("b.supplier").alias("supplier"),
+        F.col("bidtime").alias("bidtime_text"),
+        F.to_timestamp("bidtime", codec.BID_TIME_FORMAT).alias("bidtime"),
+        "price",
+        "supplier",
     )
 
 

@@ -23,11 +23,9 @@ DAY_BEFORE = "2026-05-05 23:59:59"
 def decode_views(messages: DataFrame) -> DataFrame:
     """Leniently decoded page views; messages that are not JSON objects are
     skipped, the message id and arrival time are kept."""
-    view = codec.decode_lenient("value", codec.VIEW_FIELDS, codec.VIEW_TIME_FORMATS)
-    return (
-        messages.select(*MESSAGE_ID, "timestamp", view.alias("v"))
-        .where(F.col("v").isNotNull())
-        .select(*MESSAGE_ID, "timestamp", *[F.col(f"v.{c}").alias(c) for c in VIEW_COLUMNS])
+    return codec.decode_lenient(
+        messages.select(*MESSAGE_ID, "timestamp", "value"),
+        "value", codec.VIEW_FIELDS, codec.VIEW_TIME_FORMATS,
     )
 
 

@@ -3,13 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Columns that identify a row of each table; a table spread over more tasks
+# is hashed on them.
+ROW_KEYS = {
+    "view_messages": ["topic", "partition", "offset"],
+    "bid_messages": ["topic", "partition", "offset"],
+    "lookup_probes": ["probe_id"],
+    "store_changes": ["seq"],
+    "store_snapshot": ["key"],
+    "text_records": ["record_id"],
+}
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a DataFrame read in fewer partitions than the cluster has
+    cores (a table held in a few large files) so the per-row work after the
+    scan runs on every core.  A table of many files is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; Catalyst prunes columns and pushes
     filters into the scan, so callers select only what they use."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    keys = ROW_KEYS.get(name)
+    return spread(df, keys) if keys else df
