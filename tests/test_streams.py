@@ -202,3 +202,56 @@ def test_page_view_publish_round_trip(spark, data_dir):
     assert df.count() == spark.read.parquet(f"{root}/page_views.parquet").count()
     keys = parsed.select(F.json_object_keys("value").alias("k")).distinct().collect()
     assert {tuple(r.k) for r in keys} == {("product_id", "sex", "province", "full_name", "click_time")}
+
+
+def _probe_rows(rows):
+    t0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    return pa.table({
+        "probe_id": pa.array([r[0] for r in rows], pa.int64()),
+        "probe_time": pa.array([t0 + dt.timedelta(seconds=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+        "store_key": pa.array([None] * len(rows), pa.string()),
+        "packed": pa.array([r[2] for r in rows], pa.string()),
+        "page": pa.array(["/"] * len(rows), pa.string()),
+    })
+
+
+def test_write_through_stream_restart_keeps_store(spark):
+    # Probes in time order, split over three files; a restart after the first.
+    parts = [
+        [(1, 1, "a|u"), (2, 2, "f|1|w"), (3, 3, "u")],
+        [(4, 4, "b|u"), (5, 5, "g|2|w"), (6, 6, None)],
+        [(7, 7, "u"), (8, 8, "c|w"), (9, 9, "f|9|w")],
+    ]
+    from tidemark.functions import packed
+    from tidemark.streaming import write_through as stream_wt
+
+    root = tempfile.mkdtemp(prefix="wt-in-")
+    work = tempfile.mkdtemp(prefix="wt-out-")
+    write_table(f"{root}/lookup_probes.parquet", _probe_rows(parts[0]))
+    starts = {
+        False: spark.createDataFrame([("w", "old")], "key string, value string"),
+        True: spark.createDataFrame([("w", {"h": "0"})], "key string, value map<string,string>"),
+    }
+
+    def run(hash_values):
+        u = packed.unpack("packed")
+        stream = messages.table_stream(spark, root, "lookup_probes", max_files_per_trigger=1).select(
+            "probe_id", "probe_time", u["key"].alias("lookup_key"),
+            (u["fields"] if hash_values else u["value"]).alias("fields" if hash_values else "value"),
+        )
+        tag = "h" if hash_values else "s"
+        stream_wt.write_through_stream(
+            spark, stream, starts[hash_values], hash_values,
+            f"{work}/{tag}/out", f"{work}/{tag}/store", f"{work}/{tag}/cp",
+        )
+        return {r.probe_id: r.prev for r in spark.read.parquet(f"{work}/{tag}/out").collect()}
+
+    run(False), run(True)
+    for i, rows in enumerate(parts[1:], start=1):
+        write_table(f"{root}/lookup_probes-{i:03d}.parquet", _probe_rows(rows))
+    strings, hashes = run(False), run(True)
+    assert strings == {1: None, 2: "old", 3: "a", 4: "a", 5: "1", 6: None, 7: "b", 8: "2", 9: "c"}
+    assert hashes == {
+        1: {}, 2: {"h": "0"}, 3: {}, 4: {}, 5: {"h": "0", "f": "1"}, 6: {},
+        7: {}, 8: {"h": "0", "f": "1", "g": "2"}, 9: {"h": "0", "f": "1", "g": "2"},
+    }

@@ -180,9 +180,7 @@ def _write_through(spark: SparkSession, root: str, hash_values: bool) -> DataFra
     write_through.write_through_stream(
         spark, probes, start, hash_values, run.out, f"{run.base}/store", run.checkpoint
     )
-    result = spark.read.parquet(run.out)
-    prev = F.from_json("prev", "map<string,string>") if hash_values else F.col("prev")
-    return result.select("probe_id", "lookup_key", prev.alias("prev"))
+    return spark.read.parquet(run.out).select("probe_id", "lookup_key", "prev")
 
 
 def lookup_write_through_stream(spark: SparkSession, root: str) -> DataFrame:
