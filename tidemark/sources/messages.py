@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import table_path
+from tidemark.sources.tables import ROW_KEYS, table_path
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -39,11 +39,14 @@ def read_kafka(spark: SparkSession, topics: list[str], options: dict[str, str],
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread: bool = True) -> DataFrame:
     """Table ``name`` under ``root`` read as a stream of its files:
     ``<name>.parquet`` and parts ``<name>-<part>.parquet`` that arrive later.
 
-    The schema is taken from the table's own file footer.
+    The schema is taken from the table's own file footer.  A batch of a few
+    large files reads in few partitions, so with ``spread`` each batch is
+    hashed on the table's row key over all cores before the per-row work.
     """
     schema = spark.read.parquet(table_path(root, name)).schema
     reader = spark.readStream.schema(schema).option(
@@ -51,7 +54,11 @@ def table_stream(spark: SparkSession, root: str, name: str,
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    df = reader.parquet(root)
+    keys = ROW_KEYS.get(name)
+    if spread and keys:
+        df = df.repartition(spark.sparkContext.defaultParallelism, *[F.col(k) for k in keys])
+    return df
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
