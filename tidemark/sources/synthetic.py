@@ -1,0 +1,128 @@
+"""Seeded synthetic page views, bids and timestamps.
+
+Rows are generated in parallel from a DataFrame of ids (``spark.range`` for
+a table, the ``rate`` source for a stream).  Every column is a function of
+``(seed, column, id)``: the first hex digits of ``md5("seed:column:id")``
+give a draw that does not depend on how the ids are partitioned, so a
+regenerated table is identical and any id range can be made on its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Provinces a generated page view comes from, in the source script's order.
+PROVINCES = [
+    "河北省", "山西省", "辽宁省", "吉林省", "黑龙江省", "江苏省", "浙江省", "安徽省",
+    "福建省", "江西省", "山东省", "河南省", "湖北省", "湖南省", "广东省", "海南省",
+    "四川省", "贵州省", "云南省", "陕西省", "甘肃省", "青海省", "台湾省",
+]
+
+# Product names of generated page views, in the source script's order (one
+# name appears twice, so seven are distinct).
+PRODUCT_NAMES = [
+    "华为智慧屏V65i 65英寸 HEGE-560B 4K全面屏智能电视机 多方视频通话 AI升降摄像头 4GB+32GB 星际黑",
+    "Redmi 10X 4G Helio G85游戏芯 4800万超清四摄 5020mAh大电量 小孔全面屏 128GB大存储 4GB+128GB 冰雾白 游戏智能手机 小米 红米",
+    "小米10 至尊纪念版 双模5G 骁龙865 120HZ高刷新率 120倍长焦镜头 120W快充 8GB+128GB 透明版 游戏手机",
+    "小米10 至尊纪念版 双模5G 骁龙865 120HZ高刷新率 120倍长焦镜头 120W快充 12GB+256GB 陶瓷黑 游戏手机",
+    "Redmi 10X 4G Helio G85游戏芯 4800万超清四摄 5020mAh大电量 小孔全面屏 128GB大存储 4GB+128GB 冰雾白 游戏智能手机 小米 红米",
+    "华为 HUAWEI P40 麒麟990 5G SoC芯片 5000万超感知徕卡三摄 30倍数字变焦 8GB+128GB亮黑色全网通5G手机",
+    "Apple iPhone 12 (A2404) 64GB 黑色 支持移动联通电信5G 双卡双待手机",
+    "华为 HUAWEI P40 麒麟990 5G SoC芯片 5000万超感知徕卡三摄 30倍数字变焦 6GB+128GB冰霜银全网通5G手机",
+]
+
+# Suppliers of generated bids.
+SUPPLIERS = ["Alice", "Bob", "Carol", "Alex", "Joe", "James", "Jane", "Jack"]
+
+MS_PER_YEAR = 365 * 24 * 3600 * 1000
+
+
+def draw(seed: int, column: str, row_id: Column | str, hex_digits: int = 8) -> Column:
+    """A non-negative integer from ``md5("seed:column:id")``; 8 hex digits
+    span 2^32, 15 span 2^60 (enough for millisecond time ranges)."""
+    row_id = F.col(row_id) if isinstance(row_id, str) else row_id
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(column), row_id.cast("string")))
+    return F.conv(F.substring(digest, 1, hex_digits), 16, 10).cast("long")
+
+
+def choice(seed: int, column: str, row_id: Column | str, values: list[str]) -> Column:
+    return F.element_at(
+        F.array(*[F.lit(v) for v in values]),
+        (draw(seed, column, row_id) % len(values) + 1).cast("int"),
+    )
+
+
+def _clock(clock: Column | str | None) -> Column:
+    if clock is None:
+        return F.current_timestamp()
+    return F.col(clock) if isinstance(clock, str) else clock
+
+
+def millis_before(clock: Column, low_ms: int, high_ms: int, seed: int, column: str,
+                  row_id: Column | str) -> Column:
+    """A time between ``high_ms`` and ``low_ms`` milliseconds before ``clock``."""
+    lag = F.lit(low_ms) + draw(seed, column, row_id, 15) % (high_ms - low_ms + 1)
+    return F.timestamp_millis(F.unix_millis(clock) - lag)
+
+
+def page_views(ids: DataFrame, seed: int = 0, clock: Column | str | None = None,
+               id_col: str = "id") -> DataFrame:
+    """Page views: product 1–99, sex 0 or 1, a province, a product name and
+    a click time 1–6 s before ``clock`` (default: now)."""
+    now = _clock(clock)
+    return ids.select(
+        (F.lit(1) + draw(seed, "product_id", id_col) % 99).cast("int").alias("product_id"),
+        (draw(seed, "sex", id_col) % 2).cast("int").alias("sex"),
+        choice(seed, "province", id_col, PROVINCES).alias("province"),
+        choice(seed, "full_name", id_col, PRODUCT_NAMES).alias("full_name"),
+        millis_before(now, 1000, 6000, seed, "click_time", id_col).alias("click_time"),
+    )
+
+
+def bids(ids: DataFrame, seed: int = 0, clock: Column | str | None = None,
+         id_col: str = "id") -> DataFrame:
+    """Bids: one of eight suppliers, a price 1.00–150.00 with two decimals
+    and a bid time 1–5 s before ``clock``, cut to whole seconds."""
+    now = _clock(clock)
+    cents = F.lit(100) + draw(seed, "price", id_col) % (15000 - 100 + 1)
+    return ids.select(
+        F.date_trunc("second", millis_before(now, 1000, 5000, seed, "bidtime", id_col)).alias("bidtime"),
+        (cents / F.lit(100)).cast("double").alias("price"),
+        choice(seed, "supplier", id_col, SUPPLIERS).alias("supplier"),
+    )
+
+
+def timestamps(ids: DataFrame, kind: str, seed: int = 0, *, at_most_ms: int | None = None,
+               minimum_ms: int = 0, reference: Column | str | None = None,
+               start: Column | None = None, end: Column | None = None,
+               min_age: int = 18, max_age: int = 65, column: str = "ts",
+               id_col: str = "id") -> DataFrame:
+    """A random time column of one kind:
+
+    * ``past`` / ``future`` — up to ``at_most_ms`` (at least ``minimum_ms``)
+      before or after ``reference`` (default: now),
+    * ``between`` — in ``[start, end)``,
+    * ``birthday`` — a date of birth for an age between ``min_age`` and
+      ``max_age`` years.
+    """
+    ref = _clock(reference)
+    if kind in ("past", "future"):
+        if at_most_ms is None:
+            raise ValueError("past and future times need at_most_ms")
+        span = at_most_ms - minimum_ms + 1
+        offset = F.lit(minimum_ms) + draw(seed, column, id_col, 15) % span
+        sign = -1 if kind == "past" else 1
+        value = F.timestamp_millis(F.unix_millis(ref) + F.lit(sign) * offset)
+    elif kind == "between":
+        if start is None or end is None:
+            raise ValueError("between needs start and end")
+        width = F.unix_millis(end) - F.unix_millis(start)
+        value = F.timestamp_millis(F.unix_millis(start) + draw(seed, column, id_col, 15) % width)
+    elif kind == "birthday":
+        lo = F.lit(min_age * MS_PER_YEAR)
+        width = F.lit((max_age - min_age) * MS_PER_YEAR)
+        value = F.to_date(F.timestamp_millis(F.unix_millis(ref) - lo - draw(seed, column, id_col, 15) % width))
+    else:
+        raise ValueError(f"unknown time kind {kind!r}")
+    return ids.select("*", value.alias(column))

@@ -11,7 +11,11 @@ table, from which the table follows whatever the arrival order:
 * hash — per (key, field) the latest ``(seq, value)``, plus per key the
   latest delete; a field is live when it is newer than the delete,
 * list — every live write ``(key, seq, items)``, plus per key the latest
-  delete; the list is the live writes' items pushed in ``seq`` order.
+  delete; the list is the live writes' items pushed in ``seq`` order,
+* string — each key's latest change,
+* set — per (key, item) the latest write, plus per key the latest delete.
+
+A sorted set is never written: the store refuses zset writes.
 
 Writes older than their key's latest delete can never come back, so each
 fold prunes them and the state holds no more than the live table plus one
@@ -104,15 +108,79 @@ def list_table(state: DataFrame) -> DataFrame:
     return lists.where(F.size("value") > 0)
 
 
+def _string_state_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(changelog.is_write() | changelog.is_delete()).select(
+        "key",
+        F.col("seq").alias("s"),
+        F.when(changelog.is_write(), changelog.joined_text(["key", *STRING_COLUMNS])).alias("v"),
+        changelog.is_delete().alias("gone"),
+    )
+
+
+def fold_string(state: DataFrame) -> DataFrame:
+    """The latest change per key, write or delete."""
+    latest = state.groupBy("key").agg(F.max(F.struct("s", "v", "gone")).alias("_m"))
+    return latest.select("key", "_m.*")
+
+
+def string_table(state: DataFrame) -> DataFrame:
+    return state.where(~F.col("gone")).select("key", F.col("v").alias("value"))
+
+
+def _set_state_rows(changes: DataFrame) -> DataFrame:
+    writes = changes.where(changelog.is_write()).select(
+        "key", F.explode("items").alias("item"), F.col("seq").alias("s")
+    ).select("key", "item", "s")
+    deletes = changes.where(changelog.is_delete()).select(
+        "key", F.lit(None).cast("string").alias("item"), F.col("seq").alias("s")
+    )
+    return writes.unionByName(deletes)
+
+
+def fold_set(state: DataFrame) -> DataFrame:
+    """Latest write per (key, item), latest delete per key (item NULL),
+    items older than their key's delete pruned."""
+    latest = state.groupBy("key", "item").agg(F.max("s").alias("s"))
+    gone = latest.where(F.col("item").isNull()).select("key", F.col("s").alias("_del"))
+    return (
+        latest.join(gone, "key", "left")
+        .where(F.col("item").isNull() | F.col("_del").isNull() | (F.col("s") > F.col("_del")))
+        .drop("_del")
+    )
+
+
+def set_table(state: DataFrame) -> DataFrame:
+    return (
+        state.where(F.col("item").isNotNull())
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_list("item")).alias("value"))
+    )
+
+
+# Text columns a string write joins after its key.
+STRING_COLUMNS = ["col_a", "col_b"]
+STRING_STATE = "key string, s long, v string, gone boolean"
+SET_STATE = "key string, item string, s long"
+
 KINDS = {
+    "string": (STRING_STATE, _string_state_rows, fold_string, string_table),
     "hash": (HASH_STATE, _hash_state_rows, fold_hash, hash_table),
     "list": (LIST_STATE, _list_state_rows, fold_list, list_table),
+    "set": (SET_STATE, _set_state_rows, fold_set, set_table),
 }
 
 
 def initial_state(start: DataFrame, kind: str) -> DataFrame:
     """Fold state of a starting table ``(key, value)``: its entries count
     as written before any change."""
+    if kind == "string":
+        return start.select(
+            "key", F.lit(START_SEQ).alias("s"), F.col("value").alias("v"), F.lit(False).alias("gone")
+        )
+    if kind == "set":
+        return start.select(
+            "key", F.explode("value").alias("item"), F.lit(START_SEQ).alias("s")
+        )
     if kind == "hash":
         return start.select(
             "key", F.explode("value").alias("f", "v"), F.lit(START_SEQ).alias("s")
@@ -130,7 +198,7 @@ class VersionedSink:
 
     def __init__(self, spark: SparkSession, base: str, kind: str):
         if kind not in KINDS:
-            raise ValueError(f"changelog sinks keep hash or list tables, not {kind!r}")
+            raise ValueError(f"changelog sinks keep string, hash, list or set tables, not {kind!r}")
         self.spark = spark
         self.kind = kind
         self.state_base = f"{base.rstrip('/')}/state"
