@@ -11,7 +11,8 @@ chunks along the order, each of about ``chunk_rows`` rows:
    ``rows / chunk_rows`` of them, so that small table is broadcast (with no
    key there is one group, and its statistics are a single row).
 2. Each row gets ``chunk = floor((o - min) * n / ((max - min + 1) * chunk_rows))``
-   for a numeric order value ``o``; a small group is one chunk.
+   for a numeric order value ``o``; a small group is one chunk, and a
+   single group (no key) gets at least four chunks per core.
 3. The scan runs within ``(group, chunk)`` as an ordinary window, and each
    chunk's summary (its max, its last value) is carried into the later
    chunks by a window over the per-chunk table, which has one row per chunk.
@@ -36,7 +37,9 @@ def add_chunks(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``_chunk``: contiguous slices of each key group along
-    ``order_value`` (a numeric column rising with the scan order)."""
+    ``order_value`` (a numeric column rising with the scan order).  Rows
+    whose order value is NULL must come first in the order; they go to the
+    first chunk."""
     o = "_order_value"
     df = df.withColumn(o, order_value.cast("long"))
     stats = df.groupBy(*keys).agg(
@@ -47,20 +50,17 @@ def add_chunks(
     if keys:
         big = stats.where(F.col("_n") > chunk_rows)
         joined = df.join(F.broadcast(big), keys, "left")
-        n, lo, hi = F.col("_n"), F.col("_lo"), F.col("_hi")
+        lo, hi = F.col("_lo"), F.col("_hi")
+        chunks = F.col("_n").cast("double") / F.lit(float(chunk_rows))
     else:
-        # A single group: its three statistics are one row, taken as literals.
+        # A single group: its statistics are one row, taken as literals, and
+        # it is cut into at least a few chunks per core.
         row = stats.first()
         joined = df
-        if row["_n"] > chunk_rows:
-            n, lo, hi = F.lit(row["_n"]), F.lit(row["_lo"]), F.lit(row["_hi"])
-        else:
-            n = lo = hi = F.lit(None).cast("long")
-    cut = F.floor(
-        (F.col(o) - lo).cast("double")
-        * n
-        / ((hi - lo + F.lit(1)).cast("double") * F.lit(float(chunk_rows)))
-    )
+        lo, hi = F.lit(row["_lo"]), F.lit(row["_hi"])
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        chunks = F.lit(float(max((row["_n"] or 0) / chunk_rows, 4 * cores)))
+    cut = F.floor((F.col(o) - lo).cast("double") * chunks / (hi - lo + F.lit(1)).cast("double"))
     return joined.withColumn(
         CHUNK, F.coalesce(cut.cast("long"), F.lit(0).cast("long"))
     ).drop("_n", "_lo", "_hi", o)
