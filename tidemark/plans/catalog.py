@@ -57,4 +57,5 @@ JOBS = {
     "lookup_hash_write_through_stream": streams.lookup_hash_write_through_stream,
     "store_changelog_sink": streams.store_changelog_sink,
     "store_list_changelog_sink": streams.store_list_changelog_sink,
+    "page_view_keyword_counts_sql": streams.page_view_keyword_counts_sql,
 }

@@ -218,3 +218,26 @@ def store_list_changelog_sink(spark: SparkSession, root: str) -> DataFrame:
     """The store changelog streamed into the list table that starts from the
     snapshot, one table version per batch."""
     return _changelog_sink(spark, root, "list")
+
+
+# The hot-word count as SQL text, over a page-view table bound as {pv}.
+KEYWORD_COUNTS_SQL = """
+SELECT province, sex, w.word AS word, win.start AS stt, win.end AS edt, count(*) AS ct
+FROM (
+  SELECT province, sex_trans(sex) AS sex, full_name,
+         window(click_time, '30 seconds') AS win
+  FROM {pv}
+) v, LATERAL wordsplit(v.full_name) w
+GROUP BY win, province, sex, w.word
+"""
+
+
+def page_view_keyword_counts_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The hot-word count written as Spark SQL: ``sex_trans`` decodes sex and
+    ``LATERAL wordsplit`` splits product names, per 30-second window,
+    province and sex."""
+    use_utc(spark)
+    register_functions(spark)
+    return spark.sql(KEYWORD_COUNTS_SQL, pv=read_table(spark, root, "page_views")).select(
+        *view_jobs.COUNT_KEYS, "stt", "edt", "ct"
+    )
