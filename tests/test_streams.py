@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.streams_helpers import write_messages, write_table
@@ -145,11 +146,28 @@ def test_changelog_sink_out_of_order_and_restart(spark):
             assert got == {"a": ["r", "q", "q", "p"], "b": ["s"], "s": ["y", "h1", "h2"]}
 
 
-def test_keyword_window_counts_within_bounds(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+def _replay_in_arrival_order(data_dir, name, parts):
+    """Copy a table into a new folder as ``parts`` files in arrival order."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_dir}/sf0.01/{name}.parquet").sort_by(
+        [("timestamp", "ascending"), ("topic", "ascending"), ("partition", "ascending"), ("offset", "ascending")]
+    )
+    root = tempfile.mkdtemp(prefix="replay-")
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        piece = table.slice(i * step, step)
+        path = f"{root}/{name}.parquet" if i == 0 else f"{root}/{name}-{i:03d}.parquet"
+        pq.write_table(piece, path)
+    return root
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_keyword_window_counts_within_bounds(spark, data_dir, parts):
+    root = _replay_in_arrival_order(data_dir, "view_messages", parts)
     streamed = {
         (r.province, r.sex, r.word, r.stt): r.ct
-        for r in streams.keyword_window_counts(spark, root).collect()
+        for r in streams.keyword_window_counts(spark, root, max_files_per_trigger=1).collect()
     }
     upper = {
         (r.province, r.sex, r.word, r.stt): r.ct
@@ -166,24 +184,43 @@ def test_keyword_window_counts_within_bounds(spark, data_dir):
     for cell, ct in lower.items():
         if cell[3] + dt.timedelta(seconds=30) <= newest - dt.timedelta(seconds=2):
             assert cell in streamed
+    if parts > 1:
+        assert sum(streamed.values()) < sum(upper.values())
 
 
-def test_supplier_window_top3_within_bounds(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("parts", [1, 6])
+def test_supplier_window_top3_within_bounds(spark, data_dir, parts):
+    root = _replay_in_arrival_order(data_dir, "bid_messages", parts)
     streamed = {}
-    for r in streams.supplier_window_top3(spark, root).collect():
-        streamed.setdefault(r.stt, []).append((r.supplier, r.price))
+    for r in streams.supplier_window_top3(spark, root, max_files_per_trigger=1).collect():
+        streamed.setdefault(r.stt, {})[r.supplier] = r.price
     batch = {}
     for r in bid_jobs.supplier_window_top3_batch(spark, root).collect():
-        batch.setdefault(r.stt, []).append((r.supplier, r.price))
-    newest = bid_jobs.bids(spark, root).agg(F.max("bidtime")).first()[0]
+        batch.setdefault(r.stt, {})[r.supplier] = r.price
+    all_bids = bid_jobs.bids(spark, root)
+    newest = all_bids.agg(F.max("bidtime")).first()[0]
+    late = bid_jobs.late_bid_report(spark, root).select("topic", "partition", "offset")
     late_windows = {r.edt - dt.timedelta(seconds=30) for r in bid_jobs.late_bid_report(spark, root).collect()}
+    sums = lambda df: {
+        (r.stt, r.supplier): float(r.total) if r.total is not None else None
+        for r in bid_jobs.supplier_sums(df).collect()
+    }
+    upper = sums(all_bids)
+    lower = sums(all_bids.join(late, ["topic", "partition", "offset"], "left_anti"))
     for stt, rows in batch.items():
         closed = stt + dt.timedelta(seconds=30) <= newest - dt.timedelta(seconds=2)
         if stt not in late_windows and closed:
-            assert sorted(streamed[stt]) == sorted(rows)
+            assert streamed[stt] == rows
     for stt, rows in streamed.items():
-        assert len(rows) <= 3 and len({s for s, _ in rows}) == len(rows)
+        assert len(rows) <= 3
+        for supplier, price in rows.items():
+            lo, hi = lower.get((stt, supplier)) or 0.0, upper[(stt, supplier)]
+            if price is not None:
+                assert lo - 1e-6 <= price <= hi + 1e-6
+        shown = [p for p in rows.values() if p is not None]
+        for (w, supplier), lo in lower.items():
+            if w == stt and supplier not in rows and lo:
+                assert len(rows) == 3 and shown and lo <= min(shown) + 1e-6
 
 
 def test_page_view_publish_round_trip(spark, data_dir):

@@ -57,12 +57,15 @@ def view_messages_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.out)
 
 
-def keyword_window_counts(spark: SparkSession, root: str) -> DataFrame:
+def keyword_window_counts(spark: SparkSession, root: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts per closed 30-second window, province and sex, appended
     as windows close under a 2-second watermark."""
     use_utc(spark)
     run = _Run(spark, "keyword_counts")
-    decoded = view_jobs.decode_views(messages.table_stream(spark, root, "view_messages"))
+    decoded = view_jobs.decode_views(
+        messages.table_stream(spark, root, "view_messages", max_files_per_trigger)
+    )
     timed = decoded.where(F.col("click_time").isNotNull())
     exploded = words.explode_words(
         timed.select("province", "sex", "full_name", "click_time"), "full_name"
@@ -82,12 +85,15 @@ def _top_price_rows(sums: DataFrame) -> DataFrame:
     )
 
 
-def supplier_window_top3(spark: SparkSession, root: str) -> DataFrame:
+def supplier_window_top3(spark: SparkSession, root: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Bids from both topics, summed per closed 30-second window and
     supplier, the top three of each window appended to the top-price table."""
     use_utc(spark)
     run = _Run(spark, "supplier_top3")
-    stream = messages.of_topics(messages.table_stream(spark, root, "bid_messages"), BID_TOPICS)
+    stream = messages.of_topics(
+        messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS
+    )
     sums = stream_windows.watermarked_sums(
         bid_jobs.decode_bids(stream), "supplier", "price", "bidtime"
     )

@@ -21,6 +21,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """The table's file and the parts ``<name>-<part>.parquet`` appended
+    beside it later (as a stream of the table reads them)."""
+    return f"{root.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-spread a DataFrame read in fewer partitions than the cluster has
     cores (a table held in a few large files) so the per-row work after the
@@ -34,6 +40,6 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; Catalyst prunes columns and pushes
     filters into the scan, so callers select only what they use."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_glob(root, name))
     keys = ROW_KEYS.get(name)
     return spread(df, keys) if keys else df
