@@ -8,8 +8,10 @@ chunks along the order, each of about ``chunk_rows`` rows:
 
 1. One aggregation finds each group's size and order range.  Only groups
    larger than ``chunk_rows`` are cut; there are at most
-   ``rows / chunk_rows`` of them, so that small table is broadcast (with no
-   key there is one group, and its statistics are a single row).
+   ``rows / chunk_rows`` of them, so that small table comes back to the
+   driver and is broadcast (with no key there is one group, and its
+   statistics are a single row).  When no group is that large, the scan is
+   a plain window per key.
 2. Each row gets ``chunk = floor((o - min) * n / ((max - min + 1) * chunk_rows))``
    for a numeric order value ``o``; a small group is one chunk, and a
    single group (no key) gets at least four chunks per core.
@@ -35,11 +37,16 @@ def add_chunks(
     keys: list[str],
     order_value: Column,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Add ``_chunk``: contiguous slices of each key group along
     ``order_value`` (a numeric column rising with the scan order).  Rows
     whose order value is NULL must come first in the order; they go to the
-    first chunk."""
+    first chunk.
+
+    Returns the DataFrame and whether any group was cut.  The statistics
+    job runs once here: the groups to cut — at most ``rows / chunk_rows`` of
+    them — come back as a small table that is broadcast.
+    """
     o = "_order_value"
     df = df.withColumn(o, order_value.cast("long"))
     stats = df.groupBy(*keys).agg(
@@ -48,7 +55,10 @@ def add_chunks(
         F.max(o).alias("_hi"),
     )
     if keys:
-        big = stats.where(F.col("_n") > chunk_rows)
+        big_rows = stats.where(F.col("_n") > chunk_rows).collect()
+        if not big_rows:
+            return df.withColumn(CHUNK, F.lit(0).cast("long")).drop(o), False
+        big = df.sparkSession.createDataFrame(big_rows, stats.schema)
         joined = df.join(F.broadcast(big), keys, "left")
         lo, hi = F.col("_lo"), F.col("_hi")
         chunks = F.col("_n").cast("double") / F.lit(float(chunk_rows))
@@ -63,7 +73,7 @@ def add_chunks(
     cut = F.floor((F.col(o) - lo).cast("double") * chunks / (hi - lo + F.lit(1)).cast("double"))
     return joined.withColumn(
         CHUNK, F.coalesce(cut.cast("long"), F.lit(0).cast("long"))
-    ).drop("_n", "_lo", "_hi", o)
+    ).drop("_n", "_lo", "_hi", o), True
 
 
 def _carry(
@@ -98,13 +108,15 @@ def running_max_before(
     """``out`` = max of ``value`` over the rows strictly before each row in
     ``order`` (plain ascending columns) within its key group (NULL for the
     first)."""
-    df = add_chunks(df, keys, order_value, chunk_rows)
+    df, cut = add_chunks(df, keys, order_value, chunk_rows)
     within = F.max(value).over(
         Window.partitionBy(*keys, CHUNK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     df = df.withColumn("_within", within)
+    if not cut:
+        return df.withColumnRenamed("_within", out).drop(CHUNK)
     summary = df.groupBy(*keys, CHUNK).agg(F.max(value).alias("_summary"))
     df = _carry(df, keys, summary, "max")
     return df.withColumn(out, F.greatest("_within", "_carry")).drop(
@@ -127,13 +139,15 @@ def last_before(
     ``order`` lists plain ascending columns and must be a total order within
     a group (add a unique tie-break).
     """
-    df = add_chunks(df, keys, order_value, chunk_rows)
+    df, cut = add_chunks(df, keys, order_value, chunk_rows)
     within = F.last(value, ignorenulls=True).over(
         Window.partitionBy(*keys, CHUNK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     df = df.withColumn("_within", within)
+    if not cut:
+        return df.withColumnRenamed("_within", out).drop(CHUNK)
     position = F.struct(*order)
     summary = df.groupBy(*keys, CHUNK).agg(
         F.max_by(value, F.when(F.col(value).isNotNull(), position)).alias("_summary")
