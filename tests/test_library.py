@@ -133,3 +133,71 @@ def test_string_and_set_sinks_fold_like_batch(spark, kind):
         want = {r.key: r.value for r in changelog.materialize_set(changes).collect()}
         want["c"] = ["m"]
     assert got == want
+
+
+class _FileStore:
+    """A stand-in key-value client made up for the test: it appends each
+    command to a file, one file per client."""
+
+    def __init__(self, folder):
+        import os
+        import uuid
+
+        self.path = os.path.join(folder, uuid.uuid4().hex)
+
+    def _log(self, *cmd):
+        import json
+
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write(json.dumps(cmd, ensure_ascii=False) + "\n")
+
+    def delete(self, key):
+        self._log("del", key)
+
+    def set(self, key, value):
+        self._log("set", key, value)
+
+    def hset(self, key, mapping):
+        self._log("hset", key, mapping)
+
+    def rpush(self, key, *items):
+        self._log("rpush", key, list(items))
+
+    def sadd(self, key, *items):
+        self._log("sadd", key, sorted(items))
+
+
+def _replay(folder):
+    import json
+    import os
+
+    store = {}
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            for line in f:
+                cmd, key, *rest = json.loads(line)
+                if cmd == "del":
+                    store.pop(key, None)
+                else:
+                    store[key] = rest[0]
+    return store
+
+
+@pytest.mark.parametrize("kind", ["string", "hash", "list", "set"])
+def test_export_table_through_client(spark, kind):
+    from tidemark.sources import store_export
+
+    values = {
+        "string": [("a", "x,y"), ("b", "z")],
+        "hash": [("a", {"f": "1"}), ("b", {"g": "2", "h": "3"})],
+        "list": [("a", ["p", "q"]), ("b", ["r"])],
+        "set": [("a", ["p", "q"]), ("b", ["r"])],
+    }[kind]
+    vtype = {"string": "string", "hash": "map<string,string>"}.get(kind, "array<string>")
+    table = spark.createDataFrame(values, f"key string, value {vtype}").repartition(3)
+    folder = tempfile.mkdtemp(prefix="store-")
+    store_export.export_table(table, kind, lambda: _FileStore(folder))
+    store_export.export_table(table, kind, lambda: _FileStore(folder))
+    assert _replay(folder) == dict(values)
+    with pytest.raises(ValueError):
+        store_export.export_table(table, "zset", lambda: _FileStore(folder))
