@@ -159,16 +159,17 @@ def _replay_in_arrival_order(data_dir, name, parts):
         piece = table.slice(i * step, step)
         path = f"{root}/{name}.parquet" if i == 0 else f"{root}/{name}-{i:03d}.parquet"
         pq.write_table(piece, path)
+        # A file stream takes files in order of modification time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return root
 
 
-@pytest.mark.parametrize("parts", [1, 6])
-def test_keyword_window_counts_within_bounds(spark, data_dir, parts):
-    root = _replay_in_arrival_order(data_dir, "view_messages", parts)
-    streamed = {
-        (r.province, r.sex, r.word, r.stt): r.ct
-        for r in streams.keyword_window_counts(spark, root, max_files_per_trigger=1).collect()
-    }
+def _check_keyword_bounds(spark, root, streamed_df):
+    streamed = {}
+    for r in streamed_df.collect():
+        cell = (r.province, r.sex, r.word, r.stt)
+        assert cell not in streamed, f"cell counted twice: {cell}"
+        streamed[cell] = r.ct
     upper = {
         (r.province, r.sex, r.word, r.stt): r.ct
         for r in views.keyword_counts_all_rows(spark, root).collect()
@@ -184,16 +185,15 @@ def test_keyword_window_counts_within_bounds(spark, data_dir, parts):
     for cell, ct in lower.items():
         if cell[3] + dt.timedelta(seconds=30) <= newest - dt.timedelta(seconds=2):
             assert cell in streamed
-    if parts > 1:
-        assert sum(streamed.values()) < sum(upper.values())
+    return streamed, upper
 
 
-@pytest.mark.parametrize("parts", [1, 6])
-def test_supplier_window_top3_within_bounds(spark, data_dir, parts):
-    root = _replay_in_arrival_order(data_dir, "bid_messages", parts)
+def _check_top3_bounds(spark, root, streamed_df):
     streamed = {}
-    for r in streams.supplier_window_top3(spark, root, max_files_per_trigger=1).collect():
-        streamed.setdefault(r.stt, {})[r.supplier] = r.price
+    for r in streamed_df.collect():
+        rows = streamed.setdefault(r.stt, {})
+        assert r.supplier not in rows, f"placement repeated: {r.stt} {r.supplier}"
+        rows[r.supplier] = r.price
     batch = {}
     for r in bid_jobs.supplier_window_top3_batch(spark, root).collect():
         batch.setdefault(r.stt, {})[r.supplier] = r.price
@@ -223,6 +223,22 @@ def test_supplier_window_top3_within_bounds(spark, data_dir, parts):
                 assert len(rows) == 3 and shown and lo <= min(shown) + 1e-6
 
 
+@pytest.mark.parametrize("parts", [1, 6])
+def test_keyword_window_counts_within_bounds(spark, data_dir, parts):
+    root = _replay_in_arrival_order(data_dir, "view_messages", parts)
+    streamed, upper = _check_keyword_bounds(
+        spark, root, streams.keyword_window_counts(spark, root, max_files_per_trigger=1)
+    )
+    if parts > 1:
+        assert sum(streamed.values()) < sum(upper.values())
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_supplier_window_top3_within_bounds(spark, data_dir, parts):
+    root = _replay_in_arrival_order(data_dir, "bid_messages", parts)
+    _check_top3_bounds(spark, root, streams.supplier_window_top3(spark, root, max_files_per_trigger=1))
+
+
 def test_page_view_publish_round_trip(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     df = streams.page_view_publish(spark, root)
@@ -292,3 +308,109 @@ def test_write_through_stream_restart_keeps_store(spark):
         1: {}, 2: {"h": "0"}, 3: {}, 4: {}, 5: {"h": "0", "f": "1"}, 6: {},
         7: {}, 8: {"h": "0", "f": "1", "g": "2"}, 9: {"h": "0", "f": "1", "g": "2"},
     }
+
+
+def _split_table(data_dir, name, parts, order):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_dir}/sf0.01/{name}.parquet").sort_by([(c, "ascending") for c in order])
+    step = -(-table.num_rows // parts)
+    return [table.slice(i * step, step) for i in range(parts)]
+
+
+def _place(root, name, pieces):
+    import pyarrow.parquet as pq
+
+    for i, piece in enumerate(pieces):
+        path = f"{root}/{name}.parquet" if i == 0 else f"{root}/{name}-{i:03d}.parquet"
+        if not os.path.exists(path):
+            pq.write_table(piece, path)
+            # A file stream takes files in order of modification time.
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+ARRIVAL = ["timestamp", "topic", "partition", "offset"]
+
+
+def test_streams_survive_restarts(spark, data_dir):
+    """A run restarted after every file neither loses nor repeats rows.
+
+    Ingest must equal an uninterrupted run exactly.  For the watermark jobs a
+    restart ends with a batch that moves the watermark on, so a restarted run
+    may drop a few more late rows than an uninterrupted one; both must stay
+    within the bounds that late rows allow, with no cell counted twice.
+    """
+    for name, job, check in (
+        ("view_messages", streams.view_messages_ingest, None),
+        ("view_messages", streams.keyword_window_counts, _check_keyword_bounds),
+        ("bid_messages", streams.supplier_window_top3, _check_top3_bounds),
+    ):
+        pieces = _split_table(data_dir, name, 4, ARRIVAL)
+        root, run_dir = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="run-")
+        for upto in range(1, 5):
+            _place(root, name, pieces[:upto])
+            restarted = job(spark, root, max_files_per_trigger=1, run_dir=run_dir)
+        if check is None:
+            whole_root = tempfile.mkdtemp(prefix="whole-")
+            _place(whole_root, name, pieces)
+            whole = job(spark, whole_root, max_files_per_trigger=1)
+            assert sorted(map(tuple, restarted.collect())) == sorted(map(tuple, whole.collect()))
+        else:
+            check(spark, root, restarted)
+
+
+def test_strict_bid_stream_fails_on_unreadable_message(spark):
+    root = tempfile.mkdtemp(prefix="bad-")
+    rows = [("bids_primary", 0, 0, at(0, 1), bid(at(0, 1), "a", 1.0)), ("bids_primary", 0, 1, at(0, 2), "{oops")]
+    write_messages(f"{root}/bid_messages.parquet", rows)
+    with pytest.raises(Exception):
+        streams.supplier_window_top3(spark, root)
+
+
+def _snapshot_table(rows):
+    return pa.table({
+        "key": pa.array([r[0] for r in rows], pa.string()),
+        "kind": pa.array(["string"] * len(rows), pa.string()),
+        "text_value": pa.array([r[1] for r in rows], pa.string()),
+        "fields": pa.array([None] * len(rows), pa.map_(pa.string(), pa.string())),
+        "items": pa.array([None] * len(rows), pa.list_(pa.string())),
+        "scored": pa.array([None] * len(rows), pa.list_(pa.struct([("score", pa.float64()), ("member", pa.string())]))),
+    })
+
+
+def _probes(rows):
+    t0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    return pa.table({
+        "probe_id": pa.array([r[0] for r in rows], pa.int64()),
+        "probe_time": pa.array([t0 + dt.timedelta(seconds=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+        "store_key": pa.array([r[2] for r in rows], pa.string()),
+        "packed": pa.array([r[2] for r in rows], pa.string()),
+        "page": pa.array(["/"] * len(rows), pa.string()),
+    })
+
+
+def test_cached_lookup_keeps_the_snapshot_of_job_start(spark):
+    root, run_dir = tempfile.mkdtemp(prefix="cache-in-"), tempfile.mkdtemp(prefix="cache-run-")
+    write_table(f"{root}/store_snapshot.parquet", _snapshot_table([("k", "old")]))
+    write_table(f"{root}/lookup_probes.parquet", _probes([(1, 1, "k"), (2, 2, "n")]))
+    streams.lookup_cached_stream(spark, root, run_dir=run_dir)
+    # The store changes and more probes arrive; the running job does not see the change.
+    write_table(f"{root}/store_snapshot-001.parquet", _snapshot_table([("n", "new")]))
+    write_table(f"{root}/lookup_probes-001.parquet", _probes([(3, 3, "k"), (4, 4, "n")]))
+    got = {r.probe_id: r.value for r in streams.lookup_cached_stream(spark, root, run_dir=run_dir).collect()}
+    assert got == {1: "old", 2: None, 3: "old", 4: None}
+
+
+def test_as_of_lookup_sees_changes_written_later(spark):
+    root, run_dir = tempfile.mkdtemp(prefix="asof-in-"), tempfile.mkdtemp(prefix="asof-run-")
+    write_table(f"{root}/store_snapshot.parquet", _snapshot_table([("k", "old")]))
+    write_table(f"{root}/store_changes.parquet", _changes_table([]))
+    write_table(f"{root}/lookup_probes.parquet", _probes([(1, 1, "k")]))
+    streams.lookup_as_of_stream(spark, root, run_dir=run_dir)
+    # Changes at 5 s and 7 s are written after the first batch ran.
+    write_table(f"{root}/store_changes-001.parquet", _changes_table([
+        (5, "+U", "k", {"a": "1"}, ["x"]), (7, "-D", "k", None, None),
+    ]))
+    write_table(f"{root}/lookup_probes-001.parquet", _probes([(2, 6, "k"), (3, 8, "k"), (4, 4, "k")]))
+    got = {r.probe_id: r.value for r in streams.lookup_as_of_stream(spark, root, run_dir=run_dir).collect()}
+    assert got == {1: "old", 2: "k,null,null", 3: None, 4: "old"}

@@ -26,19 +26,21 @@ PAGE_VIEW_TOPIC = "page_view_events"
 
 
 class _Run:
-    """Output and checkpoint folders of one run of a job."""
+    """Output and checkpoint folders of one run of a job: ``run_dir`` when
+    given (running again on it resumes from its checkpoint), else a new
+    folder under the session's checkpoint root."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        base = work_path(spark, name)
+    def __init__(self, spark: SparkSession, name: str, run_dir: str | None = None):
+        base = run_dir.rstrip("/") if run_dir else work_path(spark, name)
         self.out = f"{base}/table"
         self.checkpoint = f"{base}/checkpoint"
         self.base = base
 
 
-def bid_topics_read(spark: SparkSession, root: str) -> DataFrame:
+def bid_topics_read(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Both bid topics read as one stream of message texts."""
     use_utc(spark)
-    run = _Run(spark, "bid_topics")
+    run = _Run(spark, "bid_topics", run_dir)
     stream = messages.of_topics(messages.table_stream(spark, root, "bid_messages"), BID_TOPICS)
     runner.append_files(
         stream.select("topic", "partition", "offset", "value"), run.out, run.checkpoint
@@ -46,11 +48,14 @@ def bid_topics_read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.out)
 
 
-def view_messages_ingest(spark: SparkSession, root: str) -> DataFrame:
+def view_messages_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
     """Page-view messages decoded leniently and appended as typed rows."""
     use_utc(spark)
-    run = _Run(spark, "view_ingest")
-    decoded = view_jobs.decode_views(messages.table_stream(spark, root, "view_messages"))
+    run = _Run(spark, "view_ingest", run_dir)
+    decoded = view_jobs.decode_views(
+        messages.table_stream(spark, root, "view_messages", max_files_per_trigger)
+    )
     runner.append_files(
         decoded.select(*view_jobs.MESSAGE_ID, *view_jobs.VIEW_COLUMNS), run.out, run.checkpoint
     )
@@ -58,11 +63,12 @@ def view_messages_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_window_counts(spark: SparkSession, root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          run_dir: str | None = None) -> DataFrame:
     """Word counts per closed 30-second window, province and sex, appended
     as windows close under a 2-second watermark."""
     use_utc(spark)
-    run = _Run(spark, "keyword_counts")
+    run = _Run(spark, "keyword_counts", run_dir)
     decoded = view_jobs.decode_views(
         messages.table_stream(spark, root, "view_messages", max_files_per_trigger)
     )
@@ -86,11 +92,12 @@ def _top_price_rows(sums: DataFrame) -> DataFrame:
 
 
 def supplier_window_top3(spark: SparkSession, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
     """Bids from both topics, summed per closed 30-second window and
     supplier, the top three of each window appended to the top-price table."""
     use_utc(spark)
-    run = _Run(spark, "supplier_top3")
+    run = _Run(spark, "supplier_top3", run_dir)
     stream = messages.of_topics(
         messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS
     )
@@ -139,25 +146,31 @@ def page_view_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def lookup_cached_stream(spark: SparkSession, root: str) -> DataFrame:
+def lookup_cached_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
     """Probe stream enriched from the string values of a snapshot frozen
-    when the job starts."""
+    when the job first starts; a restart on the same run folder keeps the
+    frozen copy."""
     use_utc(spark)
-    run = _Run(spark, "lookup_cached")
+    run = _Run(spark, "lookup_cached", run_dir)
     frozen = f"{run.base}/frozen"
-    lookup.keyed_table(read_table(spark, root, "store_snapshot"), "string").write.parquet(frozen)
-    stream = messages.table_stream(spark, root, "lookup_probes").select("probe_id", "store_key")
+    frozen_table = lookup.keyed_table(read_table(spark, root, "store_snapshot"), "string")
+    frozen_table.write.mode("ignore").parquet(frozen)
+    stream = messages.table_stream(
+        spark, root, "lookup_probes", max_files_per_trigger
+    ).select("probe_id", "store_key")
     enriched = lookup.lookup(stream, spark.read.parquet(frozen), "store_key", "string")
     runner.append_files(enriched.select("probe_id", "store_key", "value"), run.out, run.checkpoint)
     return spark.read.parquet(run.out)
 
 
-def lookup_as_of_stream(spark: SparkSession, root: str) -> DataFrame:
+def lookup_as_of_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                        run_dir: str | None = None) -> DataFrame:
     """Probe stream enriched with each key's string value as the store stood
     at the probe's time; every batch reads the store tables afresh."""
     use_utc(spark)
-    run = _Run(spark, "lookup_as_of")
-    stream = messages.table_stream(spark, root, "lookup_probes").select(
+    run = _Run(spark, "lookup_as_of", run_dir)
+    stream = messages.table_stream(spark, root, "lookup_probes", max_files_per_trigger).select(
         "probe_id", "probe_time", "store_key"
     )
 
