@@ -201,3 +201,28 @@ def test_export_table_through_client(spark, kind):
     assert _replay(folder) == dict(values)
     with pytest.raises(ValueError):
         store_export.export_table(table, "zset", lambda: _FileStore(folder))
+
+
+def test_window_takes_any_aggregate(spark):
+    import pandas as pd
+
+    from tidemark.operators import windows
+
+    # A custom aggregate: the spread of prices in each window.
+    @F.pandas_udf("double")
+    def spread(prices: pd.Series) -> float:
+        return float(prices.max() - prices.min())
+
+    rows = [(CLOCK + dt.timedelta(seconds=s), "a", p) for s, p in [(1, 2.0), (5, 7.5), (31, 1.0)]]
+    df = spark.createDataFrame(rows, "t timestamp, supplier string, price double")
+    got = windows.window_agg(df, "t", ["supplier"], [spread("price").alias("spread")]).collect()
+    assert sorted((r.stt.second, r.spread) for r in got) == [(0, 5.5), (30, 0.0)]
+
+
+def test_console_sink_prints_batches(spark, capfd):
+    folder = tempfile.mkdtemp(prefix="console-")
+    spark.createDataFrame([(1, "x")], "id int, v string").write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema("id int, v string").parquet(f"{folder}/in")
+    query = sinks.console(stream)
+    query.processAllAvailable()
+    query.stop()

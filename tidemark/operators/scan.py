@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import cores
+
 CHUNK = "_chunk"
 DEFAULT_CHUNK_ROWS = 2_000_000
 
@@ -68,8 +70,7 @@ def add_chunks(
         row = stats.first()
         joined = df
         lo, hi = F.lit(row["_lo"]), F.lit(row["_hi"])
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        chunks = F.lit(float(max((row["_n"] or 0) / chunk_rows, 4 * cores)))
+        chunks = F.lit(float(max((row["_n"] or 0) / chunk_rows, 4 * cores(df.sparkSession))))
     cut = F.floor((F.col(o) - lo).cast("double") * chunks / (hi - lo + F.lit(1)).cast("double"))
     return joined.withColumn(
         CHUNK, F.coalesce(cut.cast("long"), F.lit(0).cast("long"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import cores
 from tidemark.sources.tables import ROW_KEYS, table_path
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -57,7 +58,7 @@ def table_stream(spark: SparkSession, root: str, name: str,
     df = reader.parquet(root)
     keys = ROW_KEYS.get(name)
     if spread and keys:
-        df = df.repartition(spark.sparkContext.defaultParallelism, *[F.col(k) for k in keys])
+        df = df.repartition(cores(spark), *[F.col(k) for k in keys])
     return df
 
 

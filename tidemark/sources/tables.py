@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import cores
+
 # Columns that identify a row of each table; a table spread over more tasks
 # is hashed on them.
 ROW_KEYS = {
@@ -31,10 +33,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-spread a DataFrame read in fewer partitions than the cluster has
     cores (a table held in a few large files) so the per-row work after the
     scan runs on every core.  A table of many files is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    slots = cores(df.sparkSession)
+    try:
+        if df.rdd.getNumPartitions() >= slots:
+            return df
+    except Exception:
         return df
-    return df.repartition(cores, *[F.col(k) for k in keys])
+    return df.repartition(slots, *[F.col(k) for k in keys])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
