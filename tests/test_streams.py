@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.streams_helpers import write_messages, write_table
-from tidemark.operators import changelog
 from tidemark.plans import bids as bid_jobs
 from tidemark.plans import streams, views
 from tidemark.sources import messages
@@ -77,7 +76,7 @@ def test_top3_with_late_rows_one_file_per_batch(spark):
     stream_windows.top_n_sink(sums, streams._top_price_rows, f"{root}/out", f"{root}/cp")
     got = sorted(
         (r.start.strftime("%M:%S"), r.supplier, r.price)
-        for r in spark.read.parquet(f"{root}/out").collect()
+        for r in runner.read_batches(spark, f"{root}/out").collect()
     )
     assert got == [
         ("53:00", "Alice", 35.0), ("53:00", "Bob", 30.0), ("53:00", "Joe", 105.0),
@@ -297,7 +296,7 @@ def test_write_through_stream_restart_keeps_store(spark):
             spark, stream, starts[hash_values], hash_values,
             f"{work}/{tag}/out", f"{work}/{tag}/store", f"{work}/{tag}/cp",
         )
-        return {r.probe_id: r.prev for r in spark.read.parquet(f"{work}/{tag}/out").collect()}
+        return {r.probe_id: r.prev for r in runner.read_batches(spark, f"{work}/{tag}/out").collect()}
 
     run(False), run(True)
     for i, rows in enumerate(parts[1:], start=1):

@@ -16,7 +16,7 @@ from tidemark.plans import lookups as lookup_jobs
 from tidemark.plans import views as view_jobs
 from tidemark.plans.store import STRING_COLUMNS
 from tidemark.session import use_utc, work_path
-from tidemark.sources import messages
+from tidemark.sources import keyed, messages
 from tidemark.sources.tables import read_table
 from tidemark.streaming import changelog_sink, runner, write_through
 from tidemark.streaming import windows as stream_windows
@@ -105,7 +105,7 @@ def supplier_window_top3(spark: SparkSession, root: str,
         bid_jobs.decode_bids(stream), "supplier", "price", "bidtime"
     )
     stream_windows.top_n_sink(sums, _top_price_rows, run.out, run.checkpoint)
-    return spark.read.parquet(run.out).select(
+    return runner.read_batches(spark, run.out).select(
         "price", "supplier", F.col("start").alias("stt"), F.col("end").alias("edt")
     )
 
@@ -155,11 +155,11 @@ def lookup_cached_stream(spark: SparkSession, root: str, max_files_per_trigger:
     run = _Run(spark, "lookup_cached", run_dir)
     frozen = f"{run.base}/frozen"
     frozen_table = lookup.keyed_table(read_table(spark, root, "store_snapshot"), "string")
-    frozen_table.write.mode("ignore").parquet(frozen)
+    keyed.write_version(frozen_table, frozen, 0)
     stream = messages.table_stream(
         spark, root, "lookup_probes", max_files_per_trigger
     ).select("probe_id", "store_key")
-    enriched = lookup.lookup(stream, spark.read.parquet(frozen), "store_key", "string")
+    enriched = lookup.lookup(stream, keyed.read_version(spark, frozen, 0), "store_key", "string")
     runner.append_files(enriched.select("probe_id", "store_key", "value"), run.out, run.checkpoint)
     return spark.read.parquet(run.out)
 
@@ -183,7 +183,7 @@ def lookup_as_of_stream(spark: SparkSession, root: str, max_files_per_trigger: i
         runner.write_batch(enriched.select("probe_id", "store_key", "value"), run.out, batch_id)
 
     runner.each_batch(stream, enrich, run.checkpoint)
-    return spark.read.parquet(run.out).select("probe_id", "store_key", "value")
+    return runner.read_batches(spark, run.out).select("probe_id", "store_key", "value")
 
 
 def _write_through(spark: SparkSession, root: str, hash_values: bool) -> DataFrame:
@@ -199,7 +199,7 @@ def _write_through(spark: SparkSession, root: str, hash_values: bool) -> DataFra
     write_through.write_through_stream(
         spark, probes, start, hash_values, run.out, f"{run.base}/store", run.checkpoint
     )
-    return spark.read.parquet(run.out).select("probe_id", "lookup_key", "prev")
+    return runner.read_batches(spark, run.out).select("probe_id", "lookup_key", "prev")
 
 
 def lookup_write_through_stream(spark: SparkSession, root: str) -> DataFrame:

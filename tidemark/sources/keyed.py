@@ -1,51 +1,87 @@
-"""Versioned keyed tables in a folder: one Parquet table per version.
+"""Versioned tables in a folder, written without ever deleting.
 
-A new version is written beside the old ones and never over them, so a
-reader of version ``n`` is unaffected while ``n + 1`` is written.  A version
-named by a stream's batch id is rewritten whole if that batch runs again
-after a failure, which makes the write idempotent.
+Each version lives in ``<base>/version=<n>/attempt=<id>``: a write goes to
+a fresh attempt folder, and a version counts once one of its attempts is
+complete (holds ``_SUCCESS``).  A version that already has a complete
+attempt is not written again — a replayed stream batch produces the same
+content — so replays neither repeat nor delete anything, and a reader of
+version ``n`` is never disturbed while ``n + 1`` is written.
+
+The same layout holds the per-batch outputs of streams (``batch_id=<n>``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "version="
+VERSION = "version"
+BATCH = "batch_id"
+
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def version_path(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/{VERSION_PREFIX}{int(version):012d}"
 
+def complete_attempts(spark: SparkSession, base: str, label: str = VERSION) -> dict[int, str]:
+    """``{n: path}`` of the first complete attempt of every ``label=n``."""
+    jvm, root, fs = _fs(spark, base)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    prefix = f"{label}="
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        number = int(name[len(prefix):])
+        attempts = sorted(
+            a.getPath().toString() for a in fs.listStatus(status.getPath()) if a.isDirectory()
+        )
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+                found[number] = attempt
+                break
+    return found
 
-def write_version(df: DataFrame, base: str, version: int, *, replace: bool = False) -> str:
-    """Write ``df`` as version ``version`` of the table in ``base``.
 
-    ``replace`` allows rewriting that one version (a replayed batch); an
-    existing version is otherwise an error.
-    """
-    path = version_path(base, version)
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION) -> str:
+    """Write ``df`` as ``label=number`` unless a complete attempt exists;
+    return the path of the complete attempt."""
+    spark = df.sparkSession
+    done = complete_attempts(spark, base, label)
+    if number in done:
+        return done[number]
+    path = f"{base.rstrip('/')}/{label}={int(number):012d}/attempt={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_version(df: DataFrame, base: str, version: int) -> str:
+    return write_numbered(df, base, version, VERSION)
+
+
 def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(base, version))
+    path = complete_attempts(spark, base, VERSION).get(version)
+    if path is None:
+        raise FileNotFoundError(f"no complete version {version} in {base}")
+    return spark.read.parquet(path)
 
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
-    """The highest complete version in ``base`` (below ``below`` if given),
-    or None; lists one folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    versions = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                version = int(name[len(VERSION_PREFIX):])
-                if below is None or version < below:
-                    versions.append(version)
+    """The highest complete version (below ``below`` if given), or None."""
+    versions = [
+        v for v in complete_attempts(spark, base, VERSION) if below is None or v < below
+    ]
     return max(versions) if versions else None
+
+
+def read_all(spark: SparkSession, base: str, label: str = BATCH) -> DataFrame:
+    """Every complete ``label=n`` output under ``base`` as one table."""
+    paths = [p for _, p in sorted(complete_attempts(spark, base, label).items())]
+    if not paths:
+        raise FileNotFoundError(f"no complete output in {base}")
+    return spark.read.parquet(*paths)

@@ -206,12 +206,12 @@ class VersionedSink:
 
     def begin(self, start: DataFrame) -> None:
         state = initial_state(start, self.kind)
-        self._publish(KINDS[self.kind][2](state), 0, replace=False)
+        self._publish(KINDS[self.kind][2](state), 0)
 
-    def _publish(self, state: DataFrame, version: int, replace: bool = True) -> None:
-        keyed.write_version(state, self.state_base, version, replace=replace)
+    def _publish(self, state: DataFrame, version: int) -> None:
+        keyed.write_version(state, self.state_base, version)
         written = keyed.read_version(self.spark, self.state_base, version)
-        keyed.write_version(KINDS[self.kind][3](written), self.table_base, version, replace=replace)
+        keyed.write_version(KINDS[self.kind][3](written), self.table_base, version)
 
     def _state_before(self, version: int) -> DataFrame:
         previous = keyed.latest_version(self.spark, self.state_base, below=version)

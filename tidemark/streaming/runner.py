@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sources import keyed
+
 
 def start(writer: DataStreamWriter, checkpoint: str, *, until_caught_up: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
@@ -43,11 +45,12 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return start(writer, checkpoint, **kwargs)
 
 
-def batch_path(base: str, batch_id: int) -> str:
-    """Folder holding one batch's output; rewriting it on a replay keeps the
-    table free of repeats."""
-    return f"{base.rstrip('/')}/batch_id={int(batch_id):012d}"
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write one micro-batch's output as ``batch_id=<id>`` under ``base``;
+    a replayed batch whose output is already complete writes nothing."""
+    keyed.write_numbered(df, base, batch_id, keyed.BATCH)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(base, batch_id))
+def read_batches(spark: SparkSession, base: str) -> DataFrame:
+    """All complete batch outputs under ``base`` as one table."""
+    return keyed.read_all(spark, base, keyed.BATCH)
