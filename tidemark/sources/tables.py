@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cores
 
-# Columns that identify a row of each table; a table spread over more tasks
-# is hashed on them.
+# Tables whose rows need heavy per-row work (JSON parsing), with the columns
+# that identify a row; such a table read in too few partitions is hashed on
+# them over all cores.  Lighter tables are read as they are: spreading them
+# costs more than it saves.
 ROW_KEYS = {
     "view_messages": ["topic", "partition", "offset"],
     "bid_messages": ["topic", "partition", "offset"],
-    "lookup_probes": ["probe_id"],
-    "store_changes": ["seq"],
-    "store_snapshot": ["key"],
-    "text_records": ["record_id"],
 }
 
 
