@@ -413,3 +413,9 @@ def test_as_of_lookup_sees_changes_written_later(spark):
     write_table(f"{root}/lookup_probes-001.parquet", _probes([(2, 6, "k"), (3, 8, "k"), (4, 4, "k")]))
     got = {r.probe_id: r.value for r in streams.lookup_as_of_stream(spark, root, run_dir=run_dir).collect()}
     assert got == {1: "old", 2: "k,null,null", 3: None, 4: "old"}
+
+
+def test_watermark_jobs_within_bounds_on_odd_tables(spark, data_dir):
+    root = f"{data_dir}/odd"
+    _check_keyword_bounds(spark, root, streams.keyword_window_counts(spark, root))
+    _check_top3_bounds(spark, root, streams.supplier_window_top3(spark, root))
