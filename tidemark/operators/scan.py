@@ -34,11 +34,20 @@ CHUNK = "_chunk"
 DEFAULT_CHUNK_ROWS = 2_000_000
 
 
+def group_stats(df: DataFrame, keys: list[str], order_value: Column) -> DataFrame:
+    """``(*keys, _n, _lo, _hi)``: size and order range of each group."""
+    o = order_value.cast("long")
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")
+    )
+
+
 def add_chunks(
     df: DataFrame,
     keys: list[str],
     order_value: Column,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    stats: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add ``_chunk``: contiguous slices of each key group along
     ``order_value`` (a numeric column rising with the scan order).  Rows
@@ -47,21 +56,22 @@ def add_chunks(
 
     Returns the DataFrame and whether any group was cut.  The statistics
     job runs once here: the groups to cut — at most ``rows / chunk_rows`` of
-    them — come back as a small table that is broadcast.
+    them — come back as a small table that is broadcast.  ``stats`` may give
+    the statistics (``group_stats``) of a cheaper input on a prefix of
+    ``keys`` whose groups bound the real ones, so that an expensive ``df``
+    is not computed twice.
     """
     o = "_order_value"
     df = df.withColumn(o, order_value.cast("long"))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(o).alias("_lo"),
-        F.max(o).alias("_hi"),
-    )
+    if stats is None:
+        stats = group_stats(df, keys, F.col(o))
+    stat_keys = [c for c in stats.columns if c not in ("_n", "_lo", "_hi")]
     if keys:
         big_rows = stats.where(F.col("_n") > chunk_rows).collect()
         if not big_rows:
             return df.withColumn(CHUNK, F.lit(0).cast("long")).drop(o), False
         big = df.sparkSession.createDataFrame(big_rows, stats.schema)
-        joined = df.join(F.broadcast(big), keys, "left")
+        joined = df.join(F.broadcast(big), stat_keys, "left")
         lo, hi = F.col("_lo"), F.col("_hi")
         chunks = F.col("_n").cast("double") / F.lit(float(chunk_rows))
     else:
@@ -133,6 +143,7 @@ def last_before(
     value: str,
     out: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """``out`` = the latest non-NULL ``value`` among rows strictly before
     each row in ``order`` within its key group (NULL if none).
@@ -140,7 +151,7 @@ def last_before(
     ``order`` lists plain ascending columns and must be a total order within
     a group (add a unique tie-break).
     """
-    df, cut = add_chunks(df, keys, order_value, chunk_rows)
+    df, cut = add_chunks(df, keys, order_value, chunk_rows, stats)
     within = F.last(value, ignorenulls=True).over(
         Window.partitionBy(*keys, CHUNK)
         .orderBy(*order)
