@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -419,3 +420,31 @@ def test_watermark_jobs_within_bounds_on_odd_tables(spark, data_dir):
     root = f"{data_dir}/odd"
     _check_keyword_bounds(spark, root, streams.keyword_window_counts(spark, root))
     _check_top3_bounds(spark, root, streams.supplier_window_top3(spark, root))
+
+
+@pytest.mark.parametrize("hash_values", [False, True])
+def test_if_absent_stream_equals_batch(spark, data_dir, hash_values):
+    from tidemark.functions import packed
+    from tidemark.plans import lookups
+    from tidemark.streaming import write_through as stream_wt
+
+    pieces = _split_table(data_dir, "lookup_probes", 3, ["probe_time", "probe_id"])
+    root = tempfile.mkdtemp(prefix="ifabsent-in-")
+    _place(root, "lookup_probes", pieces)
+    write_table(f"{root}/store_snapshot.parquet", pq.read_table(f"{data_dir}/sf0.01/store_snapshot.parquet"))
+    snapshot = lookups.snapshot(spark, root)
+    start = lookups.hash_store(snapshot) if hash_values else lookups.string_store(snapshot)
+    u = packed.unpack("packed")
+    payload = "fields" if hash_values else "value"
+    stream = messages.table_stream(spark, root, "lookup_probes", max_files_per_trigger=1).select(
+        "probe_id", "probe_time", u["key"].alias("lookup_key"), u[payload].alias(payload)
+    )
+    work = tempfile.mkdtemp(prefix="ifabsent-out-")
+    stream_wt.write_through_stream(
+        spark, stream, start, hash_values, f"{work}/out", f"{work}/store", f"{work}/cp",
+        strategy="if_absent",
+    )
+    got = {r.probe_id: r.prev for r in runner.read_batches(spark, f"{work}/out").collect()}
+    job = lookups.lookup_hash_put_if_absent if hash_values else lookups.lookup_put_if_absent
+    want = {r.probe_id: r.prev for r in job(spark, root).collect()}
+    assert got == want

@@ -39,6 +39,22 @@ def read_kafka(spark: SparkSession, topics: list[str], options: dict[str, str],
     return _kafka_columns(df)
 
 
+def kafka_json_stream(spark: SparkSession, topics: list[str], options: dict[str, str],
+                      schema, lenient: bool = True, time_formats: dict[str, str] | None = None,
+                      stream: bool = True) -> DataFrame:
+    """Kafka topics decoded as typed rows, with the message id and arrival
+    time kept: leniently (non-objects skipped, bad fields NULL) or strictly
+    (an unreadable message fails the query)."""
+    from tidemark.functions import codec
+
+    msgs = read_kafka(spark, topics, options, stream).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
+    if lenient:
+        return codec.decode_lenient(msgs, "value", schema, time_formats)
+    return codec.decode_strict(msgs, "value", schema)
+
+
 def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None,
                  spread: bool = True) -> DataFrame:
