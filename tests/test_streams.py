@@ -239,8 +239,9 @@ def test_supplier_window_top3_within_bounds(spark, data_dir, parts):
     _check_top3_bounds(spark, root, streams.supplier_window_top3(spark, root, max_files_per_trigger=1))
 
 
-def test_page_view_publish_round_trip(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_page_view_publish_round_trip(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
     df = streams.page_view_publish(spark, root)
     schema = "product_id int, sex string, province string, full_name string, click_time string"
     parsed = df.select("*", F.from_json("value", schema).alias("m"))

@@ -1,10 +1,13 @@
 """Page-view jobs without a DuckDB statement of their result."""
 
+import pytest
+
 from tidemark.plans import views
 
 
-def test_upper_is_full_unicode_mapping(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_upper_is_full_unicode_mapping(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
     names = {
         tuple(r[:3]): r[3]
         for r in views.views(spark, root).select("topic", "partition", "offset", "full_name").collect()
