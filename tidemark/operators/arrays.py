@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.ranking import top_n_per_group
+
 
 def group_array_limit(df: DataFrame, keys: list[str], order: list[Column],
                       cols: list[str], n: int) -> DataFrame:
@@ -15,12 +17,14 @@ def group_array_limit(df: DataFrame, keys: list[str], order: list[Column],
     array per column (parallel).  The order is carried inside the array, as
     an aggregate does not keep the input's order.
 
-    ``order`` is ascending; use negated values for descending.  Rank with
-    ``top_n_per_group`` first to bound the collected lists.
+    ``order`` lists ascending columns (negate a value to sort it
+    descending).  Rows are ranked first (a per-task top ``n`` before the
+    shuffle), so no collected list holds more than ``n`` entries.
     """
+    ranked = top_n_per_group(df, keys, order, n, "_rank")
     entry = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                      *[F.col(c) for c in cols])
-    grouped = df.groupBy(*keys).agg(F.slice(F.array_sort(F.collect_list(entry)), 1, n).alias("_top"))
+    grouped = ranked.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_top"))
     return grouped.select(*keys, *[F.transform("_top", _field(c)).alias(c) for c in cols])
 
 
