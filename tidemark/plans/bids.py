@@ -36,6 +36,8 @@ def decode_bids(messages: DataFrame) -> DataFrame:
 
 
 def bids(spark: SparkSession, root: str) -> DataFrame:
+    """All bid messages of both topics, strictly decoded; an unreadable message
+    fails the job."""
     use_utc(spark)
     return decode_bids(read_table(spark, root, "bid_messages"))
 
@@ -57,20 +59,26 @@ def rank_window_suppliers(sums: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_placements(bid_rows: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` suppliers of every 30-second window by exact spend."""
     return rank_window_suppliers(supplier_sums(bid_rows), n)
 
 
 def bid_messages_strict_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bids (event time, price, supplier) with their message id, one row
+    per message."""
     return bids(spark, root).select(*MESSAGE_ID, "bidtime", "price", "supplier")
 
 
 def bid_time_local(spark: SparkSession, root: str) -> DataFrame:
+    """Each bid's event time shifted by the fixed eight-hour offset used for
+    local display."""
     return bids(spark, root).select(
         *MESSAGE_ID, "bidtime", scalar.shift_millis("bidtime").alias("local_time")
     )
 
 
 def bid_time_epoch_millis(spark: SparkSession, root: str) -> DataFrame:
+    """Each bid's time text read as a +08:00 wall clock, in epoch milliseconds."""
     return bids(spark, root).select(
         *MESSAGE_ID,
         "bidtime_text",
@@ -79,6 +87,7 @@ def bid_time_epoch_millis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_window_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Exact spend per 30-second window and supplier, window bounds as text."""
     sums = supplier_sums(bids(spark, root))
     return sums.select(
         F.col("total").cast("double").alias("price"),
@@ -113,6 +122,8 @@ def supplier_totals(placements: DataFrame, after: str) -> DataFrame:
 
 
 def supplier_top_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier, the spend of its top-3 window placements in windows
+    starting after the report time; spend outside the top 3 does not count."""
     return supplier_totals(top_placements(bids(spark, root)), REPORT_AFTER)
 
 

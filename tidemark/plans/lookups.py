@@ -18,11 +18,13 @@ PROBE_ORDER = ["probe_time", "probe_id"]
 
 
 def probes(spark: SparkSession, root: str) -> DataFrame:
+    """The probes to enrich."""
     use_utc(spark)
     return read_table(spark, root, "lookup_probes")
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The key-value store snapshot, all value kinds."""
     use_utc(spark)
     return read_table(spark, root, "store_snapshot")
 
@@ -38,6 +40,8 @@ def hash_store(snap: DataFrame) -> DataFrame:
 
 
 def unpacked_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Probes with their packed text split into lookup key, string value and
+    field map."""
     u = packed.unpack("packed")
     return probes(spark, root).select(
         "probe_id", "probe_time", "store_key",
@@ -53,30 +57,38 @@ def _lookup_values(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def lookup_string_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with the string stored under its key; NULL on a miss."""
     return _lookup_values(spark, root, "string")
 
 
 def lookup_hash_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with the field map stored under its key; empty on a miss."""
     return _lookup_values(spark, root, "hash")
 
 
 def lookup_list_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with the list stored under its key, head first; empty on a miss."""
     return _lookup_values(spark, root, "list")
 
 
 def lookup_set_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with the sorted members of the set under its key; empty on a miss."""
     return _lookup_values(spark, root, "set")
 
 
 def lookup_zset_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every probe with the sorted-set members under its key by ascending
+    score; empty on a miss."""
     return _lookup_values(spark, root, "zset")
 
 
 def unpack_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each probe's packed text split into store key, string value and field map."""
     return unpacked_probes(spark, root).select("probe_id", "lookup_key", "value", "fields")
 
 
 def probe_time_local_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each probe's time as +08:00 wall-clock text with whole seconds."""
     return probes(spark, root).select(
         "probe_id", scalar.local_text("probe_time").alias("local_text")
     )
@@ -89,6 +101,9 @@ def _save_table(spark: SparkSession, table: DataFrame, name: str) -> str:
 
 
 def lookup_put_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Probes enriched with the first value ever stored under their key; a
+    probe stores its value only into an empty key.  Also writes the
+    resulting string table."""
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "value")
     enriched, table = write_through.put_if_absent(
         rows, string_store(snapshot(spark, root)), "lookup_key", "value", PROBE_ORDER
@@ -98,6 +113,8 @@ def lookup_put_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_put_always(spark: SparkSession, root: str) -> DataFrame:
+    """Probes enriched with the value stored under their key just before them;
+    every probe overwrites.  Also writes the resulting string table."""
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "value")
     enriched, table = write_through.put_always(
         rows, string_store(snapshot(spark, root)), "lookup_key", "value",
@@ -108,6 +125,9 @@ def lookup_put_always(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_hash_put_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Probes enriched with the field map first stored under their key; a probe
+    stores its fields only into an empty key.  Also writes the resulting
+    hash table."""
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "fields")
     enriched, table = write_through.put_if_absent(
         rows, hash_store(snapshot(spark, root)), "lookup_key", "fields", PROBE_ORDER,
@@ -118,6 +138,9 @@ def lookup_hash_put_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_hash_put_always(spark: SparkSession, root: str) -> DataFrame:
+    """Probes enriched with the map built from the start and all earlier
+    probes' fields; every probe merges its own fields in.  Also writes the
+    resulting hash table."""
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "fields")
     enriched, table = write_through.hash_put_always(
         rows, hash_store(snapshot(spark, root)), "lookup_key", "fields",

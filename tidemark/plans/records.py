@@ -27,11 +27,13 @@ ROW_FIELDS = [("id", "int"), ("word", "string"), ("amount", "double")]
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """The text records to type."""
     use_utc(spark)
     return read_table(spark, root, "text_records")
 
 
 def text_records_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's scalar text fields typed by the declared schema."""
     return records(spark, root).select(
         "record_id",
         *[convert.to_scalar(c, t).alias(c) for c, t in RECORD_SCHEMA],
@@ -39,24 +41,30 @@ def text_records_typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_int_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's integer texts as an integer array, order and repeats kept."""
     return records(spark, root).select("record_id", convert.int_array("int_texts").alias("ints"))
 
 
 def text_multisets(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's bag of integer texts as a map of value to occurrence count."""
     return records(spark, root).select("record_id", convert.multiset("bag_texts").alias("bag"))
 
 
 def text_pair_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's alternating key/value texts as an integer map, the last
+    value of a key winning."""
     return records(spark, root).select("record_id", convert.pair_map("pair_texts").alias("pairs"))
 
 
 def text_struct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's three texts typed by position as a row (id, word, amount)."""
     return records(spark, root).select(
         "record_id", convert.positional_row("row_texts", ROW_FIELDS).alias("row")
     )
 
 
 def strip_time_fraction(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's timestamp text cut before its fractional seconds."""
     return records(spark, root).select(
         "record_id", scalar.strip_fraction("c_timestamp").alias("stripped")
     )

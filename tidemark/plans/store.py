@@ -19,6 +19,7 @@ TTL_AS_OF = "2026-05-06 00:00:00"
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
+    """The store changelog."""
     use_utc(spark)
     return read_table(spark, root, "store_changes")
 
@@ -31,22 +32,31 @@ def changelog_live_writes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_string_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """String keyed table from the changelog: the last live write of each key,
+    its columns joined by commas."""
     return changelog.materialize_string(changes(spark, root), STRING_COLUMNS)
 
 
 def store_hash_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Hash keyed table from the changelog: live writes merged field by field,
+    the newest value winning."""
     return changelog.materialize_hash(changes(spark, root), "fields")
 
 
 def store_list_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """List keyed table from the changelog: every live write pushes its items
+    onto the head."""
     return changelog.materialize_list(changes(spark, root), "items")
 
 
 def store_set_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Set keyed table from the changelog: the union of the items written since
+    each key's last delete."""
     return changelog.materialize_set(changes(spark, root), "items")
 
 
 def store_ttl_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """List keyed table as of a time when every write restarts a ten-minute expiry."""
     return changelog.materialize_list_with_expiry(
         changes(spark, root), TTL_SECONDS, F.to_timestamp(F.lit(TTL_AS_OF)), "items"
     )

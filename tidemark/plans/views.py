@@ -30,11 +30,13 @@ def decode_views(messages: DataFrame) -> DataFrame:
 
 
 def views(spark: SparkSession, root: str) -> DataFrame:
+    """All page-view messages that are JSON objects, leniently decoded."""
     use_utc(spark)
     return decode_views(read_table(spark, root, "view_messages"))
 
 
 def timed_views(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded page views that carry a click time (the ones windows can hold)."""
     return views(spark, root).where(F.col("click_time").isNotNull())
 
 
@@ -58,6 +60,7 @@ def view_messages_unreadable(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_name_words(spark: SparkSession, root: str) -> DataFrame:
+    """One row per word of each decoded product name, with its 1-based position."""
     decoded = views(spark, root).select(*MESSAGE_ID, "full_name")
     return words.explode_words(decoded, "full_name", pos="pos").select(
         *MESSAGE_ID, "pos", "word"
@@ -65,6 +68,7 @@ def product_name_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_name_upper(spark: SparkSession, root: str) -> DataFrame:
+    """Each decoded product name in full Unicode upper case."""
     return views(spark, root).select(
         *MESSAGE_ID, scalar.upper_text("full_name").alias("upper_name")
     )
@@ -112,6 +116,8 @@ def top_keywords_by_province(
 
 
 def province_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The three most counted words of each province over the windows inside
+    the report day."""
     return top_keywords_by_province(timed_views(spark, root), DAY_AFTER, DAY_BEFORE)
 
 
@@ -131,6 +137,7 @@ def top_keywords_for_sex(view_rows: DataFrame, sex: str, k: int = 10) -> DataFra
 
 
 def female_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most counted words in page views whose sex is 女."""
     return top_keywords_for_sex(timed_views(spark, root), scalar.FEMALE)
 
 
