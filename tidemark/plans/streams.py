@@ -175,8 +175,15 @@ def lookup_as_of_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     )
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("probe_time")).first()[0]
+        if latest is None:
+            runner.write_batch(batch.select("probe_id", "store_key", F.lit(None).cast("string").alias("value")),
+                               run.out, batch_id)
+            return
         snapshot = read_table(spark, root, "store_snapshot")
-        changes = read_table(spark, root, "store_changes")
+        # Only changes up to the batch's latest probe can matter; the bound
+        # reaches the Parquet scan, which skips row groups past it.
+        changes = read_table(spark, root, "store_changes").where(F.col("ts") <= F.lit(latest))
         keys = batch.select(F.col("store_key").alias("key")).where("key IS NOT NULL").distinct()
         relevant = changes.join(keys, "key", "left_semi")
         enriched = asof.string_value_as_of(batch, snapshot, relevant, STRING_COLUMNS)
