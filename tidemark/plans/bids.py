@@ -112,12 +112,14 @@ def supplier_window_top3_batch(spark: SparkSession, root: str) -> DataFrame:
 def supplier_totals(placements: DataFrame, after: str) -> DataFrame:
     """Per supplier, the sum of its placement sums in windows starting
     strictly after ``after``; spend outside the top placements is not
-    counted."""
+    counted.  Largest totals first (one row per supplier, so the sort is
+    small)."""
     kept = placements.where(F.col("stt") > F.to_timestamp(F.lit(after)))
     return (
         kept.groupBy("supplier")
         .agg(F.sum("total").alias("total"))
         .select("supplier", F.col("total").cast("double").alias("total"))
+        .orderBy(F.col("total").desc_nulls_last(), F.col("supplier"))
     )
 
 

@@ -90,7 +90,8 @@ def top_keywords_by_province(
     words of the messages whose window lies in range, so this counts once
     per (province, word) instead of materialising window counts first.  The
     click-time bounds implied by the window bounds prune rows before the
-    words are split.
+    words are split.  Rows come by province, then by rank (at most n rows
+    per province, so the sort is small).
     """
     lo, hi = F.to_timestamp(F.lit(after)), F.to_timestamp(F.lit(before))
     w = windows.tumble("click_time", size)
@@ -112,7 +113,7 @@ def top_keywords_by_province(
     )
     return top.select(
         "province", F.col("word").alias("keywords"), "keywords_counts"
-    )
+    ).orderBy("province", F.col("keywords_counts").desc(), "keywords")
 
 
 def province_top_keywords(spark: SparkSession, root: str) -> DataFrame:
