@@ -194,6 +194,11 @@ def materialize_list_with_expiry(
         .select(key, seq, op, time, items)
         .dropDuplicates([seq])
     )
+    # Key sizes and seq ranges from the raw writes (replays only raise the
+    # count), so the de-duplicated changes are not computed twice.
+    sizes = scan.group_stats(
+        changes.where((F.col(time) <= as_of) & is_write(op)), [key], F.col(seq)
+    )
     writes = scan.last_before(
         c.where(is_write(op)),
         [key],
@@ -202,6 +207,7 @@ def materialize_list_with_expiry(
         time,
         "_prev",
         chunk_rows,
+        stats=sizes,
     )
     expired = F.col("_prev").isNotNull() & (
         F.col(time) > F.col("_prev") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
