@@ -53,3 +53,20 @@ def test_scan_matches_model(spark, chunk_rows, keyed, kind):
         chunk_rows=chunk_rows,
     ).select("id", "prev")
     assert dict(got.collect()) == _model(rows, keyed, kind)
+
+
+def test_as_of_lookup_same_when_keys_are_cut(spark, data_dir):
+    from tidemark.operators import asof
+    from tidemark.plans import lookups
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    probes = lookups.probes(spark, root).select("probe_id", "probe_time", "store_key")
+    snapshot = lookups.snapshot(spark, root)
+    changes = read_table(spark, root, "store_changes")
+
+    def values(chunk_rows):
+        df = asof.string_value_as_of(probes, snapshot, changes, ["col_a", "col_b"], chunk_rows=chunk_rows)
+        return {r.probe_id: r.value for r in df.collect()}
+
+    assert values(50) == values(10_000_000)
