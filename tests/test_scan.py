@@ -70,3 +70,22 @@ def test_as_of_lookup_same_when_keys_are_cut(spark, data_dir):
         return {r.probe_id: r.value for r in df.collect()}
 
     assert values(50) == values(10_000_000)
+
+
+def test_late_rows_same_when_arrival_is_cut(spark, data_dir):
+    from tidemark.operators import lateness
+    from tidemark.plans import views
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    rows = views.timed_views(spark, root).select("topic", "partition", "offset", "timestamp", "click_time")
+    stats = lateness.arrival_stats(read_table(spark, root, "view_messages"))
+
+    def late(chunk_rows):
+        df = lateness.late_rows(
+            rows, ["timestamp", "topic", "partition", "offset"], "click_time",
+            chunk_rows=chunk_rows, stats=stats,
+        )
+        return sorted(tuple(r) for r in df.select("topic", "partition", "offset", "edt").collect())
+
+    assert late(300) == late(10_000_000)
