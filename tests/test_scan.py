@@ -89,3 +89,31 @@ def test_late_rows_same_when_arrival_is_cut(spark, data_dir):
         return sorted(tuple(r) for r in df.select("topic", "partition", "offset", "edt").collect())
 
     assert late(300) == late(10_000_000)
+
+
+@pytest.mark.parametrize("hash_values", [False, True])
+def test_write_through_same_when_keys_are_cut(spark, data_dir, hash_values):
+    from tidemark.operators import write_through
+    from tidemark.plans import lookups
+
+    root = f"{data_dir}/sf0.01"
+    rows = lookups.unpacked_probes(spark, root)
+    snapshot = lookups.snapshot(spark, root)
+    order = ["probe_time", "probe_id"]
+
+    def prev(chunk_rows):
+        if hash_values:
+            df, _ = write_through.hash_put_always(
+                rows.select("probe_id", "probe_time", "lookup_key", "fields"),
+                lookups.hash_store(snapshot), "lookup_key", "fields", order,
+                F.unix_micros("probe_time"), "probe_id", chunk_rows=chunk_rows,
+            )
+        else:
+            df, _ = write_through.put_always(
+                rows.select("probe_id", "probe_time", "lookup_key", "value"),
+                lookups.string_store(snapshot), "lookup_key", "value", order,
+                F.unix_micros("probe_time"), chunk_rows=chunk_rows,
+            )
+        return {r.probe_id: r.prev for r in df.collect()}
+
+    assert prev(20) == prev(10_000_000)
