@@ -66,12 +66,12 @@ def test_set_table(changes):
     }
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 100])
-def test_list_table_with_expiry(changes, chunk_rows):
+@pytest.mark.parametrize("slices", [1, 100])
+def test_list_table_with_expiry(changes, slices):
     at = lambda s: F.lit(T0 + dt.timedelta(seconds=s))
-    as_of_30 = changelog.materialize_list_with_expiry(changes, 15, at(30), chunk_rows=chunk_rows)
+    as_of_30 = changelog.materialize_list_with_expiry(changes, 15, at(30), slices=slices)
     assert _as_dict(as_of_30) == {"a": ["r", "q"], "b": ["p"]}
-    as_of_60 = changelog.materialize_list_with_expiry(changes, 15, at(60), chunk_rows=chunk_rows)
+    as_of_60 = changelog.materialize_list_with_expiry(changes, 15, at(60), slices=slices)
     assert _as_dict(as_of_60) == {"b": ["s"]}
 
 
@@ -125,10 +125,10 @@ def test_put_if_absent(probes, start):
     assert _as_dict(table) == {"u": "a", "w": "old"}
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 100])
-def test_put_always(probes, start, chunk_rows):
+@pytest.mark.parametrize("slices", [1, 100])
+def test_put_always(probes, start, slices):
     enriched, table = write_through.put_always(
-        probes, start, "key", "value", ["t", "id"], F.unix_micros("t"), chunk_rows=chunk_rows
+        probes, start, "key", "value", ["t", "id"], slices=slices
     )
     assert {r.id: r.prev for r in enriched.collect()} == {
         1: None, 2: "a", 3: "b", 4: "old", 5: "d", 6: None
@@ -148,7 +148,7 @@ def test_hash_put_always(spark):
     df = spark.createDataFrame(rows, "id long, t timestamp, key string, fields map<string,string>")
     start = spark.createDataFrame([("m", {"y": "0", "x": "1"})], "key string, value map<string,string>")
     enriched, table = write_through.hash_put_always(
-        df, start, "key", "fields", ["t", "id"], F.unix_micros("t"), "id", chunk_rows=1
+        df, start, "key", "fields", ["t", "id"], "id", slices=1
     )
     assert {r.id: r.prev for r in enriched.collect()} == {
         1: {}, 2: {"f": "1"}, 3: {"f": "1", "g": "2"}, 4: {"f": "3", "g": "2"},
@@ -283,3 +283,34 @@ def test_strict_decode_fails_on_unreadable(spark):
     df = spark.createDataFrame([("{oops",)], "v string")
     with pytest.raises(Exception):
         codec.decode_strict(df, "v", codec.BID_FIELDS).collect()
+
+
+# Made-up texts that only look like the declared type.
+@pytest.mark.parametrize(
+    "text, kind",
+    [
+        ("2026-05-02 17:31:03.123456abc", "timestamp"),
+        ("2026-05-02", "timestamp"),
+        ("2026-05-02 17:31:03+02:00", "timestamp"),
+        ("1.23456", "decimal(8,3)"),
+        ("1d", "double"),
+        (" 12 ", "int"),
+    ],
+)
+def test_text_of_another_form_fails(spark, text, kind):
+    df = spark.createDataFrame([(text,)], "a string")
+    with pytest.raises(Exception):
+        df.select(convert.to_scalar("a", kind)).collect()
+
+
+@pytest.mark.parametrize("text", ["", "  ", "null", '{"price": 1.0} xx', '{"price": 1.0} {"price": 2.0}'])
+def test_text_that_is_not_one_object(spark, text):
+    df = spark.createDataFrame([(text,)], "v string")
+    with pytest.raises(Exception):
+        codec.decode_strict(df, "v", codec.BID_FIELDS).collect()
+    assert codec.decode_lenient(df, "v", codec.BID_FIELDS).count() == 0
+
+
+def test_null_text_gives_a_row_of_nulls(spark):
+    df = spark.createDataFrame([(None,)], "v string")
+    assert [tuple(r) for r in codec.decode_strict(df, "v", codec.BID_FIELDS).collect()] == [(None, None, None)]

@@ -1,4 +1,4 @@
-"""Synthetic sources, sinks, array helpers, SQL functions and the string
+"""Sinks, array helpers, SQL functions and the string
 and set changelog sinks."""
 
 import datetime as dt
@@ -10,56 +10,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import register_functions
 from tidemark.operators import arrays, changelog
 from tidemark.plans import views
-from tidemark.sources import sinks, synthetic
+from tidemark.sources import sinks
 from tidemark.streaming import changelog_sink
 
 CLOCK = dt.datetime(2026, 5, 4, 12, 0, 0)
 
 
-def test_generated_page_views_do_not_depend_on_partitioning(spark):
-    clock = F.lit(CLOCK)
-    one = synthetic.page_views(spark.range(0, 2000, numPartitions=1), seed=7, clock=clock)
-    many = synthetic.page_views(spark.range(0, 2000, numPartitions=13), seed=7, clock=clock)
-    assert sorted(one.collect()) == sorted(many.collect())
-    other = synthetic.page_views(spark.range(0, 2000), seed=8, clock=clock)
-    assert sorted(one.collect()) != sorted(other.collect())
-
-
-def test_generated_page_views_in_range(spark):
-    rows = synthetic.page_views(spark.range(0, 5000), seed=1, clock=F.lit(CLOCK)).collect()
-    assert {r.sex for r in rows} == {0, 1}
-    assert min(r.product_id for r in rows) == 1 and max(r.product_id for r in rows) == 99
-    assert {r.province for r in rows} == set(synthetic.PROVINCES)
-    assert {r.full_name for r in rows} == set(synthetic.PRODUCT_NAMES)
-    lags = [(CLOCK - r.click_time).total_seconds() for r in rows]
-    assert 1.0 <= min(lags) and max(lags) <= 6.0
-
-
-def test_generated_bids_in_range(spark):
-    rows = synthetic.bids(spark.range(0, 5000), seed=3, clock=F.lit(CLOCK)).collect()
-    assert {r.supplier for r in rows} == set(synthetic.SUPPLIERS)
-    assert all(1.0 <= r.price <= 150.0 and round(r.price, 2) == r.price for r in rows)
-    assert all(r.bidtime.microsecond == 0 for r in rows)
-    lags = [(CLOCK - r.bidtime).total_seconds() for r in rows]
-    assert 1.0 <= min(lags) and max(lags) <= 6.0
-
-
-@pytest.mark.parametrize("kind", ["past", "future", "between", "birthday"])
-def test_generated_timestamps(spark, kind):
-    ids = spark.range(0, 1000)
-    if kind == "between":
-        df = synthetic.timestamps(ids, kind, start=F.lit(CLOCK), end=F.lit(CLOCK + dt.timedelta(days=1)))
-        assert all(CLOCK <= r.ts < CLOCK + dt.timedelta(days=1) for r in df.collect())
-    elif kind == "birthday":
-        df = synthetic.timestamps(ids, kind, reference=F.lit(CLOCK), min_age=20, max_age=30)
-        years = [(CLOCK.date() - r.ts).days / 365 for r in df.collect()]
-        assert 20 <= min(years) and max(years) <= 30.1
-    else:
-        df = synthetic.timestamps(ids, kind, at_most_ms=60_000, minimum_ms=1_000, reference=F.lit(CLOCK))
-        gaps = [abs((r.ts - CLOCK).total_seconds()) for r in df.collect()]
-        assert 1.0 <= min(gaps) and max(gaps) <= 60.0
-
-
 def test_bind_columns(spark):
     df = spark.createDataFrame([(1.5, "a", "x", "y", 9)], "price double, supplier string, stt string, edt string, n int")
     bound = sinks.bind_columns(df, ["price", "supplier", "start", "end"], transient=("n",))
@@ -219,10 +175,13 @@ def test_window_takes_any_aggregate(spark):
     assert sorted((r.stt.second, r.spread) for r in got) == [(0, 5.5), (30, 0.0)]
 
 
-def test_console_sink_prints_batches(spark, capfd):
+def test_console_sink_takes_every_row(spark):
     folder = tempfile.mkdtemp(prefix="console-")
     spark.createDataFrame([(1, "x")], "id int, v string").write.parquet(f"{folder}/in")
     stream = spark.readStream.schema("id int, v string").parquet(f"{folder}/in")
     query = sinks.console(stream)
     query.processAllAvailable()
+    done = [p for p in query.recentProgress if p["numInputRows"]]
     query.stop()
+    assert [p["numInputRows"] for p in done] == [1]
+    assert "Console" in done[0]["sink"]["description"]

@@ -106,7 +106,7 @@ def test_folds_match_model(spark, case):
     as_of = max(r[1] for r in rows) // 2 + 1
     *_, alive = model(rows, ttl=15, as_of=as_of)
     got = changelog.materialize_list_with_expiry(
-        df, 15, F.lit(T0 + dt.timedelta(seconds=as_of)), chunk_rows=2
+        df, 15, F.lit(T0 + dt.timedelta(seconds=as_of)), slices=2
     )
     assert {k: v for k, v in _table(got).items()} == alive
 

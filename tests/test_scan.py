@@ -36,21 +36,20 @@ def _model(rows, keyed, kind):
     return out
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 40, 10_000])
+@pytest.mark.parametrize("slices", [1, 7, 60])
 @pytest.mark.parametrize("keyed", [True, False])
 @pytest.mark.parametrize("kind", ["last", "max"])
-def test_scan_matches_model(spark, chunk_rows, keyed, kind):
-    rows = _rows(chunk_rows)
+def test_scan_matches_model(spark, slices, keyed, kind):
+    rows = _rows(slices)
     df = spark.createDataFrame(rows, "id long, key string, t long, v long")
     fn = scan.last_before if kind == "last" else scan.running_max_before
     got = fn(
         df,
         ["key"] if keyed else [],
         [F.col("t"), F.col("id")],
-        F.col("t"),
         "v",
         "prev",
-        chunk_rows=chunk_rows,
+        slices=slices,
     ).select("id", "prev")
     assert dict(got.collect()) == _model(rows, keyed, kind)
 
@@ -65,30 +64,28 @@ def test_as_of_lookup_same_when_keys_are_cut(spark, data_dir):
     snapshot = lookups.snapshot(spark, root)
     changes = read_table(spark, root, "store_changes")
 
-    def values(chunk_rows):
-        df = asof.string_value_as_of(probes, snapshot, changes, ["col_a", "col_b"], chunk_rows=chunk_rows)
+    def values(slices):
+        df = asof.string_value_as_of(probes, snapshot, changes, ["col_a", "col_b"], slices=slices)
         return {r.probe_id: r.value for r in df.collect()}
 
-    assert values(50) == values(10_000_000)
+    assert values(40) == values(1)
 
 
 def test_late_rows_same_when_arrival_is_cut(spark, data_dir):
     from tidemark.operators import lateness
     from tidemark.plans import views
-    from tidemark.sources.tables import read_table
 
     root = f"{data_dir}/sf0.01"
     rows = views.timed_views(spark, root).select("topic", "partition", "offset", "timestamp", "click_time")
-    stats = lateness.arrival_stats(read_table(spark, root, "view_messages"))
 
-    def late(chunk_rows):
+    def late(slices):
         df = lateness.late_rows(
             rows, ["timestamp", "topic", "partition", "offset"], "click_time",
-            chunk_rows=chunk_rows, stats=stats,
+            slices=slices,
         )
         return sorted(tuple(r) for r in df.select("topic", "partition", "offset", "edt").collect())
 
-    assert late(300) == late(10_000_000)
+    assert late(40) == late(1)
 
 
 @pytest.mark.parametrize("hash_values", [False, True])
@@ -101,19 +98,31 @@ def test_write_through_same_when_keys_are_cut(spark, data_dir, hash_values):
     snapshot = lookups.snapshot(spark, root)
     order = ["probe_time", "probe_id"]
 
-    def prev(chunk_rows):
+    def prev(slices):
         if hash_values:
             df, _ = write_through.hash_put_always(
                 rows.select("probe_id", "probe_time", "lookup_key", "fields"),
                 lookups.hash_store(snapshot), "lookup_key", "fields", order,
-                F.unix_micros("probe_time"), "probe_id", chunk_rows=chunk_rows,
+                "probe_id", slices=slices,
             )
         else:
             df, _ = write_through.put_always(
                 rows.select("probe_id", "probe_time", "lookup_key", "value"),
                 lookups.string_store(snapshot), "lookup_key", "value", order,
-                F.unix_micros("probe_time"), chunk_rows=chunk_rows,
+                slices=slices,
             )
         return {r.probe_id: r.prev for r in df.collect()}
 
-    assert prev(20) == prev(10_000_000)
+    assert prev(40) == prev(1)
+
+
+@pytest.mark.parametrize("case", ["far future", "busy minute", "equal times"])
+def test_slices_hold_equal_row_counts(spark, case):
+    times = {
+        "far future": "if(id = 7, 4000000000000, id)",
+        "busy minute": "if(id < 9000, 500, id * 60)",
+        "equal times": "1",
+    }[case]
+    df = spark.range(10_000).selectExpr("id", f"{times} as t")
+    sizes = [r["count"] for r in scan.sliced(df, [], [F.col("t"), F.col("id")], 10).groupBy(scan.SLICE).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 2 * 1_000

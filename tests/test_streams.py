@@ -449,3 +449,45 @@ def test_if_absent_stream_equals_batch(spark, data_dir, hash_values):
     job = lookups.lookup_hash_put_if_absent if hash_values else lookups.lookup_put_if_absent
     want = {r.probe_id: r.prev for r in job(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_table_stream_reads_a_file_and_a_folder_of_parts(spark, folder):
+    root, out = tempfile.mkdtemp(prefix="parts-in-"), tempfile.mkdtemp(prefix="parts-out-")
+    rows = [("bids_primary", 0, i, at(0, i), bid(at(0, i), "a", 1.0)) for i in range(6)]
+    if folder:
+        os.mkdir(f"{root}/bid_messages.parquet")
+        write_messages(f"{root}/bid_messages.parquet/part-0.parquet", rows[:4])
+        write_messages(f"{root}/bid_messages.parquet/part-1.parquet", rows[4:])
+    else:
+        write_messages(f"{root}/bid_messages.parquet", rows)
+    got = streams.bid_topics_read(spark, root, run_dir=out)
+    assert sorted(r.offset for r in got.collect()) == list(range(6))
+
+
+def test_top3_survives_a_crash_between_writing_and_committing(spark, monkeypatch):
+    # Hand-made bids over several windows, in two files.
+    root = tempfile.mkdtemp(prefix="crash-in-")
+    for part, minutes in (("", range(0, 4)), ("-1", range(4, 8))):
+        rows = [
+            ("bids_primary", 0, 10 * m + i, at(m, i), bid(at(m, i), f"s{i}", 1.0 + i)) for m in minutes for i in range(5)
+        ]
+        write_messages(f"{root}/bid_messages{part}.parquet", rows)
+    run = lambda folder: sorted(
+        tuple(r) for r in streams.supplier_window_top3(spark, root, max_files_per_trigger=1, run_dir=folder).collect()
+    )
+    clean = run(tempfile.mkdtemp(prefix="crash-clean-"))
+    assert clean
+
+    broken, write = tempfile.mkdtemp(prefix="crash-out-"), runner.write_batch
+
+    def write_and_fail(df, base, batch_id):
+        write(df, base, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up failure after the batch was written")
+
+    monkeypatch.setattr(runner, "write_batch", write_and_fail)
+    with pytest.raises(Exception):
+        run(broken)
+    monkeypatch.setattr(runner, "write_batch", write)
+    assert run(broken) == clean

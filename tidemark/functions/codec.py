@@ -43,21 +43,29 @@ def is_json_object(text: Column | str) -> Column:
     return object_fields(text).isNotNull()
 
 
-def parse_strict(text: Column | str, schema: T.StructType) -> Column:
-    """Typed struct from JSON; a message that does not parse fails the job."""
-    return F.from_json(_col(text), schema, {"mode": "FAILFAST"})
+def _alone(text: Column) -> Column:
+    """The text as the only element of a JSON array: parsed this way, text
+    after the first value makes the whole unreadable instead of being ignored."""
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def decode_strict(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     """One row per row of ``df`` with ``text`` replaced by one typed column
-    per field of ``schema``, bound by name; unreadable JSON fails the job.
+    per field of ``schema``, bound by name; a text that is not exactly one JSON
+    object fails the job, a NULL text gives a row of NULLs.
 
     As in ``decode_lenient``, the parsed struct passes through a generator so
     later filters on its fields stay after the single parse.
     """
     keep = [c for c in df.columns if c != text]
-    parsed = df.select(*keep, parse_strict(text, schema).alias("_parsed"))
-    return parsed.select(*keep, F.inline(F.array("_parsed")))
+    parsed = F.from_json(_alone(_col(text)), T.ArrayType(schema), {"mode": "FAILFAST"})
+    one = (F.size("_parsed") == 1) & F.element_at("_parsed", 1).isNotNull()
+    row = (
+        F.when(F.col("_parsed").isNull(), F.array(F.lit(None).cast(schema)))
+        .when(one, F.col("_parsed"))
+        .otherwise(F.raise_error(F.lit("text is not one JSON object")).cast(T.ArrayType(schema)))
+    )
+    return df.select(*keep, parsed.alias("_parsed")).select(*keep, F.inline(row))
 
 
 def _lenient_field(raw: Column, field: T.StructField, time_formats: dict) -> Column:
@@ -80,7 +88,8 @@ def object_fields(text: Column | str) -> Column:
     Project it into its own column and read fields from that column, so the
     text is parsed once per row.
     """
-    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+    found = F.from_json(_alone(_col(text)), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    return F.get(F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
 
 
 def typed_fields(

@@ -51,9 +51,25 @@ def to_boolean(text: Column | str) -> Column:
     return F.when(text.isNotNull(), F.lower(text) == F.lit("true"))
 
 
+def of_form(text: Column, form: str) -> Column:
+    """The text if all of it has the form (a regular expression), else NULL."""
+    return F.when(text.rlike(rf"\A(?:{form})\z"), text)
+
+
+def number_form(type_name: str) -> str:
+    """How a number of the type is written; a decimal has no more fraction
+    digits than its scale."""
+    if type_name in ("float", "double"):
+        return r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity"
+    if type_name.startswith("decimal"):
+        scale = int(type_name.rstrip(") ").partition(",")[2] or 0)
+        return rf"[+-]?\d+(\.\d{{0,{scale}}})?"
+    return r"[+-]?\d+"
+
+
 def to_number(text: Column | str, type_name: str) -> Column:
     text = _col(text)
-    return strict(text, text.try_cast(type_name), type_name)
+    return strict(text, of_form(text, number_form(type_name)).try_cast(type_name), type_name)
 
 
 def to_date(text: Column | str) -> Column:
@@ -76,7 +92,8 @@ def to_timestamp(text: Column | str) -> Column:
     Digits beyond microseconds are cut off (not rounded) before parsing.
     """
     text = _col(text)
-    kept = F.substring(text, 1, TIMESTAMP_PREFIX + 1 + MICRO_DIGITS)
+    whole = of_form(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?")
+    kept = F.substring(whole, 1, TIMESTAMP_PREFIX + 1 + MICRO_DIGITS)
     return strict(text, kept.try_cast("timestamp"), "timestamp")
 
 

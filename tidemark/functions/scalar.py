@@ -58,8 +58,8 @@ def strip_fraction(text: Column | str) -> Column:
 
 
 def upper_text(text: Column | str) -> Column:
-    """Full Unicode upper case ('straße' → 'STRASSE')."""
-    return F.upper(_col(text))
+    """Full Unicode upper case ('straße' → 'STRASSE'), the same in every locale."""
+    return F.collate(F.upper(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def bounds_text(ts: Column | str) -> Column:

@@ -31,7 +31,7 @@ def string_value_as_of(
     probe_time: str = "probe_time",
     probe_id: str = "probe_id",
     out: str = "value",
-    chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
+    slices: int | None = None,
 ) -> DataFrame:
     """``probes`` with ``out``: the key's string value at the probe's time,
     NULL when absent, of another kind, or the key is NULL."""
@@ -61,25 +61,13 @@ def string_value_as_of(
         row.alias("_row"),
     )
     events = events.withColumn("_row", F.lit(None).cast(asks.schema["_row"].dataType))
-    # Key sizes and time ranges from the raw keys and times (replays only
-    # raise the count), so the de-duplicated events are not computed twice.
-    raw_times = changes.select(
-        F.col("key").alias("_k"), F.unix_micros("ts").alias("_o")
-    ).unionByName(
-        probes.where(F.col(probe_key).isNotNull()).select(
-            F.col(probe_key).alias("_k"), F.unix_micros(probe_time).alias("_o")
-        )
-    )
-    sizes = scan.group_stats(raw_times, ["_k"], F.col("_o"))
     scanned = scan.last_before(
         events.unionByName(asks),
         ["_k"],
         [F.col("_t"), F.col("_tie"), F.col("_seq"), F.col("_id")],
-        F.unix_micros("_t"),
         "_chg",
         "_seen",
-        chunk_rows,
-        stats=sizes,
+        slices,
     ).where(F.col("_tie") == 1)
     start = keyed_table(snapshot, "string").select(
         F.col("key").alias("_sk"), F.col("value").alias("_start")

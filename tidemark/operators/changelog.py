@@ -179,7 +179,7 @@ def materialize_list_with_expiry(
     key: str = "key",
     seq: str = "seq",
     op: str = "op",
-    chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
+    slices: int | None = None,
 ) -> DataFrame:
     """``(key, value ARRAY)``: the list table as it stands at ``as_of`` when
     every write restarts the key's expiry of ``ttl_seconds``.
@@ -194,20 +194,13 @@ def materialize_list_with_expiry(
         .select(key, seq, op, time, items)
         .dropDuplicates([seq])
     )
-    # Key sizes and seq ranges from the raw writes (replays only raise the
-    # count), so the de-duplicated changes are not computed twice.
-    sizes = scan.group_stats(
-        changes.where((F.col(time) <= as_of) & is_write(op)), [key], F.col(seq)
-    )
     writes = scan.last_before(
         c.where(is_write(op)),
         [key],
         [F.col(seq)],
-        F.col(seq),
         time,
         "_prev",
-        chunk_rows,
-        stats=sizes,
+        slices,
     )
     expired = F.col("_prev").isNotNull() & (
         F.col(time) > F.col("_prev") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")

@@ -18,33 +18,22 @@ from tidemark.operators.windows import WINDOW, tumble
 DELAY_SECONDS = 2
 
 
-def arrival_stats(messages: DataFrame, arrival_time: str = "timestamp") -> DataFrame:
-    """Row count and arrival-time range of a table, read from the arrival
-    column alone; it bounds any rows decoded from the table."""
-    return scan.group_stats(messages, [], F.unix_micros(F.col(arrival_time)))
-
-
 def with_watermark_before(
     df: DataFrame,
     arrival: list[str],
     event_time: str,
     out: str = "_seen_max",
-    chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
-    stats: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``event_time`` among rows earlier in
-    ``arrival`` order (its first column must be the arrival timestamp).
-    ``stats`` (``arrival_stats``) spares a second pass over an expensive
-    ``df`` for the chunk statistics."""
+    ``arrival`` order."""
     return scan.running_max_before(
         df,
         [],
         [F.col(c) for c in arrival],
-        F.unix_micros(F.col(arrival[0])),
         event_time,
         out,
-        chunk_rows,
-        stats,
+        slices,
     )
 
 
@@ -54,12 +43,11 @@ def late_rows(
     event_time: str,
     delay_seconds: int = DELAY_SECONDS,
     size: str = WINDOW,
-    chunk_rows: int = scan.DEFAULT_CHUNK_ROWS,
-    stats: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Rows a watermark of ``delay_seconds`` drops, with their window end
     ``edt``."""
-    seen = with_watermark_before(df, arrival, event_time, "_seen_max", chunk_rows, stats)
+    seen = with_watermark_before(df, arrival, event_time, "_seen_max", slices)
     edt = tumble(event_time, size).end
     limit = F.col("_seen_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return (

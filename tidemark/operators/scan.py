@@ -3,24 +3,16 @@
 A scan asks, for every row, something about the rows before it in an order:
 the largest event time seen so far, or the latest non-NULL value of the same
 key.  ``Window.partitionBy(key)`` would put a hot key — or, with no key, the
-whole table — into a single task.  Here every group is cut into contiguous
-chunks along the order, each of about ``chunk_rows`` rows:
-
-1. One aggregation finds each group's size and order range.  Only groups
-   larger than ``chunk_rows`` are cut; there are at most
-   ``rows / chunk_rows`` of them, so that small table comes back to the
-   driver and is broadcast (with no key there is one group, and its
-   statistics are a single row).  When no group is that large, the scan is
-   a plain window per key.
-2. Each row gets ``chunk = floor((o - min) * n / ((max - min + 1) * chunk_rows))``
-   for a numeric order value ``o``; a small group is one chunk, and a
-   single group (no key) gets at least four chunks per core.
-3. The scan runs within ``(group, chunk)`` as an ordinary window, and each
-   chunk's summary (its max, its last value) is carried into the later
-   chunks by a window over the per-chunk table, which has one row per chunk.
-4. The carried value is joined back on ``(group, chunk)``.
-
-All steps are built-in aggregations, windows and joins.
+whole table — into a single task.  Here all rows are range-partitioned on the
+keys and the full order, which cuts them into slices of about equal row
+counts wherever a hot key, a busy minute or a far-off time lies:
+
+1. The rows are written once to the shared work folder, then sliced, and the
+   slice numbers are written too, so that every later step sees the same cut.
+2. The scan runs within ``(group, slice)`` as an ordinary window.
+3. Each slice's summary (its max, its last value) is carried into the later
+   slices of the group and joined back.  There is one summary per group and
+   slice.
 """
 
 from __future__ import annotations
@@ -28,123 +20,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import cores
-
-CHUNK = "_chunk"
-DEFAULT_CHUNK_ROWS = 2_000_000
+from tidemark.session import saved
 
+SLICE = "_slice"
 
-def group_stats(df: DataFrame, keys: list[str], order_value: Column) -> DataFrame:
-    """``(*keys, _n, _lo, _hi)``: size and order range of each group."""
-    o = order_value.cast("long")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")
-    )
 
+def sliced(df: DataFrame, keys: list[str], order: list[Column], slices: int | None = None) -> DataFrame:
+    """``df`` with ``_slice``: contiguous slices of equal row counts along the
+    keys and the order.  ``slices`` defaults to the shuffle partitions."""
+    place = [*[F.col(k) for k in keys], *order]
+    rows = saved(df, "scan-rows")
+    ranged = rows.repartitionByRange(slices, *place) if slices else rows.repartitionByRange(*place)
+    return saved(ranged.withColumn(SLICE, F.spark_partition_id()), "scan-slices")
 
-def add_chunks(
-    df: DataFrame,
-    keys: list[str],
-    order_value: Column,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    stats: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """Add ``_chunk``: contiguous slices of each key group along
-    ``order_value`` (a numeric column rising with the scan order).  Rows
-    whose order value is NULL must come first in the order; they go to the
-    first chunk.
 
-    Returns the DataFrame and whether any group was cut.  The statistics
-    job runs once here: the groups to cut — at most ``rows / chunk_rows`` of
-    them — come back as a small table that is broadcast.  ``stats`` may give
-    the statistics (``group_stats``) of a cheaper input on a prefix of
-    ``keys`` whose groups bound the real ones, so that an expensive ``df``
-    is not computed twice.
-    """
-    o = "_order_value"
-    df = df.withColumn(o, order_value.cast("long"))
-    if stats is None:
-        stats = group_stats(df, keys, F.col(o))
-    stat_keys = [c for c in stats.columns if c not in ("_n", "_lo", "_hi")]
-    if keys:
-        big_rows = stats.where(F.col("_n") > chunk_rows).collect()
-        if not big_rows:
-            return df.withColumn(CHUNK, F.lit(0).cast("long")).drop(o), False
-        big = df.sparkSession.createDataFrame(big_rows, stats.schema)
-        joined = df.join(F.broadcast(big), stat_keys, "left")
-        lo, hi = F.col("_lo"), F.col("_hi")
-        chunks = F.col("_n").cast("double") / F.lit(float(chunk_rows))
-    else:
-        # A single group: its statistics are one row, taken as literals, and
-        # it is cut into at least a few chunks per core.
-        row = stats.first()
-        joined = df
-        lo, hi = F.lit(row["_lo"]), F.lit(row["_hi"])
-        chunks = F.lit(float(max((row["_n"] or 0) / chunk_rows, 4 * cores(df.sparkSession))))
-    cut = F.floor((F.col(o) - lo).cast("double") * chunks / (hi - lo + F.lit(1)).cast("double"))
-    return joined.withColumn(
-        CHUNK, F.coalesce(cut.cast("long"), F.lit(0).cast("long"))
-    ).drop("_n", "_lo", "_hi", o), True
-
-
-def _carry(
-    df: DataFrame, keys: list[str], summary: DataFrame, combine: str
-) -> DataFrame:
-    """Join each row with the summary of all earlier chunks of its group."""
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy(CHUNK)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    if combine == "max":
-        carried = F.max("_summary").over(earlier)
-    else:
-        carried = F.last("_summary", ignorenulls=True).over(earlier)
-    carry = summary.select(*keys, CHUNK, carried.alias("_carry"))
-    if not keys:
-        # One row per chunk, and chunks number at most rows / chunk_rows.
-        return df.join(F.broadcast(carry), [CHUNK], "left")
-    return df.join(carry, keys + [CHUNK], "left")
+def _scan(df: DataFrame, keys: list[str], order: list[Column], summary: Column, step, join, out: str) -> DataFrame:
+    """Run ``step`` over the earlier rows of each slice and ``join`` the result
+    with what ``step`` gives over the summaries of the earlier slices."""
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    within = step("_value").over(before(Window.partitionBy(*keys, SLICE).orderBy(*order)))
+    carried = step("_summary").over(before(Window.partitionBy(*keys).orderBy(SLICE)))
+    carry = df.groupBy(*keys, SLICE).agg(summary.alias("_summary")).select(*keys, SLICE, carried.alias("_carry"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*keys, SLICE]]
+    joined = df.withColumn("_within", within).alias("r").join(carry.alias("c"), same, "left")
+    return joined.select("r.*", join("_within", "_carry").alias(out)).drop("_within", "_value", SLICE)
 
 
 def running_max_before(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    order_value: Column,
     value: str,
     out: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    stats: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """``out`` = max of ``value`` over the rows strictly before each row in
     ``order`` (plain ascending columns) within its key group (NULL for the
     first)."""
-    df, cut = add_chunks(df, keys, order_value, chunk_rows, stats)
-    within = F.max(value).over(
-        Window.partitionBy(*keys, CHUNK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    df = df.withColumn("_within", within)
-    if not cut:
-        return df.withColumnRenamed("_within", out).drop(CHUNK)
-    summary = df.groupBy(*keys, CHUNK).agg(F.max(value).alias("_summary"))
-    df = _carry(df, keys, summary, "max")
-    return df.withColumn(out, F.greatest("_within", "_carry")).drop(
-        "_within", "_carry", CHUNK
-    )
+    cut = sliced(df.withColumn("_value", F.col(value)), keys, order, slices)
+    return _scan(cut, keys, order, F.max("_value"), F.max, F.greatest, out)
 
 
 def last_before(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    order_value: Column,
     value: str,
     out: str,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    stats: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """``out`` = the latest non-NULL ``value`` among rows strictly before
     each row in ``order`` within its key group (NULL if none).
@@ -152,20 +75,7 @@ def last_before(
     ``order`` lists plain ascending columns and must be a total order within
     a group (add a unique tie-break).
     """
-    df, cut = add_chunks(df, keys, order_value, chunk_rows, stats)
-    within = F.last(value, ignorenulls=True).over(
-        Window.partitionBy(*keys, CHUNK)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    df = df.withColumn("_within", within)
-    if not cut:
-        return df.withColumnRenamed("_within", out).drop(CHUNK)
-    position = F.struct(*order)
-    summary = df.groupBy(*keys, CHUNK).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), position)).alias("_summary")
-    )
-    df = _carry(df, keys, summary, "last")
-    return df.withColumn(out, F.coalesce("_within", "_carry")).drop(
-        "_within", "_carry", CHUNK
-    )
+    cut = sliced(df.withColumn("_value", F.col(value)), keys, order, slices)
+    latest = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
+    last = lambda c: F.last(c, ignorenulls=True)
+    return _scan(cut, keys, order, latest, last, F.coalesce, out)

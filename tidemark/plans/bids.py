@@ -146,6 +146,5 @@ def late_bid_report(spark: SparkSession, root: str) -> DataFrame:
         bids(spark, root).select(*MESSAGE_ID, "timestamp", "bidtime", "supplier", "price"),
         arrival=["timestamp", *MESSAGE_ID],
         event_time="bidtime",
-        stats=lateness.arrival_stats(read_table(spark, root, "bid_messages")),
     )
     return late.select(*MESSAGE_ID, "bidtime", "supplier", "price", "edt")

@@ -118,7 +118,7 @@ def lookup_put_always(spark: SparkSession, root: str) -> DataFrame:
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "value")
     enriched, table = write_through.put_always(
         rows, string_store(snapshot(spark, root)), "lookup_key", "value",
-        PROBE_ORDER, F.unix_micros("probe_time"),
+        PROBE_ORDER,
     )
     _save_table(spark, table, "store_string_always")
     return enriched.select("probe_id", "lookup_key", "prev")
@@ -144,7 +144,7 @@ def lookup_hash_put_always(spark: SparkSession, root: str) -> DataFrame:
     rows = unpacked_probes(spark, root).select("probe_id", "probe_time", "lookup_key", "fields")
     enriched, table = write_through.hash_put_always(
         rows, hash_store(snapshot(spark, root)), "lookup_key", "fields",
-        PROBE_ORDER, F.unix_micros("probe_time"), "probe_id",
+        PROBE_ORDER, "probe_id",
     )
     _save_table(spark, table, "store_hash_always")
     return enriched.select("probe_id", "lookup_key", "prev")

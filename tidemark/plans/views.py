@@ -149,6 +149,5 @@ def late_view_report(spark: SparkSession, root: str) -> DataFrame:
         timed_views(spark, root).select(*MESSAGE_ID, "timestamp", "click_time"),
         arrival=["timestamp", *MESSAGE_ID],
         event_time="click_time",
-        stats=lateness.arrival_stats(read_table(spark, root, "view_messages")),
     )
     return late.select(*MESSAGE_ID, "click_time", "edt")

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -25,14 +26,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def cores(spark: SparkSession) -> int:
-    """Task slots of the cluster (default parallelism)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.default.parallelism", "200"))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -45,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:
+        except PySparkException:  # a remote session has no SparkContext
             root = None
     if root:
         return root.rstrip("/")
@@ -62,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back.
+
+    Cuts the lineage: what a lost executor held is read again from the shared
+    folder instead of being computed anew.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

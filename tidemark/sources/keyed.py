@@ -2,10 +2,10 @@
 
 Each version lives in ``<base>/version=<n>/attempt=<id>``: a write goes to
 a fresh attempt folder, and a version counts once one of its attempts is
-complete (holds ``_SUCCESS``).  A version that already has a complete
-attempt is not written again — a replayed stream batch produces the same
-content — so replays neither repeat nor delete anything, and a reader of
-version ``n`` is never disturbed while ``n + 1`` is written.
+complete (holds ``_SUCCESS``).  A replayed stream batch produces the same
+content in a further attempt, of which readers take one, so replays neither
+repeat nor delete anything, and a reader of version ``n`` is never disturbed
+while ``n + 1`` is written.
 
 The same layout holds the per-batch outputs of streams (``batch_id=<n>``).
 """
@@ -49,19 +49,20 @@ def complete_attempts(spark: SparkSession, base: str, label: str = VERSION) -> d
 
 
 def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION) -> str:
-    """Write ``df`` as ``label=number`` unless a complete attempt exists;
-    return the path of the complete attempt."""
-    spark = df.sparkSession
-    done = complete_attempts(spark, base, label)
-    if number in done:
-        return done[number]
+    """Write ``df`` as a new attempt of ``label=number`` and return its path.
+
+    A replayed stream batch is always run in full, so that its state and
+    watermark are committed; readers take one complete attempt."""
     path = f"{base.rstrip('/')}/{label}={int(number):012d}/attempt={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def write_version(df: DataFrame, base: str, version: int) -> str:
-    return write_numbered(df, base, version, VERSION)
+    """Write a table version unless it is complete already; a version, once
+    read by others, never changes."""
+    done = complete_attempts(df.sparkSession, base, VERSION)
+    return done.get(version) or write_numbered(df, base, version, VERSION)
 
 
 def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import cores
-from tidemark.sources.tables import ROW_KEYS, table_path
+from tidemark.sources.tables import table_glob, table_path
 
+# Input of one micro-batch: bounds the rows and open windows held at once.
+BATCH_BYTES = 4 << 30
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
@@ -56,26 +57,21 @@ def kafka_json_stream(spark: SparkSession, topics: list[str], options: dict[str,
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None,
-                 spread: bool = True) -> DataFrame:
-    """Table ``name`` under ``root`` read as a stream of its files:
-    ``<name>.parquet`` and parts ``<name>-<part>.parquet`` that arrive later.
-
-    The schema is taken from the table's own file footer.  A batch of a few
-    large files reads in few partitions, so with ``spread`` each batch is
-    hashed on the table's row key over all cores before the per-row work.
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` under ``root`` read as a stream of its files.
+
+    The table is ``<name>.parquet``, a file or a folder of part files, with
+    parts ``<name>-<part>.parquet`` that may arrive later.  Files come in the
+    order of their arrival, at most ``BATCH_BYTES`` per micro-batch unless
+    ``max_files_per_trigger`` bounds their number.
     """
     schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option(
-        "pathGlobFilter", f"{name}{{,-*}}.parquet"
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(root)
-    keys = ROW_KEYS.get(name)
-    if spread and keys:
-        df = df.repartition(cores(spark), *[F.col(k) for k in keys])
-    return df
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(table_glob(root, name))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,

@@ -3,19 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tidemark.session import cores
-
-# Tables whose rows need heavy per-row work (JSON parsing), with the columns
-# that identify a row; such a table read in too few partitions is hashed on
-# them over all cores.  Lighter tables are read as they are: spreading them
-# costs more than it saves.
-ROW_KEYS = {
-    "view_messages": ["topic", "partition", "offset"],
-    "bid_messages": ["topic", "partition", "offset"],
-}
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -27,22 +14,7 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}{{,-*}}.parquet"
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a DataFrame read in fewer partitions than the cluster has
-    cores (a table held in a few large files) so the per-row work after the
-    scan runs on every core.  A table of many files is left as it is."""
-    slots = cores(df.sparkSession)
-    try:
-        if df.rdd.getNumPartitions() >= slots:
-            return df
-    except Exception:
-        return df
-    return df.repartition(slots, *[F.col(k) for k in keys])
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; Catalyst prunes columns and pushes
     filters into the scan, so callers select only what they use."""
-    df = spark.read.parquet(table_glob(root, name))
-    keys = ROW_KEYS.get(name)
-    return spread(df, keys) if keys else df
+    return spark.read.parquet(table_glob(root, name))

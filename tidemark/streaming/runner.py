@@ -47,7 +47,7 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     """Write one micro-batch's output as ``batch_id=<id>`` under ``base``;
-    a replayed batch whose output is already complete writes nothing."""
+    a replayed batch adds an attempt, and readers take one of them."""
     keyed.write_numbered(df, base, batch_id, keyed.BATCH)
 
 
