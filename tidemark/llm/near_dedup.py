@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.shared import Remembered, map_batches, saved, utf8
+from tidemark.llm.shared import Remembered, map_batches, utf8
+from tidemark.session import saved
 
 RUN = 3
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -177,7 +178,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         return step
 
     side = lambda n: docs.select(F.col("doc_id").alias(n), F.col("body").alias(f"body_{n}"))
-    texts = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "body_a", "body_b")
+    # Joined on ``a`` last, pairs of one first document arrive together.
+    texts = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "body_a", "body_b")
     return map_batches(texts, build, "a long, b long")
 
 

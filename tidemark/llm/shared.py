@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import work_path
 
 
 def read_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,17 +15,6 @@ def read_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result to the shared work folder and read it back.
-
-    Cuts the lineage: what a lost executor held is read again from the shared
-    folder instead of being computed anew.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8(column: str) -> Column:
     """A text column as bytes, NULL as no bytes; spares Python the decoding."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

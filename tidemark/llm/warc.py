@@ -23,8 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import saved
-from tidemark.session import work_path
+from tidemark.session import saved, work_path
 
 ARCHIVE_BYTES = 1 << 30
 # Ranges closer than this are read together, up to the size of one read.
