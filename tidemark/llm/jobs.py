@@ -28,7 +28,7 @@ from tidemark.llm.shared import read_rows
 
 
 # Every hundredth vector asks for its neighbours among all others.
-ASKING = F.col("vec_id") % 100 == 0
+ASKING = "vec_id % 100 = 0"
 
 
 def tokenizer(name: str) -> str:

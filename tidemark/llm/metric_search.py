@@ -98,7 +98,7 @@ class MetricTree:
 
 
 def largest_products(
-    table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding"
+    table: DataFrame, is_query: Column | str, k: int = 10, scale: int = 1024, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
     """The ``k`` largest inner products of every query with all other vectors.
 

@@ -95,7 +95,7 @@ def cell_blocks(sizes: np.ndarray) -> tuple[list[tuple[int, int, int]], int]:
 
 def nearest_vectors(
     table: DataFrame,
-    is_query: Column,
+    is_query: Column | str,
     k: int = 10,
     share: float = 0.7,
     codes: int = 64,
