@@ -9,9 +9,9 @@ therefore the keys of the inverted lists; unlike single shingles they stay
 rare however large the corpus is.
 
 Within a list, documents are not paired with each other.  First every document
-is compared with the first document of its best list, which joins large groups
-of copies in a star.  Only documents of one list that are still in different
-groups are then compared pair by pair.  Candidates pass an estimate from the
+is compared with the most central document of each of its lists, which joins
+large groups of copies in a star.  Only documents that are still outside the
+main group of a list are then compared with the others in it.  Candidates pass an estimate from the
 union of both sketches, and the full shingle sets decide.
 """
 
@@ -36,6 +36,8 @@ SHIFT = np.uint64(33)
 # of them; 34 lies six standard deviations above.
 BITS = 128
 MOST_BITS = 34
+# Bits of an odd sketch.
+ODD_BITS = 1024
 
 
 def word_hashes() -> Remembered:
@@ -74,8 +76,17 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Parity of the number of hashes in each of 1024 slots, as longs.
+
+    Two sets differ in at least as many elements as their sketches do in bits.
+    """
+    slots = (hashes & np.uint64(ODD_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=ODD_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame, width: int, keep: int) -> DataFrame:
-    """Per document: set size, digest of the set, signature and sketch."""
+    """Per document: set size, digest of the set, signature and sketches."""
 
     def build():
         words = word_hashes()
@@ -92,9 +103,10 @@ def sketches(docs: DataFrame, width: int, keep: int) -> DataFrame:
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array(signs[:, 0]),
                     pa.array(signs[:, 1]),
+                    pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lowest))),
                 ],
-                ["doc_id", "n_shingles", "digest", "sign_a", "sign_b", "sketch"],
+                ["doc_id", "n_shingles", "digest", "sign_a", "sign_b", "odd", "sketch"],
             )
 
         return step
@@ -102,7 +114,7 @@ def sketches(docs: DataFrame, width: int, keep: int) -> DataFrame:
     return map_batches(
         docs,
         build,
-        "doc_id long, n_shingles long, digest binary, sign_a long, sign_b long, sketch array<long>",
+        "doc_id long, n_shingles long, digest binary, sign_a long, sign_b long, odd array<long>, sketch array<long>",
     )
 
 
@@ -133,6 +145,14 @@ def alike(a: str, b: str, percent: int) -> Column:
     )
 
 
+def few_differences(a: str, b: str, percent: int) -> Column:
+    """Exact necessary condition for a link: the odd sketches differ in no more
+    bits than sets of these sizes and that similarity differ in elements."""
+    bits = [F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in range(ODD_BITS // 64)]
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return sum(bits[1:], bits[0]) * (100 + percent) <= both * (100 - percent)
+
+
 def likely(pairs: DataFrame, table: DataFrame, percent: int, keep: int) -> DataFrame:
     """Keep pairs whose similarity, estimated from the lowest hashes of the
     union of both sketches, lies no more than six standard deviations below
@@ -183,6 +203,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return map_batches(texts, build, "a long, b long")
 
 
+def with_middle(members: DataFrame) -> DataFrame:
+    """Add to every row the most central document of its list, as ``middle``."""
+    named = [c for c in members.columns if c not in ("run", "central", "doc_id")]
+    middle = members.groupBy("run").agg(F.max(F.struct("central", "doc_id", *named)).alias("middle"))
+    return members.join(middle, "run").alias("x")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -214,38 +241,34 @@ def near_duplicates(
     single = known.where("n_shingles >= 4").join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
 
     lists = single.select("doc_id", "n_shingles", "sign_a", "sign_b", F.explode(run_keys(keep)).alias("run"))
-    first = lists.groupBy("run").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sign_a", "sign_b")).alias("first"), F.max("doc_id").alias("last")
-    )
-    shared = saved(lists.join(first.where("first.doc_id < last").drop("last"), "run"), "shared-runs")
-
-    stars = (
-        shared.alias("x")
-        .select("x.*", "first")
-        .where(F.col("doc_id") > F.col("first.doc_id"))
-        .where(alike("x", "first", percent))
-        .groupBy(F.col("doc_id").alias("b"), F.col("first.doc_id").alias("a"))
-        .count()
-        .groupBy("b")
-        .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
-        .select("a", "b")
-    )
+    sizes = lists.groupBy("run").agg(F.count("*").alias("size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = saved(lists.join(sizes.where("low < high").select("run", "size"), "run"), "shared-runs")
+    # The document whose runs most others have is the middle of its group.
+    central = shared.groupBy("doc_id").agg(F.sum("size").alias("central"))
+    members = saved(shared.drop("size").join(central, "doc_id"), "members")
+
+    stars = with_middle(members).where("doc_id != middle.doc_id").where(alike("x", "middle", percent))
+    stars = stars.select(F.col("middle.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = saved(confirmed(likely(stars, single, percent, keep), docs, width, percent), "star-links")
     groups = connected_components(links)
 
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "run", "doc_id", "n_shingles", "sign_a", "sign_b", F.coalesce("component", "doc_id").alias("component")
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
     open_runs = placed.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = saved(placed.join(open_runs.where("low < high").select("run"), "run"), "open-runs")
-    x, y = apart.alias("x"), apart.alias("y")
+    apart = placed.join(open_runs.where("low < high").select("run"), "run")
+    apart = with_middle(apart).withColumn("main", F.col("component") == F.col("middle.component")).drop("middle")
+    apart = saved(apart.join(single.select("doc_id", "odd"), "doc_id"), "open-runs")
+    # Documents of the main group of a list need no comparison with each other.
+    x, y = apart.where("not main").alias("x"), apart.alias("y")
     rest = (
         x.join(
             y,
             (F.col("x.run") == F.col("y.run"))
-            & (F.col("x.doc_id") < F.col("y.doc_id"))
+            & (F.col("y.main") | (F.col("x.doc_id") < F.col("y.doc_id")))
             & (F.col("x.component") != F.col("y.component"))
-            & alike("x", "y", percent),
+            & alike("x", "y", percent)
+            & few_differences("x", "y", percent),
         )
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
