@@ -11,7 +11,8 @@ STREAMING = {
     "bid_topics_read", "view_messages_ingest", "keyword_window_counts", "supplier_window_top3",
     "lookup_cached_stream", "lookup_as_of_stream", "lookup_write_through_stream",
     "lookup_hash_write_through_stream", "store_changelog_sink", "store_list_changelog_sink",
-    "page_view_publish", "page_view_keyword_counts",
+    "page_view_publish", "page_view_keyword_counts", "page_view_publish_stream", "province_hot_words_store",
+    "supplier_window_aggregate_stream", "lookup_put_if_absent_stream", "store_expiring_changelog_sink",
 }
 BATCH = sorted(set(JOBS) - STREAMING)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")

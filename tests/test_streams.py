@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, rows_of
 from tests.streams_helpers import write_messages, write_table
+from tidemark.operators import write_through
 from tidemark.plans import bids as bid_jobs
-from tidemark.plans import streams, views
-from tidemark.sources import messages
-from tidemark.streaming import changelog_sink, runner
+from tidemark.plans import check_sql, lookups, streams, views
+from tidemark.sources import keyed, messages
+from tidemark.streaming import aggregate, changelog_sink, runner
 from tidemark.streaming import windows as stream_windows
 
 BASE = dt.datetime(2022, 1, 26, 10, 0, 0)
@@ -491,3 +493,118 @@ def test_top3_survives_a_crash_between_writing_and_committing(spark, monkeypatch
         run(broken)
     monkeypatch.setattr(runner, "write_batch", write)
     assert run(broken) == clean
+
+
+def _in_reverse_with_restarts(data_dir, name, order, job, spark, parts=3, others=()):
+    """Run ``job`` again after each part of a table, the latest part first."""
+    root, run_dir = tempfile.mkdtemp(prefix="reverse-in-"), tempfile.mkdtemp(prefix="reverse-run-")
+    for other in others:
+        write_table(f"{root}/{other}.parquet", pq.read_table(f"{data_dir}/sf0.01/{other}.parquet"))
+    pieces = _split_table(data_dir, name, parts, order)[::-1]
+    for upto in range(1, parts + 1):
+        _place(root, name, pieces[:upto])
+        result = job(spark, root, max_files_per_trigger=1, run_dir=run_dir)
+    return result, run_dir
+
+
+@pytest.mark.parametrize("name", [
+    "lookup_write_through_stream", "lookup_hash_write_through_stream", "lookup_put_if_absent_stream",
+])
+def test_write_through_does_not_depend_on_the_arrival_order(spark, data_dir, name):
+    batch = {"lookup_write_through_stream": (write_through.put_always, "value"),
+             "lookup_put_if_absent_stream": (write_through.put_if_absent, "value")}
+    result, run_dir = _in_reverse_with_restarts(
+        data_dir, "lookup_probes", ["probe_time", "probe_id"], getattr(streams, name), spark, others=["store_snapshot"]
+    )
+    assert_same(result, f"{data_dir}/sf0.01", check_sql(name))
+    rows = lookups.unpacked_probes(spark, f"{data_dir}/sf0.01")
+    snapshot = lookups.snapshot(spark, f"{data_dir}/sf0.01")
+    if name in batch:
+        put, payload = batch[name]
+        _, want = put(rows, lookups.string_store(snapshot), "lookup_key", payload, lookups.PROBE_ORDER)
+    else:
+        _, want = write_through.hash_put_always(
+            rows, lookups.hash_store(snapshot), "lookup_key", "fields", lookups.PROBE_ORDER, "probe_id"
+        )
+    store = {r.key: r.value for r in keyed.newest(spark, f"{run_dir}/store").collect()}
+    assert store == {r.key: r.value for r in want.collect()}
+
+
+@pytest.mark.parametrize("name", ["store_changelog_sink", "store_list_changelog_sink", "store_expiring_changelog_sink"])
+def test_changelog_sinks_do_not_depend_on_the_arrival_order(spark, data_dir, name):
+    result, run_dir = _in_reverse_with_restarts(
+        data_dir, "store_changes", ["seq"], getattr(streams, name), spark, others=["store_snapshot"]
+    )
+    assert_same(result, f"{data_dir}/sf0.01", check_sql(name))
+    versions = sorted(f for f in os.listdir(f"{run_dir}/table") if f.startswith("version="))
+    assert versions == [f"version={batch:012d}" for batch in range(3)]
+
+
+def test_expiry_is_taken_back_when_a_write_between_arrives_late(spark):
+    # Hand-made writes at 0, 50 and 100 s with an expiry of 60 s; the middle one comes last.
+    start = spark.createDataFrame([("s", {"z": "9"})], "key string, value map<string,string>")
+    rows = [(0, "+I", "a", {"f": "1"}, None), (100, "+U", "a", {"g": "2"}, None), (50, "+U", "a", {"h": "3"}, None)]
+    folder = tempfile.mkdtemp(prefix="expiry-")
+    write_table(f"{folder}/changes.parquet", _changes_table(rows))
+    changes = spark.read.parquet(f"{folder}/changes.parquet")
+    sink = changelog_sink.VersionedSink(spark, f"{folder}/sink", "hash", ttl_seconds=60)
+    sink.begin(start)
+    values = lambda: {r.key: r.value for r in sink.table().collect()}
+    sink.apply(changes.where("seq <> 50"), 0)
+    assert values() == {"s": {"z": "9"}, "a": {"g": "2"}}
+    sink.apply(changes.where("seq = 50"), 1)
+    assert values() == {"s": {"z": "9"}, "a": {"f": "1", "g": "2", "h": "3"}}
+
+
+def test_province_words_survive_restarts(spark, data_dir):
+    result, _ = _in_reverse_with_restarts(data_dir, "view_messages", ARRIVAL, streams.province_hot_words_store, spark)
+    assert_same(result, f"{data_dir}/sf0.01", check_sql("province_hot_words_store"))
+
+
+def test_published_messages_are_neither_lost_nor_repeated(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    result, run_dir = _in_reverse_with_restarts(
+        data_dir, "page_views", ["click_time"], streams.page_view_publish_stream, spark
+    )
+    want = streams.published_page_views(spark, root).withColumn("click_time", F.date_trunc("millisecond", "click_time"))
+    assert rows_of(result.collect()) == rows_of(want.collect())
+    topic = runner.read_batches(spark, f"{run_dir}/table")
+    assert topic.select("topic", "partition", "offset").distinct().count() == want.count()
+
+
+def test_custom_aggregate_survives_restarts(spark, data_dir):
+    """Each sum lies between that of the bids on time and that of all bids."""
+    root, run_dir = tempfile.mkdtemp(prefix="custom-in-"), tempfile.mkdtemp(prefix="custom-run-")
+    pieces = _split_table(data_dir, "bid_messages", 3, ARRIVAL)
+    for upto in range(1, 4):
+        _place(root, "bid_messages", pieces[:upto])
+        result = streams.supplier_window_aggregate_stream(spark, root, max_files_per_trigger=1, run_dir=run_dir)
+    rows = result.collect()
+    got = {(r.stt, r.supplier): r.price for r in rows}
+    assert len(got) == len(rows)
+    every = bid_jobs.bids(spark, root)
+    late = bid_jobs.late_bid_report(spark, root).select("topic", "partition", "offset")
+    sums = lambda df: {(r.stt, r.supplier): r.total for r in bid_jobs.supplier_sums(df).collect()}
+    upper, lower = sums(every), sums(every.join(late, ["topic", "partition", "offset"], "left_anti"))
+    for cell, price in got.items():
+        if upper[cell] is None:
+            assert price is None
+        else:
+            assert float(lower.get(cell) or 0) - 1e-6 <= (price or 0) <= float(upper[cell]) + 1e-6
+    closed = every.agg(F.max("bidtime")).first()[0] - dt.timedelta(seconds=32)
+    assert {cell for cell in lower if cell[0] <= closed} <= set(got)
+
+
+def test_custom_aggregate_of_the_caller(spark):
+    # Hand-made bids: the highest price of each window, which needs no sum.
+    highest = aggregate.Aggregate(
+        start=None, add=lambda a, v: v if a is None else a if v is None else max(a, v),
+        merge=lambda a, b: b if a is None else a if b is None else max(a, b),
+        result=lambda a: a, state_type="double", result_type="double",
+    )
+    root = tempfile.mkdtemp(prefix="highest-")
+    bids = [(at(0, 1), "a", 5.0), (at(0, 2), "a", 9.0), (at(0, 3), "b", None), (at(5, 0), "a", 1.0)]
+    write_messages(f"{root}/bid_messages.parquet",
+                   [("bids_primary", 0, i, t, bid(t, s, p)) for i, (t, s, p) in enumerate(bids)])
+    rows = streams.supplier_window_aggregate_stream(spark, root, summary=highest).collect()
+    assert {r.supplier: r.price for r in rows} == {"a": 9.0, "b": None}

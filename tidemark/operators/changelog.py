@@ -282,3 +282,49 @@ def upsert_strings(snapshot: DataFrame, changes: DataFrame, cols: list[str],
     return merged.where(
         F.col("_last").isNull() | F.col("_last.op").isin(*WRITE_OPS)
     ).select(*out)
+
+
+def net_changes(snapshot: DataFrame, changes: DataFrame, cols: list[str],
+                key: str = "key", seq: str = "seq", op: str = "op") -> DataFrame:
+    """``(key, op, value)``: the one change per key that turns ``snapshot`` into
+    what ``upsert_strings`` makes of it; keys that end as they began give none."""
+    old = snapshot.select(key, F.struct("kind", "text_value").alias("_old"))
+    both = last_change(changes, cols, key, seq, op).join(old, key, "left")
+    written = F.col("_last.op").isin(*WRITE_OPS)
+    had = F.col("_old").isNotNull()
+    kept = (F.col("_old.kind") == "string") & F.col("_old.text_value").eqNullSafe(F.col("_last.v"))
+    change = (
+        F.when(written & ~had, F.lit("+I"))
+        .when(written & ~kept, F.lit("+U"))
+        .when(~written & had, F.lit(DELETE))
+    )
+    return both.select(
+        key, change.alias("op"), F.when(written, F.col("_last.v")).alias("value")
+    ).where(F.col("op").isNotNull())
+
+
+def materialize_hash_with_expiry(writes: DataFrame, ttl_seconds: int, as_of: Column,
+                                 slices: int | None = None) -> DataFrame:
+    """``(key, value MAP, expires_at)`` as the table stands at ``as_of`` when
+    every write restarts its key's expiry of ``ttl_seconds``.
+
+    ``writes`` holds each key's writes after its last delete, one row per
+    change: ``key``, order ``s``, time ``t`` (NULL for a starting map, which
+    does not expire until it is written) and a non-empty map ``fields``.  A
+    write after the expiry starts again from an empty map.
+    """
+    ttl = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    timed = scan.last_before(writes, ["key"], [F.col("s")], "t", "_prev", slices)
+    per_key = timed.groupBy("key").agg(
+        F.max(F.when(F.col("t") > F.col("_prev") + ttl, F.col("s"))).alias("_reset"),
+        (F.max(F.struct("s", "t"))["t"] + ttl).alias("expires_at"),
+    ).where(F.col("expires_at").isNull() | as_of.isNull() | (F.col("expires_at") >= as_of))
+    live = timed.join(per_key, "key").where(F.col("_reset").isNull() | (F.col("s") >= F.col("_reset")))
+    latest = (
+        live.select("key", "expires_at", "s", F.explode("fields").alias("f", "v"))
+        .groupBy("key", "expires_at", "f")
+        .agg(F.max_by("v", "s").alias("v"))
+    )
+    return latest.groupBy("key", "expires_at").agg(
+        F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("value")
+    ).select("key", "value", "expires_at")

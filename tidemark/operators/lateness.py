@@ -47,11 +47,24 @@ def late_rows(
 ) -> DataFrame:
     """Rows a watermark of ``delay_seconds`` drops, with their window end
     ``edt``."""
+    marked = mark_late(df, arrival, event_time, delay_seconds, size, slices)
+    return marked.where("late").drop("late")
+
+
+def mark_late(
+    df: DataFrame,
+    arrival: list[str],
+    event_time: str,
+    delay_seconds: int = DELAY_SECONDS,
+    size: str = WINDOW,
+    slices: int | None = None,
+) -> DataFrame:
+    """All rows with their window end ``edt`` and whether a watermark of
+    ``delay_seconds`` drops them (``late``, never NULL)."""
     seen = with_watermark_before(df, arrival, event_time, "_seen_max", slices)
-    edt = tumble(event_time, size).end
     limit = F.col("_seen_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return (
-        seen.withColumn("edt", edt)
-        .where(F.col("edt") <= limit)
+        seen.withColumn("edt", tumble(event_time, size).end)
+        .withColumn("late", F.coalesce(F.col("edt") <= limit, F.lit(False)))
         .drop("_seen_max")
     )

@@ -3,7 +3,7 @@ top-3 suppliers per window and the supplier reports built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec, scalar
@@ -148,3 +148,41 @@ def late_bid_report(spark: SparkSession, root: str) -> DataFrame:
         event_time="bidtime",
     )
     return late.select(*MESSAGE_ID, "bidtime", "supplier", "price", "edt")
+
+
+def top3_revisions(marked: DataFrame, n: int = 3) -> DataFrame:
+    """What late bids change in each window's top ``n``, from bids marked with
+    ``late``: one row per supplier whose rank or sum differs between the top
+    ``n`` of the bids on time (``old_*``) and that of all bids (``new_*``)."""
+    on_time = ~F.col("late")
+    sums = windows.window_agg(marked, "bidtime", ["supplier"], [
+        F.count(F.when(on_time, 1)).alias("on_time"),
+        windows.exact_sum(F.when(on_time, F.col("price"))).alias("old_total"),
+        windows.exact_sum("price").alias("new_total"),
+    ])
+    order = lambda total: [F.col(total).desc_nulls_last(), F.col("supplier")]
+    old_rn = F.row_number().over(Window.partitionBy("stt").orderBy(F.col("on_time") == 0, *order("old_total")))
+    new_rn = F.row_number().over(Window.partitionBy("stt").orderBy(*order("new_total")))
+    ranked = sums.select("*", old_rn.alias("old_at"), new_rn.alias("new_at"))
+    was = (F.col("old_at") <= n) & (F.col("on_time") > 0)
+    now = F.col("new_at") <= n
+    placed = ranked.select(
+        "stt", "edt", "supplier",
+        F.when(was, F.col("old_at")).alias("old_rn"),
+        F.when(was, F.col("old_total").cast("double")).alias("old_price"),
+        F.when(now, F.col("new_at")).alias("new_rn"),
+        F.when(now, F.col("new_total").cast("double")).alias("new_price"),
+    )
+    same = F.col("old_rn").eqNullSafe(F.col("new_rn")) & F.col("old_price").eqNullSafe(F.col("new_price"))
+    return placed.where(~same)
+
+
+def supplier_top3_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Placements to withdraw, add or correct in the delivered top-3 table once
+    late bids are in."""
+    marked = lateness.mark_late(
+        bids(spark, root).where(F.col("bidtime").isNotNull()),
+        arrival=["timestamp", *MESSAGE_ID],
+        event_time="bidtime",
+    )
+    return top3_revisions(marked.drop("edt"))

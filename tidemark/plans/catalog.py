@@ -58,4 +58,12 @@ JOBS = {
     "store_changelog_sink": streams.store_changelog_sink,
     "store_list_changelog_sink": streams.store_list_changelog_sink,
     "page_view_keyword_counts_sql": streams.page_view_keyword_counts_sql,
+    "supplier_top3_revisions": bids.supplier_top3_revisions,
+    "hot_word_reports": views.hot_word_reports,
+    "store_export_changes": store.store_export_changes,
+    "supplier_window_aggregate_stream": streams.supplier_window_aggregate_stream,
+    "province_hot_words_store": streams.province_hot_words_store,
+    "page_view_publish_stream": streams.page_view_publish_stream,
+    "lookup_put_if_absent_stream": streams.lookup_put_if_absent_stream,
+    "store_expiring_changelog_sink": streams.store_expiring_changelog_sink,
 }

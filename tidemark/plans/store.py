@@ -80,3 +80,10 @@ def store_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "store_snapshot")
     keyed.write_version(merged, base, 1)
     return keyed.read_version(spark, base, 1)
+
+
+def store_export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Net changes that bring an outside copy of the store from the snapshot to
+    its next version, so that only keys that differ are sent."""
+    snapshot = read_table(spark, root, "store_snapshot")
+    return changelog.net_changes(snapshot, changes(spark, root), STRING_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import codec, packed, words
 from tidemark.functions.sql import register_functions
-from tidemark.operators import asof, lookup
+from tidemark.operators import arrays, asof, lookup
 from tidemark.plans import bids as bid_jobs
 from tidemark.plans import lookups as lookup_jobs
 from tidemark.plans import views as view_jobs
@@ -18,7 +18,7 @@ from tidemark.plans.store import STRING_COLUMNS
 from tidemark.session import use_utc, work_path
 from tidemark.sources import keyed, messages
 from tidemark.sources.tables import read_table
-from tidemark.streaming import changelog_sink, runner, write_through
+from tidemark.streaming import aggregate, changelog_sink, runner, write_through
 from tidemark.streaming import windows as stream_windows
 
 BID_TOPICS = ["bids_primary", "bids_backup"]
@@ -110,18 +110,88 @@ def supplier_window_top3(spark: SparkSession, root: str,
     )
 
 
-def published_page_views(spark: SparkSession, root: str) -> DataFrame:
-    """Page views with sex decoded by the SQL function ``sex_trans`` and the
-    JSON message text in ``value``."""
+def supplier_window_aggregate_stream(spark: SparkSession, root: str,
+                                     max_files_per_trigger: int | None = None,
+                                     run_dir: str | None = None,
+                                     summary: aggregate.Aggregate = aggregate.PRICE_SUM) -> DataFrame:
+    """Bids of each closed 30-second window and supplier summarised by an
+    aggregate that the caller defines, the price sum unless given."""
     use_utc(spark)
+    run = _Run(spark, "supplier_aggregate", run_dir)
+    stream = messages.of_topics(
+        messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS
+    )
+    closed = aggregate.watermarked_aggregate(bid_jobs.decode_bids(stream), "supplier", "price", "bidtime", summary)
+    runner.append_files(closed.withColumnRenamed("result", "price"), run.out, run.checkpoint)
+    return spark.read.parquet(run.out).select("price", "supplier", "stt", "edt")
+
+
+def province_hot_words_store(spark: SparkSession, root: str,
+                             max_files_per_trigger: int | None = None,
+                             run_dir: str | None = None) -> DataFrame:
+    """The three most counted words of each province, kept up to date in a
+    string table (``key, value``) for lookups.
+
+    The stream's state holds the count of every province and word.  Counts only
+    grow, so a province's new top three are among its old ones and the words
+    counted in the batch; the table never reads the other words."""
+    use_utc(spark)
+    run = _Run(spark, "province_words", run_dir)
+    decoded = view_jobs.decode_views(messages.table_stream(spark, root, "view_messages", max_files_per_trigger))
+    named = decoded.where(F.col("province").isNotNull()).select("province", "full_name")
+    counts = words.explode_words(named, "full_name").groupBy("province", "word").agg(F.count(F.lit(1)).alias("ct"))
+    keyed.begin(spark.createDataFrame([], "key string, value string, word array<string>, ct array<bigint>"), run.out)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        before = keyed.newest(spark, run.out, below=batch_id).select(F.col("key").alias("province"), "word", "ct")
+        known = batch.select("province", "word", "ct").unionByName(arrays.array_join_zip(before, ["word", "ct"]))
+        newest = known.groupBy("province", "word").agg(F.max("ct").alias("ct"))
+        top = arrays.group_array_limit(newest, ["province"], [-F.col("ct"), F.col("word")], ["word", "ct"], 3)
+        text = F.concat_ws(",", "province", "word")
+        # Always run, also when replayed, so that the batch's state is committed.
+        keyed.write_numbered(
+            top.select(F.col("province").alias("key"), text.alias("value"), "word", "ct"), run.out, batch_id
+        )
+
+    runner.each_batch(counts, rank, run.checkpoint, output_mode="update")
+    return keyed.newest(spark, run.out).select("key", "value")
+
+
+def _as_published(spark: SparkSession, page_views: DataFrame) -> DataFrame:
+    """Page views (a table or a stream) with sex decoded by the SQL function
+    ``sex_trans`` and the JSON message text in ``value``."""
     register_functions(spark)
     decoded = spark.sql(
-        "SELECT product_id, sex_trans(sex) AS sex, province, full_name, click_time FROM {pv}",
-        pv=read_table(spark, root, "page_views"),
+        "SELECT product_id, sex_trans(sex) AS sex, province, full_name, click_time FROM {pv}", pv=page_views
     )
     return decoded.withColumn("value", codec.encode_json(*view_jobs.VIEW_COLUMNS))
 
 
+def published_page_views(spark: SparkSession, root: str) -> DataFrame:
+    """All page views with their message text."""
+    use_utc(spark)
+    return _as_published(spark, read_table(spark, root, "page_views"))
+
+
+def page_view_publish_stream(spark: SparkSession, root: str,
+                             max_files_per_trigger: int | None = None,
+                             run_dir: str | None = None) -> DataFrame:
+    """Page views published as they arrive, one JSON message each, to the
+    page-view topic; returns the messages read back, with their fields."""
+    use_utc(spark)
+    run = _Run(spark, "page_view_topic_stream", run_dir)
+    rows = _as_published(spark, messages.table_stream(spark, root, "page_views", max_files_per_trigger))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sent = messages.as_messages(batch, F.col("value"), PAGE_VIEW_TOPIC, batch_id)
+        runner.write_batch(sent, run.out, batch_id)
+
+    runner.each_batch(rows.select("value"), publish, run.checkpoint)
+    topic = runner.read_batches(spark, run.out).select("value", F.col("value").alias("message"))
+    decoded = codec.decode_lenient(topic, "message", codec.VIEW_FIELDS, codec.VIEW_TIME_FORMATS)
+    return decoded.select(*view_jobs.VIEW_COLUMNS, "value")
+
+
 def page_view_publish(spark: SparkSession, root: str) -> DataFrame:
     """Every page view published as one JSON message to the page-view topic
     folder; returns the published rows with their message text."""
@@ -193,57 +263,78 @@ def lookup_as_of_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     return runner.read_batches(spark, run.out).select("probe_id", "store_key", "value")
 
 
-def _write_through(spark: SparkSession, root: str, hash_values: bool) -> DataFrame:
+def _write_through(spark: SparkSession, root: str, max_files_per_trigger: int | None, run_dir: str | None,
+                   hash_values: bool = False, strategy: str = "always") -> DataFrame:
     use_utc(spark)
-    run = _Run(spark, "write_through_hash" if hash_values else "write_through")
+    run = _Run(spark, "write_through", run_dir)
     snapshot = read_table(spark, root, "store_snapshot")
     start = lookup_jobs.hash_store(snapshot) if hash_values else lookup_jobs.string_store(snapshot)
     u = packed.unpack("packed")
-    probes = messages.table_stream(spark, root, "lookup_probes").select(
-        "probe_id", "probe_time", u["key"].alias("lookup_key"),
-        (u["fields"] if hash_values else u["value"]).alias("fields" if hash_values else "value"),
+    payload = "fields" if hash_values else "value"
+    probes = messages.table_stream(spark, root, "lookup_probes", max_files_per_trigger).select(
+        "probe_id", "probe_time", u["key"].alias("lookup_key"), u[payload].alias(payload)
     )
     write_through.write_through_stream(
-        spark, probes, start, hash_values, run.out, f"{run.base}/store", run.checkpoint
+        spark, probes, start, hash_values, run.out, f"{run.base}/store", run.checkpoint, strategy
     )
-    return runner.read_batches(spark, run.out).select("probe_id", "lookup_key", "prev")
+    return write_through.enriched_rows(spark, run.out)
 
 
-def lookup_write_through_stream(spark: SparkSession, root: str) -> DataFrame:
+def lookup_write_through_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                run_dir: str | None = None) -> DataFrame:
     """Probe stream reading the value last stored under its key, then
-    storing its own value (always overwriting)."""
-    return _write_through(spark, root, hash_values=False)
+    storing its own value (always overwriting).  The store's versions lie in
+    ``store`` under the run folder."""
+    return _write_through(spark, root, max_files_per_trigger, run_dir)
 
 
-def lookup_hash_write_through_stream(spark: SparkSession, root: str) -> DataFrame:
+def lookup_put_if_absent_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                run_dir: str | None = None) -> DataFrame:
+    """Probe stream reading the first value ever stored under its key, storing
+    its own only when the key is new."""
+    return _write_through(spark, root, max_files_per_trigger, run_dir, strategy="if_absent")
+
+
+def lookup_hash_write_through_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                     run_dir: str | None = None) -> DataFrame:
     """Probe stream reading the field map built from all earlier writes to
     its key, then merging its own fields in."""
-    return _write_through(spark, root, hash_values=True)
+    return _write_through(spark, root, max_files_per_trigger, run_dir, hash_values=True)
 
 
-def _changelog_sink(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def _changelog_sink(spark: SparkSession, root: str, kind: str, max_files_per_trigger: int | None,
+                    run_dir: str | None, ttl_seconds: int | None = None) -> DataFrame:
     use_utc(spark)
-    run = _Run(spark, f"store_{kind}_sink")
+    run = _Run(spark, f"store_{kind}_sink", run_dir)
     snapshot = read_table(spark, root, "store_snapshot")
     if kind == "hash":
         start = lookup_jobs.hash_store(snapshot)
     else:
         start = lookup.keyed_table(snapshot, "list").where(F.size("value") > 0)
-    changes = messages.table_stream(spark, root, "store_changes")
-    changelog_sink.apply_changelog(spark, changes, start, kind, run.base, run.checkpoint)
-    return changelog_sink.VersionedSink(spark, run.base, kind).table()
+    changes = messages.table_stream(spark, root, "store_changes", max_files_per_trigger)
+    changelog_sink.apply_changelog(spark, changes, start, kind, run.base, run.checkpoint, ttl_seconds)
+    return changelog_sink.VersionedSink(spark, run.base, kind, ttl_seconds).table()
 
 
-def store_changelog_sink(spark: SparkSession, root: str) -> DataFrame:
+def store_changelog_sink(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
     """The store changelog streamed into the hash table that starts from the
     snapshot, one table version per batch."""
-    return _changelog_sink(spark, root, "hash")
+    return _changelog_sink(spark, root, "hash", max_files_per_trigger, run_dir)
 
 
-def store_list_changelog_sink(spark: SparkSession, root: str) -> DataFrame:
+def store_list_changelog_sink(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                              run_dir: str | None = None) -> DataFrame:
     """The store changelog streamed into the list table that starts from the
     snapshot, one table version per batch."""
-    return _changelog_sink(spark, root, "list")
+    return _changelog_sink(spark, root, "list", max_files_per_trigger, run_dir)
+
+
+def store_expiring_changelog_sink(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                  run_dir: str | None = None, ttl_seconds: int = 3600) -> DataFrame:
+    """The hash table where every write restarts its key's expiry: the keys
+    still alive at the newest change, with the time at which they expire."""
+    return _changelog_sink(spark, root, "hash", max_files_per_trigger, run_dir, ttl_seconds)
 
 
 # The hot-word count as SQL text, over a page-view table bound as {pv}.

@@ -3,12 +3,14 @@ counts per 30-second window, the hot-word reports and the late-row report."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec, scalar, words
-from tidemark.operators import lateness, ranking, windows
-from tidemark.session import use_utc
+from tidemark.operators import arrays, lateness, ranking, windows
+from tidemark.session import use_utc, work_path
 from tidemark.sources.tables import read_table
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -151,3 +153,39 @@ def late_view_report(spark: SparkSession, root: str) -> DataFrame:
         event_time="click_time",
     )
     return late.select(*MESSAGE_ID, "click_time", "edt")
+
+
+def insert_keyword_counts(spark: SparkSession, view_rows: DataFrame, table: str) -> None:
+    """Create the named table of window word counts, kept in the shared work
+    folder, and insert the counts of ``view_rows``."""
+    spark.sql(
+        f"CREATE TABLE {table} (province STRING, sex STRING, word STRING, stt TIMESTAMP, "
+        f"edt TIMESTAMP, ct BIGINT) USING parquet LOCATION '{work_path(spark, table)}'"
+    )
+    spark.sql(f"INSERT INTO {table} SELECT province, sex, word, stt, edt, ct FROM {{counts}}",
+              counts=keyword_counts(view_rows))
+
+
+def top_stored_words(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words with the largest summed counts of each province, as
+    arrays per province unnested in step: ``province, rn, word, total_count``."""
+    totals = counts.groupBy("province", "word").agg(F.sum("ct").alias("total_count"))
+    best = arrays.group_array_limit(
+        totals, ["province"], [-F.col("total_count"), F.col("word")], ["_rank", "word", "total_count"], n
+    )
+    return arrays.array_join_zip(best, ["_rank", "word", "total_count"]).withColumnRenamed("_rank", "rn")
+
+
+def hot_word_reports(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The daily hot-word job: window counts inserted into a named table
+    (``table``, which must not exist; a new name unless given), then the
+    report per province and that of female visitors from the stored counts."""
+    table = table or f"keyword_counts_{uuid.uuid4().hex[:12]}"
+    insert_keyword_counts(spark, timed_views(spark, root), table)
+    stored = spark.table(table)
+    in_day = (F.col("stt") > F.to_timestamp(F.lit(DAY_AFTER))) & (F.col("edt") < F.to_timestamp(F.lit(DAY_BEFORE)))
+    everywhere = stored.where(F.col("sex") == scalar.FEMALE).withColumn("province", F.lit(None).cast("string"))
+    reports = {"province": top_stored_words(stored.where(in_day), 3), "female": top_stored_words(everywhere, 10)}
+    columns = ["province", "rn", "word", "total_count"]
+    first, second = [rows.select(F.lit(name).alias("report"), *columns) for name, rows in reports.items()]
+    return first.unionByName(second)

@@ -26,26 +26,24 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def complete_attempts(spark: SparkSession, base: str, label: str = VERSION) -> dict[int, str]:
-    """``{n: path}`` of the first complete attempt of every ``label=n``."""
-    jvm, root, fs = _fs(spark, base)
+def _folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
+    """``{n: path}`` of the ``label=n`` folders under ``base``."""
+    _, root, fs = _fs(spark, base)
     if not fs.exists(root):
         return {}
-    found: dict[int, str] = {}
-    prefix = f"{label}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        number = int(name[len(prefix):])
-        attempts = sorted(
-            a.getPath().toString() for a in fs.listStatus(status.getPath()) if a.isDirectory()
-        )
-        for attempt in attempts:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
-                found[number] = attempt
-                break
-    return found
+    named = [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory()]
+    return {int(name[len(label) + 1:]): path for name, path in named if name.startswith(f"{label}=")}
+
+
+def _complete(spark: SparkSession, folder: str) -> str | None:
+    """The first complete attempt in the folder of a version or batch."""
+    jvm, root, fs = _fs(spark, folder)
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(root) if a.isDirectory()) if fs.exists(root) else []
+    return next((a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS"))), None)
+
+
+def _folder(base: str, number: int, label: str) -> str:
+    return f"{base.rstrip('/')}/{label}={int(number):012d}"
 
 
 def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION) -> str:
@@ -53,7 +51,7 @@ def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION)
 
     A replayed stream batch is always run in full, so that its state and
     watermark are committed; readers take one complete attempt."""
-    path = f"{base.rstrip('/')}/{label}={int(number):012d}/attempt={uuid.uuid4().hex[:12]}"
+    path = f"{_folder(base, number, label)}/attempt={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -61,12 +59,12 @@ def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION)
 def write_version(df: DataFrame, base: str, version: int) -> str:
     """Write a table version unless it is complete already; a version, once
     read by others, never changes."""
-    done = complete_attempts(df.sparkSession, base, VERSION)
-    return done.get(version) or write_numbered(df, base, version, VERSION)
+    done = _complete(df.sparkSession, _folder(base, version, VERSION))
+    return done or write_numbered(df, base, version, VERSION)
 
 
 def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
-    path = complete_attempts(spark, base, VERSION).get(version)
+    path = _complete(spark, _folder(base, version, VERSION))
     if path is None:
         raise FileNotFoundError(f"no complete version {version} in {base}")
     return spark.read.parquet(path)
@@ -74,15 +72,33 @@ def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
     """The highest complete version (below ``below`` if given), or None."""
-    versions = [
-        v for v in complete_attempts(spark, base, VERSION) if below is None or v < below
-    ]
-    return max(versions) if versions else None
+    folders = _folders(spark, base, VERSION)
+    numbers = sorted((v for v in folders if below is None or v < below), reverse=True)
+    return next((v for v in numbers if _complete(spark, folders[v])), None)
+
+
+def begin(table: DataFrame, base: str) -> None:
+    """Keep ``table`` as the start of the versions under ``base``, once."""
+    write_version(table, f"{base.rstrip('/')}/start", 0)
+
+
+def start_of(spark: SparkSession, base: str) -> DataFrame:
+    """The table that the versions under ``base`` start from."""
+    return read_version(spark, f"{base.rstrip('/')}/start", 0)
+
+
+def newest(spark: SparkSession, base: str, below: int | None = None) -> DataFrame:
+    """The newest version (below ``below`` if given), else the starting table."""
+    version = latest_version(spark, base, below)
+    return start_of(spark, base) if version is None else read_version(spark, base, version)
 
 
-def read_all(spark: SparkSession, base: str, label: str = BATCH) -> DataFrame:
-    """Every complete ``label=n`` output under ``base`` as one table."""
-    paths = [p for _, p in sorted(complete_attempts(spark, base, label).items())]
+def read_all(spark: SparkSession, base: str, label: str = BATCH, below: int | None = None) -> DataFrame:
+    """Every complete ``label=n`` output under ``base`` (with ``n`` below
+    ``below`` if given) as one table."""
+    folders = sorted(_folders(spark, base, label).items())
+    found = [_complete(spark, path) for n, path in folders if below is None or n < below]
+    paths = [path for path in found if path]
     if not paths:
         raise FileNotFoundError(f"no complete output in {base}")
     return spark.read.parquet(*paths)

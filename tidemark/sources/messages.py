@@ -88,18 +88,19 @@ def of_topics(messages: DataFrame, topics: list[str]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics))
 
 
-def as_messages(df: DataFrame, value: Column, topic: str) -> DataFrame:
+def as_messages(df: DataFrame, value: Column, topic: str, batch_id: int = 0) -> DataFrame:
     """Rows shaped as keyless messages of one topic.
 
     ``partition`` is the Spark partition that made the message and
-    ``offset`` counts within it, so ``(topic, partition, offset)`` is unique
-    for one publication.
+    ``offset`` counts within it, from a start that rises with ``batch_id``, so
+    ``(topic, partition, offset)`` is unique for one publication.
     """
     pid = F.spark_partition_id()
+    first = F.lit(batch_id).cast("long") * 2**33
     return df.select(
         F.lit(topic).alias("topic"),
         pid.alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("offset"),
+        (first + F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         value.alias("value"),

@@ -12,6 +12,9 @@ table, from which the table follows whatever the arrival order:
   latest delete; a field is live when it is newer than the delete,
 * list — every live write ``(key, seq, items)``, plus per key the latest
   delete; the list is the live writes' items pushed in ``seq`` order,
+* hash with expiry — every live write with its time, plus per key the latest
+  delete and the newest change time seen: a late write may lie between two
+  others and keep their key from having expired,
 * string — each key's latest change,
 * set — per (key, item) the latest write, plus per key the latest delete.
 
@@ -25,6 +28,8 @@ lineage between batches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +41,6 @@ from tidemark.streaming import runner
 # Sequence number of the starting snapshot: before every change.
 START_SEQ = -(2**63)
 
-HASH_STATE = "key string, f string, s long, v string"
-LIST_STATE = "key string, s long, items array<string>, gone boolean"
-
 
 def _hash_state_rows(changes: DataFrame) -> DataFrame:
     writes = changes.where(changelog.is_write()).select(
@@ -108,6 +110,36 @@ def list_table(state: DataFrame) -> DataFrame:
     return lists.where(F.size("value") > 0)
 
 
+def _expiring_state_rows(changes: DataFrame) -> DataFrame:
+    written = changelog.is_write() & (F.size("fields") > 0)
+    rows = changes.where(written | changelog.is_delete()).select(
+        "key", F.col("seq").alias("s"), F.col("ts").alias("t"),
+        F.when(changelog.is_write(), F.col("fields")).alias("fields"),
+        F.when(changelog.is_write(), "write").otherwise("delete").alias("role"),
+    )
+    clock = changes.agg(F.max("ts").alias("t")).withColumn("role", F.lit("clock"))
+    return rows.unionByName(clock, allowMissingColumns=True)
+
+
+def fold_expiring(state: DataFrame) -> DataFrame:
+    """Live writes after each key's latest delete, that delete, and the newest
+    change time (``role`` is write, delete or clock)."""
+    changes = state.where("role <> 'clock'").dropDuplicates(["key", "s"])
+    gone = changes.where("role = 'delete'").groupBy("key").agg(F.max("s").alias("_del"))
+    kept = changes.join(gone, "key", "left").where(
+        F.col("_del").isNull() | (F.col("s") > F.col("_del")) | ((F.col("s") == F.col("_del")) & (F.col("role") == "delete"))
+    ).drop("_del")
+    clock = state.where("role = 'clock'").agg(F.max("t").alias("t")).withColumn("role", F.lit("clock"))
+    return kept.unionByName(clock, allowMissingColumns=True)
+
+
+def expiring_table(state: DataFrame, ttl_seconds: int) -> DataFrame:
+    """``(key, value MAP, expires_at)`` at the newest change time seen."""
+    now = state.where("role = 'clock'").first()["t"]
+    writes = state.where("role = 'write'").select("key", "s", "t", "fields")
+    return changelog.materialize_hash_with_expiry(writes, ttl_seconds, F.lit(now).cast("timestamp"))
+
+
 def _string_state_rows(changes: DataFrame) -> DataFrame:
     return changes.where(changelog.is_write() | changelog.is_delete()).select(
         "key",
@@ -159,14 +191,13 @@ def set_table(state: DataFrame) -> DataFrame:
 
 # Text columns a string write joins after its key.
 STRING_COLUMNS = ["col_a", "col_b"]
-STRING_STATE = "key string, s long, v string, gone boolean"
-SET_STATE = "key string, item string, s long"
 
+# How each kind turns changes into state rows, folds them and reads the table.
 KINDS = {
-    "string": (STRING_STATE, _string_state_rows, fold_string, string_table),
-    "hash": (HASH_STATE, _hash_state_rows, fold_hash, hash_table),
-    "list": (LIST_STATE, _list_state_rows, fold_list, list_table),
-    "set": (SET_STATE, _set_state_rows, fold_set, set_table),
+    "string": (_string_state_rows, fold_string, string_table),
+    "hash": (_hash_state_rows, fold_hash, hash_table),
+    "list": (_list_state_rows, fold_list, list_table),
+    "set": (_set_state_rows, fold_set, set_table),
 }
 
 
@@ -191,50 +222,57 @@ def initial_state(start: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def initial_expiring_state(start: DataFrame) -> DataFrame:
+    """State of a starting hash table whose keys do not expire until written."""
+    entries = start.select(
+        "key", F.lit(START_SEQ).alias("s"), F.lit(None).cast("timestamp").alias("t"),
+        F.col("value").alias("fields"), F.lit("write").alias("role"),
+    )
+    return entries.where(F.size("fields") > 0)
+
+
 class VersionedSink:
     """A keyed table kept as versions under ``base``: ``base/state`` holds
-    the fold state and ``base/table`` the published table.  Version 0 is the
-    starting table; the batch with id ``b`` writes version ``b + 1``."""
+    the fold state and ``base/table`` the published table.  The batch with id
+    ``b`` writes version ``b``; the starting table is kept apart.
 
-    def __init__(self, spark: SparkSession, base: str, kind: str):
+    With ``ttl_seconds`` every write to a hash table restarts its key's expiry,
+    and the table also tells when each key expires (``expires_at``)."""
+
+    def __init__(self, spark: SparkSession, base: str, kind: str, ttl_seconds: int | None = None):
         if kind not in KINDS:
             raise ValueError(f"changelog sinks keep string, hash, list or set tables, not {kind!r}")
+        if ttl_seconds is not None and kind != "hash":
+            raise ValueError(f"keys expire only in hash tables, not in {kind!r} tables")
         self.spark = spark
         self.kind = kind
+        self.expiring = ttl_seconds is not None
+        self._rows_of, self._fold, self._table_of = KINDS[kind]
+        if self.expiring:
+            self._rows_of, self._fold = _expiring_state_rows, fold_expiring
+            self._table_of = partial(expiring_table, ttl_seconds=ttl_seconds)
         self.state_base = f"{base.rstrip('/')}/state"
         self.table_base = f"{base.rstrip('/')}/table"
 
     def begin(self, start: DataFrame) -> None:
-        state = initial_state(start, self.kind)
-        self._publish(KINDS[self.kind][2](state), 0)
-
-    def _publish(self, state: DataFrame, version: int) -> None:
-        keyed.write_version(state, self.state_base, version)
-        written = keyed.read_version(self.spark, self.state_base, version)
-        keyed.write_version(KINDS[self.kind][3](written), self.table_base, version)
-
-    def _state_before(self, version: int) -> DataFrame:
-        previous = keyed.latest_version(self.spark, self.state_base, below=version)
-        if previous is None:
-            raise RuntimeError(f"no state version below {version} in {self.state_base}")
-        return keyed.read_version(self.spark, self.state_base, previous)
+        state = initial_expiring_state(start) if self.expiring else initial_state(start, self.kind)
+        keyed.begin(self._fold(state), self.state_base)
+        keyed.begin(self._table_of(keyed.start_of(self.spark, self.state_base)), self.table_base)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _schema, rows_of, fold, _table = KINDS[self.kind]
-        version = batch_id + 1
-        state = self._state_before(version).unionByName(rows_of(batch))
-        self._publish(fold(state), version)
+        before = keyed.newest(self.spark, self.state_base, below=batch_id)
+        keyed.write_version(self._fold(before.unionByName(self._rows_of(batch))), self.state_base, batch_id)
+        written = keyed.read_version(self.spark, self.state_base, batch_id)
+        keyed.write_version(self._table_of(written), self.table_base, batch_id)
 
     def table(self) -> DataFrame:
-        latest = keyed.latest_version(self.spark, self.table_base)
-        return keyed.read_version(self.spark, self.table_base, latest)
+        return keyed.newest(self.spark, self.table_base)
 
 
 def apply_changelog(spark: SparkSession, changes: DataFrame, start: DataFrame, kind: str,
-                    base: str, checkpoint: str, **kwargs) -> StreamingQuery:
+                    base: str, checkpoint: str, ttl_seconds: int | None = None, **kwargs) -> StreamingQuery:
     """Stream ``changes`` into a versioned ``kind`` table under ``base``
     that starts as ``start`` (``key, value``)."""
-    sink = VersionedSink(spark, base, kind)
-    if keyed.latest_version(spark, sink.state_base) is None:
-        sink.begin(start)
+    sink = VersionedSink(spark, base, kind, ttl_seconds)
+    sink.begin(start)
     return runner.each_batch(changes, sink.apply, checkpoint, **kwargs)
