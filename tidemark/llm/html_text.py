@@ -1,10 +1,11 @@
 """Main text of web pages as the best-scoring run of blocks.
 
-A page is read once into blocks of text.  Each word adds a score and each tag
-takes some away; the weights are log-odds, learned from pages whose author
-marked the article.  A linear scan (Kadane's) finds the contiguous region with
-the highest sum.  Elements that are never article text (menus, forms, adverts,
-comments and the like) are left out inside that region too.
+A page is read into blocks of text.  Where its author marked the article, all
+of the article is the main text.  On other pages each word adds a score and
+each tag takes some away; the weights are log-odds, learned from pages with a
+marked article.  A linear scan (Kadane's) finds the contiguous region with the
+highest sum.  Elements that are never article text (menus, forms, adverts,
+comments and the like) are left out of both.
 """
 
 from __future__ import annotations
@@ -80,6 +81,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, int, bool, bool]]:
             found = (text, tags, linked, *state())
             tags = linked = 0
             return found
+        linked = 0
 
     for m in TOKEN.finditer(html):
         tag = m[3]
@@ -135,16 +137,19 @@ def learned_weights(pages: Iterable[str]) -> dict[str, float]:
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """Blocks of the best contiguous region, joined by newlines."""
+    """All blocks of the marked article, or else of the best contiguous region,
+    joined by newlines."""
     found = list(blocks(html))
-    if any(article and not aside for *_, article, aside in found):
-        found = [(t, n, k, a, aside or not a) for t, n, k, a, aside in found]
+    if marked := [text for text, *_, article, aside in found if article and not aside]:
+        return "\n".join(marked)
     best, total = (0.0, 0, 0), 0.0
     start = 0
     for i, (text, tags, linked, _, aside) in enumerate(found):
         words = len(text.split())
-        # A block outweighs the tags around it unless it is mostly links.
-        gain = weights["word"] * words + max(weights["tag"] * tags, -weights["word"] * words / 2) + weights["link"] * linked
+        # A block outweighs the tags around it unless it is mostly links: a
+        # linked word takes away no more than it adds.
+        gain = weights["word"] * words + max(weights["tag"] * tags, -weights["word"] * words / 2)
+        gain += max(weights["link"] * linked, -weights["word"] * min(linked, words))
         total += 0.0 if aside else gain
         if total > best[0]:
             best = (total, start, i + 1)
