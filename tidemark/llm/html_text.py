@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from html import unescape
 
 import pyarrow as pa
@@ -44,34 +44,71 @@ ASIDE = set("nav header footer aside form button menu dialog head".split())
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-container ad-slot ad-wrapper comment-body comment-list comments-area comments-list comments-section "
+    "related-articles related-links related-posts share-buttons sidebar-left sidebar-right social-links".split()
 )
+# Before such a word, a name tells of the page's layout: no-sidebar, has-banner.
+LAYOUT = set("has hide no non not with without".split())
 MARKED = set("article main".split())
+WHOLE = MARKED | {"html", "body"}
+HEADINGS = set("header h1 h2 h3 h4 h5 h6".split())
 DEFAULT = {"word": 1.0, "tag": -1.0, "link": -2.0}
 
 
+def names_aside(name: str, inside: bool) -> bool:
+    """Whether a class, id or role names something beside the article, as a
+    whole or by its last word.  The header of an article belongs to it."""
+    name = name.split("--")[0]
+    *before, last = re.split(r"[^a-z0-9]+", name)
+    if inside and last == "header":
+        return False
+    return name in ASIDE_NAMES or last in ASIDE_NAMES and not LAYOUT.intersection(before)
+
+
 def set_aside(tag: str, attributes: str, inside: bool) -> bool:
     """Whether an element holds no article text.
 
-    Within a marked article a plain ``header`` holds its own headline.
+    Within a marked article headers and headings hold its own headlines.
     """
-    if tag in ASIDE and not (tag == "header" and inside):
+    if tag in WHOLE:
+        return False
+    headline = inside and tag in HEADINGS
+    if tag in ASIDE and not headline:
         return True
     if not attributes:
         return False
+    if HIDDEN.search(attributes):
+        return True
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return bool(ASIDE_NAMES & set(re.split(r"[^a-z0-9]+", names))) or bool(HIDDEN.search(attributes))
+    return not headline and any(names_aside(n, inside) for n in names.split())
 
 
 def blocks(html: str) -> Iterator[tuple[str, int, int, bool, bool]]:
     """Text blocks in page order: text, tags before it, words in links, whether
-    it lies in a marked article, and whether it is set aside."""
-    open_tags: list[tuple[str, bool, bool]] = []
+    it lies in a marked article, and whether it is set aside.
+
+    An element around the marked article is not set aside, whatever its name.
+    Articles in elements beside another article are comments or teasers.
+    """
+    around: dict[str, set[int]] = {"article": set(), "main": set()}
+    found = list(read_blocks(html, frozenset(), around))
+    kept = around["main"] | (around["article"] if -1 not in around["article"] else set())
+    return iter(found if kept <= {-1} else list(read_blocks(html, kept, around)))
+
+
+def read_blocks(html: str, kept: Set[int], around: dict[str, set[int]]) -> Iterator[tuple[str, int, int, bool, bool]]:
+    """Blocks of a page whose elements that start at ``kept`` are not set aside.
+
+    ``around`` gets the starts of the set-aside elements around each kind of
+    marked element, and -1 if one has none around it.
+    """
+    open_tags: list[tuple[str, bool, bool, int]] = []
     parts: list[str] = []
     tags = linked = 0
 
     def state():
-        return open_tags[-1][1:] if open_tags else (False, False)
+        return open_tags[-1][1:3] if open_tags else (False, False)
 
     def block():
         nonlocal tags, linked
@@ -99,7 +136,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, int, bool, bool]]:
         closing = bool(m[2])
         article, aside = state()
         leaves = closing or tag in VOID
-        new_aside = not leaves and (aside or set_aside(tag, m[4], article))
+        new_aside = not leaves and (aside or m.start() not in kept and set_aside(tag, m[4], article))
         if tag not in INLINE or new_aside != aside and not leaves:
             if found := block():
                 yield found
@@ -114,8 +151,10 @@ def blocks(html: str) -> Iterator[tuple[str, int, int, bool, bool]]:
             if tag in ("p", "li", "dd", "dt", "td", "th", "tr", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
                 article, aside = state()
-                new_aside = aside or set_aside(tag, m[4], article)
-            open_tags.append((tag, article or tag in MARKED, new_aside))
+                new_aside = aside or m.start() not in kept and set_aside(tag, m[4], article)
+            if tag in MARKED and all(t[0] != "article" for t in open_tags):
+                around[tag].update([t[3] for t in open_tags if t[2]] or [-1])
+            open_tags.append((tag, article or tag in MARKED, new_aside, m.start()))
     if found := block():
         yield found
 
