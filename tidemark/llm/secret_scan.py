@@ -5,17 +5,20 @@ access keys and long hexadecimal runs.  Any other unbroken string of at least
 ``SHORTEST`` characters goes through a battery of tests: how evenly it uses the
 alphabet of its inferred encoding (chi-squared), how often neighbours change
 between the lower and upper half of that alphabet (runs), and whether
-neighbours correlate (serial correlation).  The chi-squared statistic also
-gives the probability that ordinary writing of that length looks as even.
-These probabilities are judged together, for each class of lengths, with the
-Benjamini-Hochberg rule over the whole table, so that short words need far
-stronger evidence than long ones and the share of false finds stays bounded.
+neighbours correlate (serial correlation).  How much likelier its characters
+are by pure chance than by the character frequencies of the table bounds the
+probability that ordinary writing looks as random: a ratio of r or more comes
+up at most once in r strings.  These probabilities are judged together, for
+each class of lengths, with the Benjamini-Hochberg rule over the whole table,
+so that the share of false finds stays bounded.
 
 Everything is built from Spark's own expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +39,17 @@ ENCODINGS = [
     ("base32", r"^([a-z0-9]+|[A-Z0-9]+)$", LOWER + DIGITS),
     ("base64", r"", UPPER + LOWER + DIGITS + "+/-_"),
 ]
-# Probability that two letters of ordinary writing are equal.
-COINCIDENCE = 0.065
+# Ordinary names and paths hold whole numbers, capitalised words and separators.
+# So a run of digits speaks for chance only where it starts and where a letter
+# follows it, a run of capitals only where it starts, and a separator never.
+SILENT = r"(?<=[0-9])[0-9](?![A-Za-z])|(?<=[A-Z])[+/_-]?[A-Z]|[+/_-]"
+# Evenness may lie this many standard deviations off; its distribution is skewed.
+MOST_UNEVEN = 6.0
 # Runs and serial correlation may lie this many standard deviations off.
 MOST_DEVIATION = 3.3
 FALSE_SHARE = 0.01
+# Added to every character's share, summed over the texts: none is impossible.
+LEAST_SHARE = 0.01
 LEVELS_PER_UNIT = 4
 
 
@@ -70,15 +79,38 @@ def spans(text: Column, pattern: str, kind: str, fits=None) -> Column:
     return F.when(text.rlike(pattern), walk).otherwise(empty)
 
 
-def randomness(found: Column) -> Column:
+def chance_odds(docs: DataFrame, text_column: str = "text") -> dict[str, list[float]]:
+    """For each encoding, how much likelier each character of its alphabet is by
+    chance than in the texts of a table, as logarithms.
+
+    Every text has the same weight, so that a long one does not set the
+    frequencies for all.
+    """
+    text = F.col("telling")
+    share = lambda c: 1 - F.char_length(F.replace(text, F.lit(c), F.lit(""))) / F.char_length(text)
+    texts = docs.select(F.regexp_replace(text_column, SILENT, "").alias("telling")).where(F.char_length("telling") > 0)
+    found = texts.agg(*[F.sum(share(c)).alias(str(i)) for i, c in enumerate(ENCODINGS[-1][2])])
+    shares = dict(zip(ENCODINGS[-1][2], (x or 0.0 for x in found.first())))
+    odds = {}
+    for name, _, letters in ENCODINGS:
+        fold = len(letters) < 62
+        use = [shares[c] + (shares[c.upper()] if fold and c.isalpha() else 0.0) + LEAST_SHARE for c in letters]
+        odds[name] = [math.log(sum(use) / len(use) / x) for x in use]
+    return odds
+
+
+def randomness(found: Column, odds: dict[str, list[float]]) -> Column:
     """Test results of one string: ``level`` (minus the logarithm of the chance
-    that ordinary writing looks as even, in steps) and ``passes`` (whether runs
-    and serial correlation agree with chance)."""
+    that ordinary writing looks as random, in steps) and ``passes`` (whether
+    evenness, runs and serial correlation agree with chance)."""
+    values = lambda name: F.array(*[F.lit(x) for x in odds[name]])
     size = F.lit(len(ENCODINGS[-1][2]))
     alphabet = F.lit(ENCODINGS[-1][2])
-    for _, test, letters in reversed(ENCODINGS[:-1]):
+    weights = values(ENCODINGS[-1][0])
+    for name, test, letters in reversed(ENCODINGS[:-1]):
         size = F.when(found.rlike(test), F.lit(len(letters))).otherwise(size)
         alphabet = F.when(found.rlike(test), F.lit(letters)).otherwise(alphabet)
+        weights = F.when(found.rlike(test), values(name)).otherwise(weights)
     folded = F.when(size < 62, F.lower(found)).otherwise(found)
 
     def tests(s: Column) -> Column:
@@ -89,11 +121,8 @@ def randomness(found: Column) -> Column:
         )
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
         chi = total(F.transform(counts, lambda c: c * c)) * k / n - n
-        # Non-central chi-squared of ordinary writing, by its first two moments.
-        off = n * F.greatest(k * COINCIDENCE - 1, F.lit(0.5))
-        z = (chi - (k - 1) - off) / F.sqrt(2 * (k - 1) + 4 * off)
-        # Logistic form of the normal distribution's tail.
-        level = F.log1p(F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
+        uneven = (chi - (k - 1)) / F.sqrt(2 * (k - 1))
+        level = total(F.transform(s["telling"], lambda c: F.element_at(s["weights"], c)))
         pairs = F.arrays_zip(
             F.slice(s["codes"], 1, F.size(s["codes"]) - 1).alias("a"), F.slice(s["codes"], 2, F.size(s["codes"])).alias("b")
         )
@@ -106,12 +135,18 @@ def randomness(found: Column) -> Column:
         spread = total(F.transform(s["codes"], lambda c: (c - mean) * (c - mean)))
         serial = total(F.transform(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean))) / F.greatest(spread, F.lit(1e-9))
         return F.struct(
-            F.floor(F.least(level, F.lit(100.0)) * LEVELS_PER_UNIT).cast("int").alias("level"),
-            ((F.abs(runs) < MOST_DEVIATION) & (F.abs(serial) * F.sqrt(n) < MOST_DEVIATION) & (spread > 0)).alias("passes"),
+            F.floor(F.greatest(F.least(level, F.lit(100.0)), F.lit(0.0)) * LEVELS_PER_UNIT).cast("int").alias("level"),
+            (
+                (uneven < MOST_UNEVEN)
+                & (F.abs(runs) < MOST_DEVIATION)
+                & (F.abs(serial) * F.sqrt(n) < MOST_DEVIATION)
+                & (spread > 0)
+            ).alias("passes"),
         )
 
-    codes = F.transform(F.split(folded, ""), lambda c: F.instr(alphabet, c))
-    state = F.struct(codes.alias("codes"), size.alias("size"))
+    codes = lambda string: F.transform(F.split(string, ""), lambda c: F.instr(alphabet, c))
+    telling = F.filter(codes(F.regexp_replace(folded, SILENT, "")), lambda c: c > 0)
+    state = F.struct(codes(folded).alias("codes"), telling.alias("telling"), weights.alias("weights"), size.alias("size"))
     return F.element_at(F.transform(F.array(state), tests), 1)
 
 
@@ -120,21 +155,21 @@ def length_class(found: Column) -> Column:
     return F.least(F.floor(F.log2(F.char_length(found))), F.lit(8)).cast("int")
 
 
-def tested(text: Column) -> Column:
+def tested(text: Column, odds: dict[str, list[float]]) -> Column:
     """Strings of a text with their test results."""
     return F.transform(
         spans(text, STRING, "random"),
-        lambda s: F.struct(s.alias("span"), length_class(s["found"]).alias("class"), randomness(s["found"]).alias("test")),
+        lambda s: F.struct(s.alias("span"), length_class(s["found"]).alias("class"), randomness(s["found"], odds).alias("test")),
     )
 
 
-def least_levels(docs: DataFrame, text_column: str = "text") -> dict[int, int]:
+def least_levels(docs: DataFrame, odds: dict[str, list[float]], text_column: str = "text") -> dict[int, int]:
     """Benjamini-Hochberg limits over all strings of a table.
 
     One level per class of lengths; the numbers collected are at most the
     classes (5), the counts behind them at most classes times levels.
     """
-    strings = docs.where(F.col(text_column).rlike(STRING)).select(F.explode(tested(F.col(text_column))).alias("s"))
+    strings = docs.where(F.col(text_column).rlike(STRING)).select(F.explode(tested(F.col(text_column), odds)).alias("s"))
     counts = strings.groupBy("s.class", "s.test.level").count()
     everything = Window.partitionBy("class")
     ranked = counts.select(
@@ -147,7 +182,7 @@ def least_levels(docs: DataFrame, text_column: str = "text") -> dict[int, int]:
     return {r["class"]: r["level"] for r in ranked.where(passing).groupBy("class").agg(F.min("level").alias("level")).collect()}
 
 
-def secret_spans(text: Column, limits: dict[int, int]) -> tuple[Column, Column]:
+def secret_spans(text: Column, limits: dict[int, int], odds: dict[str, list[float]]) -> tuple[Column, Column]:
     """Spans of known forms, and spans of other strings found to be random.
 
     Both are arrays of start, end, kind, found, ordered by start.  A string
@@ -165,7 +200,7 @@ def secret_spans(text: Column, limits: dict[int, int]) -> tuple[Column, Column]:
         return known, F.filter(known, lambda s: F.lit(False))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
     random = F.filter(
-        tested(text), lambda s: s["test"]["passes"] & (s["test"]["level"] >= F.element_at(limit, s["class"]))
+        tested(text, odds), lambda s: s["test"]["passes"] & (s["test"]["level"] >= F.element_at(limit, s["class"]))
     )
     return known, F.transform(random, lambda s: s["span"])
 
@@ -178,8 +213,9 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Random strings that overlap a known form are left out.  NULL and empty
     texts have no spans.
     """
-    limits = least_levels(docs, text_column)
-    known, random = secret_spans(F.col(text_column), limits)
+    odds = chance_odds(docs, text_column)
+    limits = least_levels(docs, odds, text_column)
+    known, random = secret_spans(F.col(text_column), limits, odds)
     apart = F.filter(
         "random",
         lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
