@@ -13,6 +13,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,13 @@ def cell_blocks(sizes: np.ndarray) -> tuple[list[tuple[int, int, int]], int]:
     return places, block
 
 
+def by_length(table: pa.Table, column: str) -> list[tuple[int, np.ndarray, pa.Table]]:
+    """Rows whose lists have the same length: the length, their places, the rows."""
+    sizes = pc.list_value_length(table.column(column)).to_numpy()
+    rows = [(int(d), np.flatnonzero(sizes == d)) for d in np.unique(sizes)]
+    return [(d, at, table if len(rows) == 1 else table.take(pa.array(at))) for d, at in rows]
+
+
 def nearest_vectors(
     table: DataFrame,
     is_query: Column | str,
@@ -110,35 +118,44 @@ def nearest_vectors(
     indexed.  ``share`` of them is visited: 0.7 finds over 0.9 of the true
     neighbours even among vectors without any structure, clustered ones need
     far less.  Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (the
-    distance); ties go to the smaller id.  What ``usable_vectors`` leaves out
-    takes no part, nor do zero vectors and vectors of another length than the
-    longest.  An empty table gives an empty result.
+    distance); ties go to the smaller id.  Vectors of each length have an index
+    of their own and are neighbours only of each other.  What
+    ``usable_vectors`` leaves out takes no part, nor do zero vectors.  An empty
+    table gives an empty result.
     """
     vectors = usable_vectors(table, id_column, vector_column, lambda x: x).where(F.exists("vector", lambda x: x != 0))
     vectors = saved(vectors, "vectors")
-    rows, dims = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not rows:
+    lengths = dict(sorted(map(tuple, vectors.groupBy(F.size("vector")).count().collect())))
+    if not lengths:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors = vectors.where(F.size("vector") == dims)
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(sample_rows / rows * (1 << 30)) + 1
-    sample = vectors.where(part).toArrow() if rows > sample_rows else vectors.toArrow()
-    if not sample.num_rows:
-        sample = vectors.limit(1).toArrow()
-    index = MultiIndex(matrix(sample, "vector"), codes)
+    # A part of all vectors, but of each length enough to fill its codebooks.
+    shares = [(d, min(1.0, max(sample_rows / sum(lengths.values()), codes / n))) for d, n in lengths.items()]
+    parts = F.broadcast(table.sparkSession.createDataFrame(shares, "dims int, part double"))
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < F.col("part") * (1 << 30)
+    sample = vectors.join(parts, F.size("vector") == F.col("dims")).where(chosen).select("vector").toArrow()
+    indexes = {d: MultiIndex(matrix(part, "vector"), codes) for d, _, part in by_length(sample, "vector")}
+    # Cells are numbered through all indexes.
+    ends = np.cumsum([i.sizes.size for i in indexes.values()]).tolist()
+    firsts = dict(zip(indexes, [0, *ends]))
 
     def build():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            cells = index.cells(matrix(pa.Table.from_batches([batch]), "vector"))
+            cells = np.zeros(batch.num_rows, np.int64)
+            for d, rows, part in by_length(pa.Table.from_batches([batch]), "vector"):
+                cells[rows] = firsts[d] + indexes[d].cells(matrix(part, "vector"))
             return pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.int64())], ["vec_id", "vector", "cell"])
 
         return step
 
     placed = saved(map_batches(vectors, build, "vec_id long, vector array<double>, cell long"), "cells")
+    sizes = np.zeros(ends[-1], np.int64)
     for cell, n in placed.groupBy("cell").count().toLocalIterator():
-        index.sizes.reshape(-1)[cell] = n
-    wanted = int(np.ceil(share * index.sizes.sum()))
+        sizes[cell] = n
+    for d, index in indexes.items():
+        index.sizes = sizes[firsts[d] :][: index.sizes.size].reshape(index.sizes.shape)
+    wanted = {d: int(np.ceil(share * n)) for d, n in lengths.items()}
 
-    places, last = cell_blocks(index.sizes.reshape(-1))
+    places, last = cell_blocks(sizes)
     asked = placed.where(is_query)
     m = blocks_for(asked.count(), BLOCK_QUERIES)
     places = table.sparkSession.createDataFrame(places, "cell long, first long, pieces long")
@@ -156,10 +173,13 @@ def nearest_vectors(
 
     def search(data: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
-        if data.num_rows and asked.num_rows:
-            ids, cells, points = data.column("vec_id").to_numpy(), data.column("cell").to_numpy(), matrix(data, "vector")
-            for query_id, query in zip(asked.column("query_id").to_pylist(), matrix(asked, "query")):
-                rows = np.flatnonzero(index.visited(query, wanted)[cells] & (ids != query_id))
+        queries = {d: part for d, _, part in by_length(asked, "query")}
+        for d, _, part in by_length(data, "vector"):
+            if d not in queries:
+                continue
+            ids, cells, points = part.column("vec_id").to_numpy(), part.column("cell").to_numpy() - firsts[d], matrix(part, "vector")
+            for query_id, query in zip(queries[d].column("query_id").to_pylist(), matrix(queries[d], "query")):
+                rows = np.flatnonzero(indexes[d].visited(query, wanted[d])[cells] & (ids != query_id))
                 away = np.sqrt(((points[rows] - query) ** 2).sum(1))
                 for i in np.lexsort((ids[rows], away))[:k]:
                     found.append((query_id, ids[rows[i]], away[i]))
