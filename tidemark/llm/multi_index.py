@@ -153,7 +153,8 @@ def nearest_vectors(
         sizes[cell] = n
     for d, index in indexes.items():
         index.sizes = sizes[firsts[d] :][: index.sizes.size].reshape(index.sizes.shape)
-    wanted = {d: int(np.ceil(share * n)) for d, n in lengths.items()}
+    # The query itself is among the vectors that it visits.
+    wanted = {d: max(int(np.ceil(share * n)), min(k + 1, n)) for d, n in lengths.items()}
 
     places, last = cell_blocks(sizes)
     asked = placed.where(is_query)
