@@ -23,6 +23,8 @@ LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # Byte values with a class of their own; the rarest of a corpus share one.
 CLASSES = 96
+# Characters in a piece of a text that is learned from.
+PIECE = 2_000
 # Texts scored together: a bound on memory.
 BLOCK_BYTES = 1_000_000
 
@@ -33,10 +35,23 @@ def folded(text: str) -> bytes:
 
 
 def sampled(docs: DataFrame, characters: int) -> DataFrame:
-    """Labelled texts, about ``characters`` of them per language, chosen by hash."""
-    sizes = docs.groupBy("lang").agg(F.sum(F.char_length("text").cast("double")).alias("all"))
-    chosen = (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) * F.col("all") < characters
-    return docs.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
+    """Pieces of labelled texts, about ``characters`` of them per language.
+
+    Pieces are chosen by a hash of their text and number, so long texts give
+    some of theirs and leave room for others.  The first piece with the
+    smallest hash is always taken: no language goes without any.
+    """
+    place = lambda key, i: F.pmod(F.xxhash64(key, i), F.lit(1 << 30))
+    docs = docs.where(F.col("text").rlike(r"\S")).select("lang", "text", F.xxhash64("text").alias("key"), F.char_length("text").alias("size"))
+    sizes = docs.groupBy("lang").agg(
+        F.sum(F.col("size").cast("double")).alias("all"), F.min(place(F.col("key"), F.lit(0))).alias("least")
+    )
+    limit = characters / F.col("all") * (1 << 30)
+    least = lambda i: (i == 0) & (place(F.col("key"), i) == F.col("least"))
+    numbers = F.sequence(F.lit(0), F.floor((F.col("size") - 1) / PIECE).cast("int"))
+    chosen = F.filter(numbers, lambda i: (place(F.col("key"), i) < limit) | least(i))
+    pieces = docs.join(F.broadcast(sizes), "lang").select("lang", "text", F.explode(chosen).alias("i"))
+    return pieces.select("lang", F.substring("text", F.col("i") * PIECE + 1, F.lit(PIECE)).alias("text"))
 
 
 def trigram_counts(texts: DataFrame) -> DataFrame:
