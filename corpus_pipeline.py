@@ -23,9 +23,12 @@ def with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: NULL, empty or without letters."""
+    """Drop documents without any language (NULL, empty or without letters) and
+    fill a NULL ``lang`` with the predicted one."""
     found = language.identify(docs, language.train(docs.select("text", "lang")))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    columns = [lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*columns)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
