@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    filter_audit,
     html_text,
     language,
     line_dedup,
     metric_search,
     multi_index,
     near_dedup,
+    ngram_join,
     packing,
     pieces,
     secret_scan,
+    source_divergence,
     warc,
 )
 from tidemark.llm.shared import read_rows
@@ -81,8 +84,7 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and digests of its ids and decoded text."""
     model = tokenizer("piece_bpe_32k.model")
-    ids = pieces.encode_pieces(read_rows(spark, root, "documents"), model)
-    return pieces.decode_pieces(ids, model).select(
+    return pieces.encode_and_decode(read_rows(spark, root, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
@@ -130,3 +132,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_rows(spark, root, "pages")
     texts = html_text.extract_main_text(pages, html_text.fitted_weights(pages))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(read_rows(spark, root, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by exact similarity of five-word n-grams."""
+    return ngram_join.similar_documents(read_rows(spark, root, "documents"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes, in every order, per language."""
+    return filter_audit.filter_interactions(read_rows(spark, root, "documents"), read_rows(spark, root, "labels"))

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.shared import map_batches
+from tidemark.llm.shared import map_batches, map_slices
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NEVER = np.iinfo(np.int32).max
-MOST_WORDS = 600_000
+# Words that a task remembers, with about what a dictionary entry takes.
+MOST_WORD_BYTES = 96 << 20
+WORD_OVERHEAD = 180
 # Words merged together; their arrays then fit the processor's cache.
 BLOCK = 8_000
 
@@ -169,36 +171,63 @@ def split_words(text: str) -> list[str]:
     return [SPACE + w for w in text.split(" ")]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every whole text; returns ``doc_id`` and ``ids`` (array of int).
+class RememberedWords(dict):
+    """Piece ids of words, forgotten once they hold ``MOST_WORD_BYTES``."""
 
-    Equal to the library's own encoding without begin and end ids.  NULL and
-    empty texts have no ids.  Rows are independent, so repeated rows, NULL ids
-    and other columns do not matter.
-    """
+    def __init__(self, model: PieceModel):
+        super().__init__()
+        self.model, self.size = model, 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Piece ids of whole texts as 32-bit integers."""
+        words = [split_words(t) for t in texts]
+        if self.size > MOST_WORD_BYTES:
+            self.clear()
+            self.size = 0
+        if new := list(set().union(*words) - self.keys()):
+            ids = self.model.encode_words(new)
+            self.size += sum(map(len, new)) + sum(map(len, ids)) + WORD_OVERHEAD * len(new)
+            self.update(zip(new, ids))
+        return [b"".join(map(self.__getitem__, w)) for w in words]
+
+
+def mapped(rows: DataFrame, model_file: str, decode: bool) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row, and with ``decode`` also the text that
+    the ids stand for; one model per task does both."""
 
     def build():
         model = PieceModel(model_file)
-        known: dict[str, bytes] = {}
+        known = RememberedWords(model)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [split_words(t or "") for t in batch.column(1).to_pylist()]
-            if len(known) > MOST_WORDS:
-                known.clear()
-            new = list(set().union(*texts) - known.keys())
-            if new:
-                known.update(zip(new, model.encode_words(new)))
-            ids = [b"".join(map(known.__getitem__, words)) for words in texts]
+            ids = known.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["doc_id", "ids"]
-            )
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists}
+            if decode:
+                columns["text"] = pa.array([model.decode(np.frombuffer(x, np.int32).tolist()) for x in ids], pa.string())
+            return pa.RecordBatch.from_pydict(columns)
 
         return step
 
+    return map_slices(rows, "text", build, "doc_id long, ids array<int>" + ", text string" * decode)
+
+
+def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode every whole text; returns ``doc_id`` and ``ids`` (array of int).
+
+    Equal to the library's own encoding without begin and end ids.  NULL and
+    empty texts have no ids.  Rows are independent, so repeated rows, NULL ids
+    and other columns do not matter; an empty table gives an empty result.
+    """
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return mapped(rows, model_file, decode=False)
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``encode_pieces`` with the ``text`` that the ids decode to."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return map_batches(rows, build, "doc_id long, ids array<int>")
+    return mapped(rows, model_file, decode=True)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -208,7 +237,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         model = PieceModel(model_file)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [model.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            texts = [model.decode(ids or []) for ids in batch.column("ids").to_pylist()]
             return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
         return step
