@@ -113,7 +113,7 @@ def test_similar_documents_around_the_threshold(spark):
 def test_bitmaps_bound_the_differences():
     rnd = np.random.default_rng(1)
     for bits in (64, 256):
-        x, y = (np.unique(rnd.integers(-(2**63), 2**63, n)) for n in (40, 200))
+        x, y = (np.unique(rnd.integers(0, 2**64, n, dtype=np.uint64)) for n in (40, 200))
         y = np.union1d(x[:30], y)
         differ = np.bitwise_count(ngram_join.bitmap(x, bits) ^ ngram_join.bitmap(y, bits)).sum()
         assert differ <= len(np.setxor1d(x, y))

@@ -14,6 +14,8 @@ apart from the others with all the rest of the tile.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_dedup import shingle_set, word_hashes
-from tidemark.llm.shared import map_batches, map_slices, utf8
+from tidemark.llm.shared import in_slices, map_slices, utf8
 from tidemark.session import saved
 
 # Frequencies are counted per slot of the hash range, so their table has one
@@ -30,73 +32,72 @@ from tidemark.session import saved
 SLOT_BITS = 18
 
 
-def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: the sorted hashes of its n-grams and a digest of them."""
-
-    def build():
-        words = word_hashes()
-
-        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [np.sort(shingle_set(t, width, words).view(np.int64)) for t in batch.column("body").to_pylist()]
-            ends = np.cumsum([0, *map(len, sets)])
-            return pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(np.diff(ends)),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets))),
-                ],
-                ["doc_id", "n_shingles", "digest", "ngrams"],
-            )
-
-        return step
-
-    return map_slices(docs, "body", build, "doc_id long, n_shingles long, digest binary, ngrams array<long>")
-
-
-def slot_classes(sets: DataFrame) -> np.ndarray:
+def slot_classes(docs: DataFrame, width: int) -> np.ndarray:
     """How frequent the n-grams of each slot are, as powers of two."""
-    slots = sets.select(F.explode("ngrams").alias("x")).groupBy(F.shiftrightunsigned("x", 64 - SLOT_BITS).alias("slot"))
-    counts = slots.agg(F.count("*").alias("n")).toPandas()  # 2^18 rows at most
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = word_hashes(), np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for part in in_slices(batch, "body"):
+                ngrams = np.concatenate([shingle_set(t, width, words) for t in part.column("body").to_pylist()])
+                counts += np.bincount(slots_of(ngrams), minlength=1 << SLOT_BITS)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["slot", "n"])
+
+    slots = docs.select("body").mapInArrow(count, "slot long, n long").groupBy("slot")
+    totals = slots.agg(F.sum("n").alias("n")).toPandas()  # 2^18 rows at most
     classes = np.zeros(1 << SLOT_BITS, np.uint8)
-    classes[counts["slot"].to_numpy(np.int64)] = np.ceil(np.log2(counts["n"].to_numpy(np.float64) + 1))
+    classes[totals["slot"].to_numpy(np.int64)] = np.ceil(np.log2(totals["n"].to_numpy(np.float64) + 1))
     return classes
 
 
+def slots_of(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def bitmap(ngrams: np.ndarray, bits: int) -> np.ndarray:
     """Parity of the number of hashes in each of ``bits`` slots, as longs."""
-    slots = np.bincount(ngrams & (bits - 1), minlength=bits) & 1
+    slots = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(slots.astype(np.uint8)).view(np.int64)
 
 
-def postings(sets: DataFrame, percent: int) -> DataFrame:
-    """Per document and band: its rare n-grams (``keys``) and ``bitmap``.
+def postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document and band: set size, digest of the set, its rare n-grams
+    (``keys``) and ``bitmap``.
 
-    Band ``b`` is for sets of fewer than ``2^b`` n-grams and more than half as many.
-    A set that can match larger ones of the next band is there as well."""
-    classes = slot_classes(sets)
+    Band ``b`` is for sets of fewer than ``2^b`` n-grams and at least half as many.
+    A set that can match larger ones of the next band is there as well (``guest``)."""
+    classes = slot_classes(docs, width)
 
     def build():
+        words = word_hashes()
+
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            flat = batch.column("ngrams").flatten().to_numpy()
-            sizes = batch.column("n_shingles").to_numpy()
             rows = []
-            for row, (size, ngrams) in enumerate(zip(sizes.tolist(), np.split(flat, np.cumsum(sizes)[:-1]))):
+            for row, text in enumerate(batch.column("body").to_pylist()):
+                ngrams = shingle_set(text, width, words)
+                size, band = len(ngrams), len(ngrams).bit_length()
                 # At least this many n-grams of a set are in any set like it.
                 common = -(-size * percent // 100)
-                first = np.lexsort((ngrams, classes[(ngrams.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
-                band = size.bit_length()
+                rare = ngrams[np.lexsort((ngrams, classes[slots_of(ngrams)]))[: size - common + 1]]
+                digest = xxhash.xxh3_128_digest(ngrams.tobytes())
                 for b in (band, band + 1):
                     if b == band or size * 100 >= percent << band:
-                        rows.append((row, b, ngrams[first[: size - common + 1]], bitmap(ngrams, max(64, 1 << b))))
-            at, bands, keys, bitmaps = zip(*rows)
-            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate(x))) for x in (keys, bitmaps)]
-            ids = batch.select(["doc_id", "n_shingles"]).take(pa.array(at))
-            return pa.RecordBatch.from_arrays([*ids.columns, pa.array(bands, pa.int32()), *lists], ["doc_id", "n_shingles", "band", "keys", "bitmap"])
+                        rows.append((row, size, digest, b, b > band, rare.view(np.int64), bitmap(ngrams, max(64, 1 << b))))
+            at, sizes, digests, bands, guests, *lists = zip(*rows)
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate(x))) for x in lists]
+            return pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(at)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                    pa.array(bands, pa.int32()), pa.array(guests, pa.bool_()), *lists,
+                ],
+                ["doc_id", "n_shingles", "digest", "band", "guest", "keys", "bitmap"],
+            )
 
         return step
 
-    return map_batches(sets, build, "doc_id long, n_shingles long, band int, keys array<long>, bitmap array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, band int, guest boolean, keys array<long>, bitmap array<long>"
+    return map_slices(docs, "body", build, schema)
 
 
 def can_match(x: str, y: str, percent: int) -> Column:
@@ -110,22 +111,33 @@ def can_match(x: str, y: str, percent: int) -> Column:
     return (a * 100 >= b * percent) & (b * 100 >= a * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
 
 
-def matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``a`` and ``b`` whose sets reach the threshold."""
+def matching(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of ``a`` and ``b`` whose whole sets reach the threshold."""
 
     def build():
-        def linked(x, y) -> bool:
+        words = word_hashes()
+        last = {}
+
+        def first_set(text: bytes) -> np.ndarray:
+            if last.get("text") != text:
+                last.update(text=text, set=shingle_set(text, width, words))
+            return last["set"]
+
+        def linked(text_a: bytes, text_b: bytes) -> bool:
+            x, y = first_set(text_a), shingle_set(text_b, width, words)
             both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= percent * (len(x) + len(y) - both)
+            return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            x, y = ([s.values.to_numpy() for s in batch.column(c)] for c in ("ngrams_a", "ngrams_b"))
-            return batch.select(["a", "b"]).filter(pa.array(map(linked, x, y), pa.bool_()))
+            texts = (batch.column(c).to_pylist() for c in ("body_a", "body_b"))
+            return batch.select(["a", "b"]).filter(pa.array(map(linked, *texts), pa.bool_()))
 
         return step
 
-    side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("ngrams").alias(f"ngrams_{n}"))
-    return map_batches(pairs.distinct().join(side("a"), "a").join(side("b"), "b"), build, "a long, b long")
+    side = lambda n: docs.select(F.col("doc_id").alias(n), F.col("body").alias(f"body_{n}"))
+    # Joined on ``a`` last, pairs of one first document arrive together.
+    texts = pairs.distinct().join(side("b"), "b").join(side("a"), "a")
+    return map_slices(texts, "body_b", build, "a long, b long")
 
 
 def similar_documents(
@@ -141,11 +153,12 @@ def similar_documents(
     Other columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("body"))
-    table = saved(ngram_sets(docs, width), "ngram-sets")
+    posted = saved(postings(docs, width, percent), "postings")
+    table = posted.where("not guest").select("doc_id", "n_shingles", "digest")
     known = table.where("doc_id is not null and n_shingles > 0")
     first = saved(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    posted = saved(postings(known, percent).join(first.select("doc_id").distinct(), "doc_id", "left_semi"), "postings")
-    signs = posted.drop("keys")
+    posted = posted.join(first, ["digest", "doc_id"], "left_semi")
+    signs = posted.select("doc_id", "n_shingles", "band", "bitmap")
 
     tiles = posted.select("doc_id", "band", F.explode("keys").alias("key"))
     tiles = tiles.select("doc_id", "band", F.xxhash64("band", "key").alias("tile"))
@@ -158,7 +171,7 @@ def similar_documents(
     stars = stars.select(F.col("middle").alias("a"), F.col("doc_id").alias("b"), "band").distinct()
     side = lambda n: signs.withColumnRenamed("doc_id", n).alias(n)
     stars = stars.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]).where(can_match("a", "b", percent))
-    links = saved(matching(stars.select("a", "b"), known, percent), "star-links")
+    links = saved(matching(stars.select("a", "b"), docs, width, percent), "star-links")
 
     group = connected_components(links)
     placed = tiles.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -175,7 +188,7 @@ def similar_documents(
         .where(can_match("x", "y", percent))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    group = connected_components(links.union(matching(rest, known, percent))).withColumnRenamed("node", "doc_id")
+    group = connected_components(links.union(matching(rest, docs, width, percent))).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id").alias("component_id")
     named = saved(first.join(group, "doc_id", "left").select("digest", component), "named-sets")
     alone = table.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
