@@ -77,13 +77,15 @@ def postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for row, text in enumerate(batch.column("body").to_pylist()):
                 ngrams = shingle_set(text, width, words)
                 size, band = len(ngrams), len(ngrams).bit_length()
-                # At least this many n-grams of a set are in any set like it.
-                common = -(-size * percent // 100)
-                rare = ngrams[np.lexsort((ngrams, classes[slots_of(ngrams)]))[: size - common + 1]]
+                order = np.lexsort((ngrams, classes[slots_of(ngrams)]))
                 digest = xxhash.xxh3_128_digest(ngrams.tobytes())
-                for b in (band, band + 1):
-                    if b == band or size * 100 >= percent << band:
-                        rows.append((row, size, digest, b, b > band, rare.view(np.int64), bitmap(ngrams, max(64, 1 << b))))
+                for b, other in ((band, 0), (band + 1, 1 << band)):
+                    if b == band or size * 100 >= percent * other:
+                        # So many n-grams it shares at least with any set like it
+                        # (of the next band: with any that has ``other`` or more).
+                        common = max(-(-size * percent // 100), -(-(size + other) * percent // (100 + percent)))
+                        rare = ngrams[order[: size - common + 1]].view(np.int64)
+                        rows.append((row, size, digest, b, b > band, rare, bitmap(ngrams, max(64, 1 << b))))
             at, sizes, digests, bands, guests, *lists = zip(*rows)
             lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate(x))) for x in lists]
             return pa.RecordBatch.from_arrays(
@@ -134,9 +136,15 @@ def matching(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
         return step
 
-    side = lambda n: docs.select(F.col("doc_id").alias(n), F.col("body").alias(f"body_{n}"))
+    # Stored first, so that Spark knows how many there are and moves only their texts.
+    pairs = saved(pairs.distinct(), "pairs")
+
+    def side(n: str) -> DataFrame:
+        rows = docs.select(F.col("doc_id").alias(n), F.col("body").alias(f"body_{n}"))
+        return rows.join(pairs.select(n).distinct(), n, "left_semi")
+
     # Joined on ``a`` last, pairs of one first document arrive together.
-    texts = pairs.distinct().join(side("b"), "b").join(side("a"), "a")
+    texts = pairs.join(side("b"), "b").join(side("a"), "a")
     return map_slices(texts, "body_b", build, "a long, b long")
 
 
@@ -157,10 +165,9 @@ def similar_documents(
     table = posted.where("not guest").select("doc_id", "n_shingles", "digest")
     known = table.where("doc_id is not null and n_shingles > 0")
     first = saved(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    posted = posted.join(first, ["digest", "doc_id"], "left_semi")
     signs = posted.select("doc_id", "n_shingles", "band", "bitmap")
 
-    tiles = posted.select("doc_id", "band", F.explode("keys").alias("key"))
+    tiles = posted.join(first, ["digest", "doc_id"], "left_semi").select("doc_id", "band", F.explode("keys").alias("key"))
     tiles = tiles.select("doc_id", "band", F.xxhash64("band", "key").alias("tile"))
     tiles = tiles.withColumn("size", F.count("*").over(Window.partitionBy("tile"))).where("size > 1")
     tiles = saved(tiles, "tiles")
@@ -179,13 +186,16 @@ def similar_documents(
     middles = middle.join(group.withColumnRenamed("node", "middle"), "middle", "left")
     middles = middles.select("tile", F.coalesce("component", "middle").alias("main"))
     placed = saved(placed.join(middles, "tile").withColumn("main", F.col("component") == F.col("main")), "placed")
-    apart = placed.join(placed.where("not main").select("tile").distinct(), "tile").join(signs, ["doc_id", "band"])
-    apart = saved(apart, "open-tiles")
+    apart = saved(placed.join(placed.where("not main").select("tile").distinct(), "tile"), "open-tiles")
+    met = apart.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
+    apart = saved(apart.join(signs, ["doc_id", "band"]).join(met, "doc_id"), "open-tile-sets")
     rest = (
         apart.where("not main").alias("x")
         .join(apart.alias("y"), "tile")
         .where("x.component <> y.component and (y.main or x.doc_id < y.doc_id)")
         .where(can_match("x", "y", percent))
+        # A pair counts in the first of the tiles where it meets.
+        .where(F.array_min(F.array_intersect("x.tiles", "y.tiles")) == F.col("tile"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
     group = connected_components(links.union(matching(rest, docs, width, percent))).withColumnRenamed("node", "doc_id")
