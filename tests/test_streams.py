@@ -17,7 +17,9 @@ from tidemark.operators import write_through
 from tidemark.plans import bids as bid_jobs
 from tidemark.plans import check_sql, lookups, streams, views
 from tidemark.sources import keyed, messages
+from tidemark.sources.buckets import BucketedTable
 from tidemark.streaming import aggregate, changelog_sink, runner
+from tidemark.streaming.write_through import stored_values
 from tidemark.streaming import windows as stream_windows
 
 BASE = dt.datetime(2022, 1, 26, 10, 0, 0)
@@ -526,7 +528,7 @@ def test_write_through_does_not_depend_on_the_arrival_order(spark, data_dir, nam
         _, want = write_through.hash_put_always(
             rows, lookups.hash_store(snapshot), "lookup_key", "fields", lookups.PROBE_ORDER, "probe_id"
         )
-    store = {r.key: r.value for r in keyed.newest(spark, f"{run_dir}/store").collect()}
+    store = {r.key: r.value for r in stored_values(spark, f"{run_dir}/store").collect()}
     assert store == {r.key: r.value for r in want.collect()}
 
 
@@ -608,3 +610,51 @@ def test_custom_aggregate_of_the_caller(spark):
                    [("bids_primary", 0, i, t, bid(t, s, p)) for i, (t, s, p) in enumerate(bids)])
     rows = streams.supplier_window_aggregate_stream(spark, root, summary=highest).collect()
     assert {r.supplier: r.price for r in rows} == {"a": 9.0, "b": None}
+
+
+def _changed(table, version):
+    """The buckets whose folder is new in a version."""
+    before, after = table.folders(below=version), table.folders(below=version + 1)
+    return {b for b in after if before[b] != after[b]}
+
+
+@pytest.mark.parametrize("kind", ["string", "hash", "list", "set"])
+def test_changelog_batches_rewrite_only_their_buckets(spark, kind):
+    # Hand-made store of 200 keys, of which a batch writes two and deletes one.
+    value = {"string": "'v'", "hash": "map('f', 'v')"}.get(kind, "array('v')")
+    start = spark.range(200).selectExpr("concat('k', id) AS key", f"{value} AS value")
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    rows = [(1, "+U", "k7", {"f": "new"}, ["new"]), (2, "+I", "fresh", {"f": "1"}, ["1"]), (3, "-D", "k9", None, None)]
+    write_table(f"{folder}/changes.parquet", _changes_table(rows))
+    sink = changelog_sink.VersionedSink(spark, f"{folder}/sink", kind)
+    sink.begin(start, buckets=32)
+    batch = spark.read.parquet(f"{folder}/changes.parquet")
+    sink.apply(batch, 0)
+    for name in ("state", "table"):
+        table = BucketedTable(spark, f"{folder}/sink/{name}")
+        assert _changed(table, 0) <= set(table.touched(batch)) and 0 < len(_changed(table, 0)) <= 3
+    first = {r.key: r.value for r in sink.table().collect()}
+    assert len(first) == 200 and "k9" not in first and first["k8"] in ("v", {"f": "v"}, ["v"])
+    sink.apply(batch, 0)  # a replay changes nothing
+    sink.apply(batch.where("seq < 0"), 1)
+    assert {r.key: r.value for r in sink.table().collect()} == first
+
+
+def test_write_through_batches_rewrite_only_their_buckets(spark):
+    # Hand-made store of 100 keys and two files of probes, the later one first.
+    root, work = tempfile.mkdtemp(prefix="touched-in-"), tempfile.mkdtemp(prefix="touched-out-")
+    schema = "probe_id long, probe_time timestamp, lookup_key string, value string"
+    for part, rows in enumerate([[(2, at(0, 9), "k1", "b"), (3, at(0, 9), None, None)], [(1, at(0, 5), "k1", "a")]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{part}")
+    from tidemark.streaming import write_through as stream_wt
+
+    start = spark.range(100).selectExpr("concat('k', id) AS key", "'old' AS value")
+    for part in ("0", "[01]"):
+        probes = spark.readStream.schema(schema).parquet(f"{root}/{part}")
+        stream_wt.write_through_stream(spark, probes, start, False, f"{work}/out", f"{work}/store", f"{work}/cp", buckets=16)
+    table = BucketedTable(spark, f"{work}/store")
+    assert [len(_changed(table, version)) for version in (0, 1)] == [1, 1]
+    got = {r.probe_id: r.prev for r in stream_wt.enriched_rows(spark, f"{work}/out").collect()}
+    assert got == {1: "old", 2: "a", 3: None}
+    store = {r.key: r.value for r in stored_values(spark, f"{work}/store").collect()}
+    assert len(store) == 100 and store["k1"] == "b" and store["k2"] == "old"

@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
+def folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
     """``{n: path}`` of the ``label=n`` folders under ``base``."""
     _, root, fs = _fs(spark, base)
     if not fs.exists(root):
@@ -46,13 +46,14 @@ def _folder(base: str, number: int, label: str) -> str:
     return f"{base.rstrip('/')}/{label}={int(number):012d}"
 
 
-def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION) -> str:
+def write_numbered(df: DataFrame, base: str, number: int, label: str = VERSION,
+                   partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new attempt of ``label=number`` and return its path.
 
     A replayed stream batch is always run in full, so that its state and
     watermark are committed; readers take one complete attempt."""
     path = f"{_folder(base, number, label)}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -72,9 +73,9 @@ def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
     """The highest complete version (below ``below`` if given), or None."""
-    folders = _folders(spark, base, VERSION)
-    numbers = sorted((v for v in folders if below is None or v < below), reverse=True)
-    return next((v for v in numbers if _complete(spark, folders[v])), None)
+    found = folders(spark, base, VERSION)
+    numbers = sorted((v for v in found if below is None or v < below), reverse=True)
+    return next((v for v in numbers if _complete(spark, found[v])), None)
 
 
 def begin(table: DataFrame, base: str) -> None:
@@ -96,9 +97,9 @@ def newest(spark: SparkSession, base: str, below: int | None = None) -> DataFram
 def read_all(spark: SparkSession, base: str, label: str = BATCH, below: int | None = None) -> DataFrame:
     """Every complete ``label=n`` output under ``base`` (with ``n`` below
     ``below`` if given) as one table."""
-    folders = sorted(_folders(spark, base, label).items())
-    found = [_complete(spark, path) for n, path in folders if below is None or n < below]
+    numbered = sorted(folders(spark, base, label).items())
+    found = [_complete(spark, path) for n, path in numbered if below is None or n < below]
     paths = [path for path in found if path]
     if not paths:
         raise FileNotFoundError(f"no complete output in {base}")
-    return spark.read.parquet(*paths)
+    return spark.read.option("basePath", base).parquet(*paths).drop(label, "attempt")

@@ -1,8 +1,9 @@
 """Applying an unbounded changelog to a versioned keyed table.
 
 Each micro-batch folds its changes into the previous version and writes the
-next one, named by batch id; a replayed batch rewrites its own version, so
-every batch is applied once.
+next one, named by batch id, so every batch is applied once.  State and table are
+kept in hash buckets, and a batch reads and rewrites only the buckets that hold
+its keys (``tidemark.sources.buckets``).
 
 Changes must apply in ``seq`` order although they arrive only roughly in
 that order.  The sink therefore keeps a *fold state* next to the published
@@ -13,8 +14,8 @@ table, from which the table follows whatever the arrival order:
 * list — every live write ``(key, seq, items)``, plus per key the latest
   delete; the list is the live writes' items pushed in ``seq`` order,
 * hash with expiry — every live write with its time, plus per key the latest
-  delete and the newest change time seen: a late write may lie between two
-  others and keep their key from having expired,
+  delete: a late write may lie between two others and keep their key from having
+  expired; the newest change time seen is kept apart,
 * string — each key's latest change,
 * set — per (key, item) the latest write, plus per key the latest delete.
 
@@ -36,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import changelog
 from tidemark.sources import keyed
+from tidemark.sources.buckets import BUCKETS, BucketedTable
 from tidemark.streaming import runner
 
 # Sequence number of the starting snapshot: before every change.
@@ -112,32 +114,27 @@ def list_table(state: DataFrame) -> DataFrame:
 
 def _expiring_state_rows(changes: DataFrame) -> DataFrame:
     written = changelog.is_write() & (F.size("fields") > 0)
-    rows = changes.where(written | changelog.is_delete()).select(
+    return changes.where(written | changelog.is_delete()).select(
         "key", F.col("seq").alias("s"), F.col("ts").alias("t"),
         F.when(changelog.is_write(), F.col("fields")).alias("fields"),
         F.when(changelog.is_write(), "write").otherwise("delete").alias("role"),
     )
-    clock = changes.agg(F.max("ts").alias("t")).withColumn("role", F.lit("clock"))
-    return rows.unionByName(clock, allowMissingColumns=True)
 
 
 def fold_expiring(state: DataFrame) -> DataFrame:
-    """Live writes after each key's latest delete, that delete, and the newest
-    change time (``role`` is write, delete or clock)."""
-    changes = state.where("role <> 'clock'").dropDuplicates(["key", "s"])
+    """Live writes after each key's latest delete, and that delete (``role`` is
+    write or delete)."""
+    changes = state.dropDuplicates(["key", "s"])
     gone = changes.where("role = 'delete'").groupBy("key").agg(F.max("s").alias("_del"))
-    kept = changes.join(gone, "key", "left").where(
+    return changes.join(gone, "key", "left").where(
         F.col("_del").isNull() | (F.col("s") > F.col("_del")) | ((F.col("s") == F.col("_del")) & (F.col("role") == "delete"))
     ).drop("_del")
-    clock = state.where("role = 'clock'").agg(F.max("t").alias("t")).withColumn("role", F.lit("clock"))
-    return kept.unionByName(clock, allowMissingColumns=True)
 
 
 def expiring_table(state: DataFrame, ttl_seconds: int) -> DataFrame:
-    """``(key, value MAP, expires_at)`` at the newest change time seen."""
-    now = state.where("role = 'clock'").first()["t"]
+    """``(key, value MAP, expires_at)`` after all writes, expired keys included."""
     writes = state.where("role = 'write'").select("key", "s", "t", "fields")
-    return changelog.materialize_hash_with_expiry(writes, ttl_seconds, F.lit(now).cast("timestamp"))
+    return changelog.materialize_hash_with_expiry(writes, ttl_seconds, F.lit(None).cast("timestamp"))
 
 
 def _string_state_rows(changes: DataFrame) -> DataFrame:
@@ -237,7 +234,8 @@ class VersionedSink:
     ``b`` writes version ``b``; the starting table is kept apart.
 
     With ``ttl_seconds`` every write to a hash table restarts its key's expiry,
-    and the table also tells when each key expires (``expires_at``)."""
+    and the table also tells when each key expires (``expires_at``).  Keys expire
+    as the newest change time (``base/clock``) moves on, without a rewrite."""
 
     def __init__(self, spark: SparkSession, base: str, kind: str, ttl_seconds: int | None = None):
         if kind not in KINDS:
@@ -251,28 +249,40 @@ class VersionedSink:
         if self.expiring:
             self._rows_of, self._fold = _expiring_state_rows, fold_expiring
             self._table_of = partial(expiring_table, ttl_seconds=ttl_seconds)
-        self.state_base = f"{base.rstrip('/')}/state"
-        self.table_base = f"{base.rstrip('/')}/table"
+        self._clock = f"{base.rstrip('/')}/clock"
+        self._state = BucketedTable(spark, f"{base.rstrip('/')}/state")
+        self._table = BucketedTable(spark, f"{base.rstrip('/')}/table")
 
-    def begin(self, start: DataFrame) -> None:
+    def begin(self, start: DataFrame, buckets: int = BUCKETS) -> None:
         state = initial_expiring_state(start) if self.expiring else initial_state(start, self.kind)
-        keyed.begin(self._fold(state), self.state_base)
-        keyed.begin(self._table_of(keyed.start_of(self.spark, self.state_base)), self.table_base)
+        self._state.begin(self._fold(state), buckets)
+        self._table.begin(self._table_of(self._state.start()), buckets)
+        if self.expiring:
+            keyed.begin(self.spark.range(1).select(F.lit(None).cast("timestamp").alias("t")), self._clock)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        before = keyed.newest(self.spark, self.state_base, below=batch_id)
-        keyed.write_version(self._fold(before.unionByName(self._rows_of(batch))), self.state_base, batch_id)
-        written = keyed.read_version(self.spark, self.state_base, batch_id)
-        keyed.write_version(self._table_of(written), self.table_base, batch_id)
+        touched = self._state.touched(batch)
+        before = self._state.read(touched, below=batch_id)
+        self._state.advance(self._fold(before.unionByName(self._rows_of(batch))), touched, batch_id)
+        written = self._state.read(touched, below=batch_id + 1)
+        self._table.advance(self._table_of(written), touched, batch_id)
+        if self.expiring:
+            seen = keyed.newest(self.spark, self._clock, below=batch_id).union(batch.select("ts"))
+            keyed.write_version(seen.agg(F.max("t").alias("t")), self._clock, batch_id)
 
     def table(self) -> DataFrame:
-        return keyed.newest(self.spark, self.table_base)
+        table = self._table.read()
+        if not self.expiring:
+            return table
+        now = F.lit(keyed.newest(self.spark, self._clock).first()["t"]).cast("timestamp")
+        return table.where(F.col("expires_at").isNull() | now.isNull() | (F.col("expires_at") >= now))
 
 
 def apply_changelog(spark: SparkSession, changes: DataFrame, start: DataFrame, kind: str,
-                    base: str, checkpoint: str, ttl_seconds: int | None = None, **kwargs) -> StreamingQuery:
+                    base: str, checkpoint: str, ttl_seconds: int | None = None,
+                    buckets: int = BUCKETS, **kwargs) -> StreamingQuery:
     """Stream ``changes`` into a versioned ``kind`` table under ``base``
     that starts as ``start`` (``key, value``)."""
     sink = VersionedSink(spark, base, kind, ttl_seconds)
-    sink.begin(start)
+    sink.begin(start, buckets)
     return runner.each_batch(changes, sink.apply, checkpoint, **kwargs)

@@ -45,10 +45,10 @@ def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return start(writer, checkpoint, **kwargs)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write one micro-batch's output as ``batch_id=<id>`` under ``base`` and
     return its path; a replayed batch adds an attempt, and readers take one."""
-    return keyed.write_numbered(df, base, batch_id, keyed.BATCH)
+    return keyed.write_numbered(df, base, batch_id, keyed.BATCH, partition_by)
 
 
 def read_batches(spark: SparkSession, base: str) -> DataFrame:
