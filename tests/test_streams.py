@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from tests.streams_helpers import write_messages, write_table
 from tidemark.operators import write_through
 from tidemark.plans import bids as bid_jobs
 from tidemark.plans import check_sql, lookups, streams, views
-from tidemark.sources import keyed, messages
+from tidemark.sources import messages, replay
 from tidemark.sources.buckets import BucketedTable
 from tidemark.streaming import aggregate, changelog_sink, runner
 from tidemark.streaming.write_through import stored_values
@@ -658,3 +659,43 @@ def test_write_through_batches_rewrite_only_their_buckets(spark):
     assert got == {1: "old", 2: "a", 3: None}
     store = {r.key: r.value for r in stored_values(spark, f"{work}/store").collect()}
     assert len(store) == 100 and store["k1"] == "b" and store["k2"] == "old"
+
+
+@pytest.mark.parametrize("job, name, check", [
+    (streams.keyword_window_counts, "view_messages", _check_keyword_bounds),
+    (streams.supplier_window_top3, "bid_messages", _check_top3_bounds),
+    (streams.supplier_window_aggregate_stream, "bid_messages", None),
+])
+def test_window_streams_do_not_depend_on_the_order_of_files(spark, data_dir, job, name, check):
+    """Files that hold the messages in any order, read in several batches."""
+    table = pq.read_table(f"{data_dir}/sf0.01/{name}.parquet")
+    shuffled = table.take(np.random.default_rng(5).permutation(table.num_rows))
+    root, ordered = tempfile.mkdtemp(prefix="shuffled-"), _replay_in_arrival_order(data_dir, name, 4)
+    step = -(-table.num_rows // 4)
+    _place(root, name, [shuffled.slice(i * step, step) for i in (2, 0, 3, 1)])
+    got = job(spark, root, max_files_per_trigger=1)
+    if check:
+        check(spark, root, got)
+    # About the same rows are late as with files in order; the cut varies a little.
+    measure = "ct" if "ct" in got.columns else "price"
+    total = lambda df: df.agg(F.sum(measure)).first()[0]
+    assert total(got) == pytest.approx(total(job(spark, ordered, max_files_per_trigger=1)), rel=0.01)
+
+
+def test_replayed_topic_streams_in_order(spark, data_dir):
+    run_dir = tempfile.mkdtemp(prefix="replay-")
+    whole = streams.bid_topics_replay(spark, f"{data_dir}/sf0.01", run_dir)
+    assert_same(whole, f"{data_dir}/sf0.01", check_sql("bid_topics_replay"))
+
+    # Two batches of hand-made messages, cut into slices that a stream takes one by one.
+    root = tempfile.mkdtemp(prefix="slices-")
+    rows = [("bids_primary", 0, i, at(i // 60, i % 60), str(i)) for i in range(100)]
+    seen = []
+    for batch, part in enumerate([rows[:70], rows[70:]]):
+        write_messages(f"{root}/in-{batch}.parquet", part[::-1])
+        replay.publish(spark.read.parquet(f"{root}/in-{batch}.parquet"), f"{root}/topic", batch, slices=5)
+        replay.publish(spark.read.parquet(f"{root}/in-0.parquet"), f"{root}/topic", batch)  # again: no effect
+    schema = spark.read.parquet(f"{root}/in-0.parquet").schema
+    stream = messages.folder_stream(spark, f"{root}/topic/batch=*", schema, max_files_per_trigger=1)
+    runner.each_batch(stream, lambda df, _: seen.append(sorted(r.offset for r in df.collect())), f"{root}/cp")
+    assert sum(seen, []) == list(range(100)) and len(seen) > 6

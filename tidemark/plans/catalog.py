@@ -46,6 +46,7 @@ JOBS = {
     "text_struct_rows": records.text_struct_rows,
     "strip_time_fraction": records.strip_time_fraction,
     "bid_topics_read": streams.bid_topics_read,
+    "bid_topics_replay": streams.bid_topics_replay,
     "view_messages_ingest": streams.view_messages_ingest,
     "keyword_window_counts": streams.keyword_window_counts,
     "supplier_window_top3": streams.supplier_window_top3,

@@ -16,7 +16,7 @@ from tidemark.plans import lookups as lookup_jobs
 from tidemark.plans import views as view_jobs
 from tidemark.plans.store import STRING_COLUMNS
 from tidemark.session import use_utc, work_path
-from tidemark.sources import keyed, messages
+from tidemark.sources import keyed, messages, replay
 from tidemark.sources.tables import read_table
 from tidemark.streaming import aggregate, changelog_sink, runner, write_through
 from tidemark.streaming import windows as stream_windows
@@ -48,6 +48,18 @@ def bid_topics_read(spark: SparkSession, root: str, run_dir: str | None = None)
     return spark.read.parquet(run.out)
 
 
+def bid_topics_replay(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Both bid topics merged into one replay topic in order of arrival, so that a
+    stream over it (``replay`` under the run folder) gets the messages as they first
+    came; returns them with their position ``replay_offset``."""
+    use_utc(spark)
+    run = _Run(spark, "bid_replay", run_dir)
+    bids = messages.of_topics(read_table(spark, root, "bid_messages"), BID_TOPICS)
+    replay.publish(bids, f"{run.base}/replay")
+    topic = spark.read.parquet(f"{run.base}/replay/batch=*")
+    return replay.numbered(topic).select("replay_offset", "topic", "partition", "offset", "timestamp", "value")
+
+
 def view_messages_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                          run_dir: str | None = None) -> DataFrame:
     """Page-view messages decoded leniently and appended as typed rows."""
@@ -70,7 +82,7 @@ def keyword_window_counts(spark: SparkSession, root: str,
     use_utc(spark)
     run = _Run(spark, "keyword_counts", run_dir)
     decoded = view_jobs.decode_views(
-        messages.table_stream(spark, root, "view_messages", max_files_per_trigger)
+        replay.ordered_stream(spark, root, "view_messages", run.base, max_files_per_trigger)
     )
     timed = decoded.where(F.col("click_time").isNotNull())
     exploded = words.explode_words(
@@ -99,7 +111,7 @@ def supplier_window_top3(spark: SparkSession, root: str,
     use_utc(spark)
     run = _Run(spark, "supplier_top3", run_dir)
     stream = messages.of_topics(
-        messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS
+        replay.ordered_stream(spark, root, "bid_messages", run.base, max_files_per_trigger), BID_TOPICS
     )
     sums = stream_windows.watermarked_sums(
         bid_jobs.decode_bids(stream), "supplier", "price", "bidtime"
@@ -119,7 +131,7 @@ def supplier_window_aggregate_stream(spark: SparkSession, root: str,
     use_utc(spark)
     run = _Run(spark, "supplier_aggregate", run_dir)
     stream = messages.of_topics(
-        messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS
+        replay.ordered_stream(spark, root, "bid_messages", run.base, max_files_per_trigger), BID_TOPICS
     )
     closed = aggregate.watermarked_aggregate(bid_jobs.decode_bids(stream), "supplier", "price", "bidtime", summary)
     runner.append_files(closed.withColumnRenamed("result", "price"), run.out, run.checkpoint)

@@ -20,7 +20,8 @@ VERSION = "version"
 BATCH = "batch_id"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The JVM, the path as Hadoop knows it and its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
     """``{n: path}`` of the ``label=n`` folders under ``base``."""
-    _, root, fs = _fs(spark, base)
+    _, root, fs = file_system(spark, base)
     if not fs.exists(root):
         return {}
     named = [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(root) if s.isDirectory()]
@@ -37,7 +38,7 @@ def folders(spark: SparkSession, base: str, label: str) -> dict[int, str]:
 
 def _complete(spark: SparkSession, folder: str) -> str | None:
     """The first complete attempt in the folder of a version or batch."""
-    jvm, root, fs = _fs(spark, folder)
+    jvm, root, fs = file_system(spark, folder)
     attempts = sorted(a.getPath().toString() for a in fs.listStatus(root) if a.isDirectory()) if fs.exists(root) else []
     return next((a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS"))), None)
 

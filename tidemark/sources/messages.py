@@ -57,29 +57,34 @@ def kafka_json_stream(spark: SparkSession, topics: list[str], options: dict[str,
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, whole: bool = False) -> DataFrame:
     """Table ``name`` under ``root`` read as a stream of its files.
 
     The table is ``<name>.parquet``, a file or a folder of part files, with
     parts ``<name>-<part>.parquet`` that may arrive later.  Files come in the
     order of their arrival, at most ``BATCH_BYTES`` per micro-batch unless
-    ``max_files_per_trigger`` bounds their number.
+    ``max_files_per_trigger`` bounds their number, or all that are there with
+    ``whole``.  Jobs with a watermark need the messages in order, too
+    (``tidemark.sources.replay``).
     """
     schema = spark.read.parquet(table_path(root, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
+    elif not whole:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(table_glob(root, name))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files read as a stream, file by file."""
+    """A folder of Parquet files read as a stream, in the order of the files; at
+    most ``BATCH_BYTES`` per micro-batch unless their number is given."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
