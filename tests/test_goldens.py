@@ -279,6 +279,15 @@ def test_lenient_decode(spark):
     assert got == [(7, "x"), (None, "x"), (None, None)]
 
 
+# Made-up values of another JSON type than the field that holds them.
+@pytest.mark.parametrize("value", ["8", "8.5", "true", '{"z": 1}', "[1]", "null"])
+def test_values_of_another_type_are_null(spark, value):
+    schema = T.StructType.fromDDL("a int, b string, t timestamp, d double")
+    df = spark.createDataFrame([(f'{{"a": 7, "b": {value}, "t": {value}, "d": "1.5"}}',), (f'{{"a": [{value}], "b": "é"}}',)], "v string")
+    got = [tuple(r) for r in codec.decode_lenient(df, "v", schema).collect()]
+    assert got == [(7, None, None, 1.5), (None, "é", None, None)]
+
+
 def test_strict_decode_fails_on_unreadable(spark):
     df = spark.createDataFrame([("{oops",)], "v string")
     with pytest.raises(Exception):

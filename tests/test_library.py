@@ -7,9 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import register_functions
-from tidemark.operators import arrays, changelog
-from tidemark.plans import views
+from tests.compare import assert_same
+from tidemark.functions.sql import register_functions, register_lookup
+from tidemark.operators import arrays, changelog, lookup
+from tidemark.plans import check_sql, lookups, views
 from tidemark.sources import sinks
 from tidemark.streaming import changelog_sink
 
@@ -185,3 +186,15 @@ def test_console_sink_takes_every_row(spark):
     query.stop()
     assert [p["numInputRows"] for p in done] == [1]
     assert "Console" in done[0]["sink"]["description"]
+
+
+def test_lookup_as_a_table_function(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    register_lookup(lookup.keyed_table(lookups.snapshot(spark, root), "string"), "string_lookup")
+    called = spark.sql(
+        "SELECT p.probe_id, p.store_key, hit.value FROM {probes} p, LATERAL string_lookup(p.store_key) hit",
+        probes=lookups.probes(spark, root),
+    )
+    assert_same(called, root, check_sql("lookup_string_values"))
+    plan = called._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan and "Join" in plan

@@ -68,10 +68,15 @@ def decode_strict(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     return df.select(*keep, parsed.alias("_parsed")).select(*keep, F.inline(row))
 
 
-def _lenient_field(raw: Column, field: T.StructField, time_formats: dict) -> Column:
-    dtype = field.dataType
+def _lenient_field(value: Column, field: T.StructField, time_formats: dict) -> Column:
+    dtype, kind = field.dataType, F.schema_of_variant(value)
+    raw = F.try_variant_get(value, "$", "string")
+    if isinstance(dtype, (T.StringType, T.TimestampType)):
+        raw = F.when(kind == "STRING", raw)
     if isinstance(dtype, T.StringType):
         return raw
+    if isinstance(dtype, T.IntegralType):
+        raw = F.when(kind.isin("BIGINT", "STRING"), raw)
     if isinstance(dtype, T.TimestampType):
         fmt = time_formats.get(field.name)
         if fmt is None:
@@ -81,14 +86,15 @@ def _lenient_field(raw: Column, field: T.StructField, time_formats: dict) -> Col
 
 
 def object_fields(text: Column | str) -> Column:
-    """Parse JSON once into a map of field name to field text.
+    """Parse JSON once into a map of field name to field value, which keeps the
+    value's JSON type (``VARIANT``).
 
-    A JSON object gives a map (a JSON null value a NULL entry); anything
-    else — null, an array, a scalar, empty or malformed text — gives NULL.
+    A JSON object gives a map; anything else — null, an array, a scalar, empty or
+    malformed text, an object with an inner one that repeats a name — gives NULL.
     Project it into its own column and read fields from that column, so the
     text is parsed once per row.
     """
-    found = F.from_json(_alone(_col(text)), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    found = F.from_json(_alone(_col(text)), T.ArrayType(T.MapType(T.StringType(), T.VariantType())))
     return F.get(F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
 
 
@@ -99,8 +105,9 @@ def typed_fields(
 ) -> Column:
     """Typed struct from an ``object_fields`` map, NULL where the map is.
 
-    A quoted ``"7"`` and a bare ``7`` both reach the integer cast as text; a
-    value that does not fit its type becomes NULL.  Timestamps are parsed
+    Numbers may be quoted; a value of another type than its field, or that does
+    not fit it, becomes NULL: a number in a text field as well as text in a
+    number field.  Timestamps are parsed
     with the format given per field.
     """
     fields = _col(fields)

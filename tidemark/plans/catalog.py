@@ -39,6 +39,7 @@ JOBS = {
     "lookup_put_always": lookups.lookup_put_always,
     "lookup_hash_put_if_absent": lookups.lookup_hash_put_if_absent,
     "lookup_hash_put_always": lookups.lookup_hash_put_always,
+    "store_hit_report": lookups.store_hit_report,
     "text_records_typed": records.text_records_typed,
     "text_int_arrays": records.text_int_arrays,
     "text_multisets": records.text_multisets,

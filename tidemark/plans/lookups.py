@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import packed, scalar
+from tidemark.functions.sql import register_lookup
 from tidemark.operators import lookup, write_through
 from tidemark.session import use_utc, work_path
 from tidemark.sources import keyed
@@ -148,3 +149,21 @@ def lookup_hash_put_always(spark: SparkSession, root: str) -> DataFrame:
     )
     _save_table(spark, table, "store_hash_always")
     return enriched.select("probe_id", "lookup_key", "prev")
+
+
+# Lookups by page and kind of value hit, over a probe table bound as {probes}.
+HIT_REPORT_SQL = """
+SELECT page, kind, lookups, keys, lookups / sum(lookups) OVER (PARTITION BY page) AS share
+FROM (
+  SELECT p.page, hit.kind, count(*) AS lookups, count(DISTINCT p.store_key) AS keys
+  FROM {probes} p, LATERAL store_lookup(p.store_key) hit
+  GROUP BY p.page, hit.kind
+)
+"""
+
+
+def store_hit_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many lookups of each page hit each kind of stored value, and how many
+    miss (NULL kind), in SQL with the store as a table function."""
+    register_lookup(snapshot(spark, root).select("key", "kind"))
+    return spark.sql(HIT_REPORT_SQL, probes=probes(spark, root))
