@@ -183,10 +183,13 @@ def similar_documents(
     group = connected_components(links)
     placed = tiles.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("tile", "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
-    middles = middle.join(group.withColumnRenamed("node", "middle"), "middle", "left")
-    middles = middles.select("tile", F.coalesce("component", "middle").alias("main"))
-    placed = saved(placed.join(middles, "tile").withColumn("main", F.col("component") == F.col("main")), "placed")
-    apart = saved(placed.join(placed.where("not main").select("tile").distinct(), "tile"), "open-tiles")
+    middle = middle.join(group.withColumnRenamed("node", "middle"), "middle", "left")
+    middle = middle.select("tile", "middle", F.coalesce("component", "middle").alias("main"))
+    # The middle of a tile has been compared with all others there.
+    placed = placed.join(middle, "tile").where("doc_id <> middle").drop("middle")
+    placed = saved(placed.withColumn("main", F.col("component") == F.col("main")), "placed")
+    groups = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = saved(placed.join(groups.where("low < high").select("tile"), "tile"), "open-tiles")
     met = apart.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
     apart = saved(apart.join(signs, ["doc_id", "band"]).join(met, "doc_id"), "open-tile-sets")
     rest = (
