@@ -30,6 +30,10 @@ from tidemark.session import saved
 # Frequencies are counted per slot of the hash range, so their table has one
 # size for any corpus.
 SLOT_BITS = 18
+# What a document brings into a tile has a bounded size, however long it is: a
+# short bitmap, and the first of its tiles.
+SHORT_BITS = 2048
+FIRST_TILES = 8
 
 
 def slot_classes(docs: DataFrame, width: int) -> np.ndarray:
@@ -85,7 +89,7 @@ def postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         # (of the next band: with any that has ``other`` or more).
                         common = max(-(-size * percent // 100), -(-(size + other) * percent // (100 + percent)))
                         rare = ngrams[order[: size - common + 1]].view(np.int64)
-                        rows.append((row, size, digest, b, b > band, rare, bitmap(ngrams, max(64, 1 << b))))
+                        rows.append((row, size, digest, b, b > band, rare, bitmap(ngrams, max(64, 1 << b)), bitmap(ngrams, min(max(64, 1 << b), SHORT_BITS))))
             at, sizes, digests, bands, guests, *lists = zip(*rows)
             lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate(x))) for x in lists]
             return pa.RecordBatch.from_arrays(
@@ -93,22 +97,22 @@ def postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     batch.column("doc_id").take(pa.array(at)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                     pa.array(bands, pa.int32()), pa.array(guests, pa.bool_()), *lists,
                 ],
-                ["doc_id", "n_shingles", "digest", "band", "guest", "keys", "bitmap"],
+                ["doc_id", "n_shingles", "digest", "band", "guest", "keys", "bitmap", "short"],
             )
 
         return step
 
-    schema = "doc_id long, n_shingles long, digest binary, band int, guest boolean, keys array<long>, bitmap array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, band int, guest boolean, keys array<long>, bitmap array<long>, short array<long>"
     return map_slices(docs, "body", build, schema)
 
 
-def can_match(x: str, y: str, percent: int) -> Column:
+def can_match(x: str, y: str, percent: int, bitmap: str = "bitmap") -> Column:
     """Whether sizes and bitmaps allow the threshold.
 
     Bitmaps differ in no more bits than the sets do in n-grams, which bounds the
     overlap from above."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    bits = F.zip_with(f"{x}.bitmap", f"{y}.bitmap", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    bits = F.zip_with(f"{x}.{bitmap}", f"{y}.{bitmap}", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
     differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     return (a * 100 >= b * percent) & (b * 100 >= a * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
 
@@ -177,8 +181,12 @@ def similar_documents(
     stars = tiles.join(middle, "tile").where("doc_id <> middle")
     stars = stars.select(F.col("middle").alias("a"), F.col("doc_id").alias("b"), "band").distinct()
     side = lambda n: signs.withColumnRenamed("doc_id", n).alias(n)
-    stars = stars.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"]).where(can_match("a", "b", percent))
-    links = saved(matching(stars.select("a", "b"), docs, width, percent), "star-links")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"])
+        return both.where(can_match("a", "b", percent)).select("a", "b")
+
+    links = saved(matching(candidates(stars), docs, width, percent), "star-links")
 
     group = connected_components(links)
     placed = tiles.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -190,18 +198,21 @@ def similar_documents(
     placed = saved(placed.withColumn("main", F.col("component") == F.col("main")), "placed")
     groups = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = saved(placed.join(groups.where("low < high").select("tile"), "tile"), "open-tiles")
-    met = apart.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
-    apart = saved(apart.join(signs, ["doc_id", "band"]).join(met, "doc_id"), "open-tile-sets")
+    met = apart.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("tile")), 1, FIRST_TILES).alias("tiles"))
+    shorts = posted.select("doc_id", "n_shingles", "band", "short")
+    apart = saved(apart.join(shorts, ["doc_id", "band"]).join(met, "doc_id"), "open-tile-sets")
+    first_common = F.array_min(F.array_intersect("x.tiles", "y.tiles"))
     rest = (
         apart.where("not main").alias("x")
         .join(apart.alias("y"), "tile")
         .where("x.component <> y.component and (y.main or x.doc_id < y.doc_id)")
-        .where(can_match("x", "y", percent))
-        # A pair counts in the first of the tiles where it meets.
-        .where(F.array_min(F.array_intersect("x.tiles", "y.tiles")) == F.col("tile"))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .where(can_match("x", "y", percent, "short"))
+        # Near copies meet in many tiles and count in one of them.
+        .where(first_common.isNull() | (first_common == F.col("tile")))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.band").alias("band"))
+        .distinct()
     )
-    group = connected_components(links.union(matching(rest, docs, width, percent))).withColumnRenamed("node", "doc_id")
+    group = connected_components(links.union(matching(candidates(rest), docs, width, percent))).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id").alias("component_id")
     named = saved(first.join(group, "doc_id", "left").select("digest", component), "named-sets")
     alone = table.where("doc_id is null or n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
