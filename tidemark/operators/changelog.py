@@ -328,3 +328,32 @@ def materialize_hash_with_expiry(writes: DataFrame, ttl_seconds: int, as_of: Col
     return latest.groupBy("key", "expires_at").agg(
         F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("value")
     ).select("key", "value", "expires_at")
+
+
+def string_history(snapshot: DataFrame, changes: DataFrame, cols: list[str], key: str = "key",
+                   seq: str = "seq", ts: str = "ts", op: str = "op") -> DataFrame:
+    """Every string value a key has held, from the snapshot on: ``key, from_seq,
+    value, valid_from, valid_to``.
+
+    Writing the value that a key already holds starts no new period.  Two ordered
+    scans find the changes that set another value and the change that ends each
+    period; they cut a key with very many changes into slices.
+    """
+    first = F.lit(-(2**63) + 1)
+    held = snapshot.where((F.col("kind") == "string") & F.col("text_value").isNotNull()).select(
+        key, first.alias("_at"), F.lit(None).cast("bigint").alias("from_seq"),
+        F.lit(None).cast("timestamp").alias("valid_from"), F.col("text_value").alias("value"),
+    )
+    effective = changes.where(F.col(op) != UPDATE_BEFORE).dropDuplicates([seq])
+    written = effective.select(
+        key, F.col(seq).alias("_at"), F.col(seq).alias("from_seq"), F.col(ts).alias("valid_from"),
+        F.when(is_write(op), joined_text([key, *cols])).alias("value"),
+    )
+    # Wrapped in a struct, a removed value still counts as the latest one.
+    events = held.unionByName(written).withColumn("_state", F.struct("value"))
+    seen = scan.last_before(events, [key], [F.col("_at")], "_state", "_before")
+    turns = seen.where(~F.col("value").eqNullSafe(F.col("_before.value"))).select(
+        key, "from_seq", "value", "valid_from", (-F.col("_at")).alias("_back")
+    )
+    ended = scan.last_before(turns, [key], [F.col("_back")], "valid_from", "valid_to")
+    return ended.where(F.col("value").isNotNull()).select(key, "from_seq", "value", "valid_from", "valid_to")

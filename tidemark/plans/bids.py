@@ -16,6 +16,9 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 # Window starts after this time count towards the supplier report.
 REPORT_AFTER = "2026-05-05 10:53:00"
 
+# Watermark delays to choose from, in seconds.
+WATERMARK_DELAYS = [0, 2, 4, 10, 30, 60, 300, 3600]
+
 
 def decode_bids(messages: DataFrame) -> DataFrame:
     """Strictly decoded bids with the message id and arrival time kept.
@@ -186,3 +189,18 @@ def supplier_top3_revisions(spark: SparkSession, root: str) -> DataFrame:
         event_time="bidtime",
     )
     return top3_revisions(marked.drop("edt"))
+
+
+def watermark_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bids, windows and spend that each watermark delay would lose, for
+    choosing the delay before a stream runs."""
+    losses = lateness.losses_by_delay(
+        bids(spark, root).select(*MESSAGE_ID, "timestamp", "bidtime", "price"),
+        arrival=["timestamp", *MESSAGE_ID],
+        event_time="bidtime",
+        amount="price",
+        delays=WATERMARK_DELAYS,
+    )
+    return losses.select(
+        "delay_s", F.col("late_rows").alias("late_bids"), "late_windows", F.col("lost").cast("double").alias("lost_price")
+    )

@@ -68,4 +68,9 @@ JOBS = {
     "page_view_publish_stream": streams.page_view_publish_stream,
     "lookup_put_if_absent_stream": streams.lookup_put_if_absent_stream,
     "store_expiring_changelog_sink": streams.store_expiring_changelog_sink,
+    "page_views_once_ingest": streams.page_views_once_ingest,
+    "keyword_counts_backfill": views.keyword_counts_backfill,
+    "hot_word_trends": views.hot_word_trends,
+    "watermark_delay_report": bids.watermark_delay_report,
+    "store_value_history": store.store_value_history,
 }

@@ -87,3 +87,9 @@ def store_export_changes(spark: SparkSession, root: str) -> DataFrame:
     its next version, so that only keys that differ are sent."""
     snapshot = read_table(spark, root, "store_snapshot")
     return changelog.net_changes(snapshot, changes(spark, root), STRING_COLUMNS)
+
+
+def store_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every string value each key has held, from when until when."""
+    snapshot = read_table(spark, root, "store_snapshot")
+    return changelog.string_history(snapshot, changes(spark, root), STRING_COLUMNS)

@@ -5,6 +5,8 @@ restarted on the same folders resumes instead of starting over."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,28 @@ def view_messages_ingest(spark: SparkSession, root: str, max_files_per_trigger:
     return spark.read.parquet(run.out)
 
 
+def page_views_once_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                           run_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """Page views streamed into a named table (a new name unless given) in which each
+    view appears once, however often its message was delivered.
+
+    The stream's state holds a digest of every message text seen.  Messages
+    that are not JSON objects go to ``<table>_unreadable`` with their topic,
+    partition and offset, for repair."""
+    use_utc(spark)
+    run = _Run(spark, "views_once", run_dir)
+    table = table or f"page_views_{uuid.uuid4().hex[:12]}"
+    arriving = lambda: messages.table_stream(spark, root, "view_messages", max_files_per_trigger)
+
+    unreadable = view_jobs.unreadable(arriving())
+    runner.append_table(unreadable, f"{table}_unreadable", f"{run.base}/unreadable", f"{run.checkpoint}-unreadable")
+
+    digest = F.unhex(F.sha2("value", 256))
+    once = arriving().where(F.col("value").isNotNull()).withColumn("_digest", digest).dropDuplicates(["_digest"])
+    runner.append_table(view_jobs.decode_views(once).select(*view_jobs.VIEW_COLUMNS), table, run.out, run.checkpoint)
+    return spark.table(table)
+
+
 def keyword_window_counts(spark: SparkSession, root: str,
                           max_files_per_trigger: int | None = None,
                           run_dir: str | None = None) -> DataFrame:

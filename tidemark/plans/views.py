@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import codec, scalar, words
 from tidemark.operators import arrays, lateness, ranking, windows
-from tidemark.session import use_utc, work_path
+from tidemark.session import saved, use_utc, work_path
 from tidemark.sources.tables import read_table
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -20,6 +20,8 @@ COUNT_KEYS = ["province", "sex", "word"]
 # The report day: windows strictly inside these bounds count.
 DAY_AFTER = "2026-05-05 00:00:00"
 DAY_BEFORE = "2026-05-05 23:59:59"
+# The day whose delivered counts are repaired.
+REPAIRED_DAY = "2026-05-05"
 
 
 def decode_views(messages: DataFrame) -> DataFrame:
@@ -52,13 +54,17 @@ def keyword_counts(view_rows: DataFrame, size: str = windows.WINDOW) -> DataFram
     )
 
 
+def unreadable(messages: DataFrame) -> DataFrame:
+    """The messages (a table or a stream) that are not JSON objects."""
+    return messages.where(~F.coalesce(codec.is_json_object("value"), F.lit(False))).select(
+        *MESSAGE_ID, "value"
+    )
+
+
 def view_messages_unreadable(spark: SparkSession, root: str) -> DataFrame:
     """Messages lenient decoding skips: anything but a JSON object."""
     use_utc(spark)
-    msgs = read_table(spark, root, "view_messages")
-    return msgs.where(~F.coalesce(codec.is_json_object("value"), F.lit(False))).select(
-        *MESSAGE_ID, "value"
-    )
+    return unreadable(read_table(spark, root, "view_messages"))
 
 
 def product_name_words(spark: SparkSession, root: str) -> DataFrame:
@@ -189,3 +195,78 @@ def hot_word_reports(spark: SparkSession, root: str, table: str | None = None) -
     columns = ["province", "rn", "word", "total_count"]
     first, second = [rows.select(F.lit(name).alias("report"), *columns) for name, rows in reports.items()]
     return first.unionByName(second)
+
+
+def growing_words(view_rows: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` words of each day and province whose count grew most since the
+    calendar day before: ``day, province, rn, word, total_count, growth``.
+
+    Each day's count also stands, negated, on the next day, so one grouping
+    gives the growth.  The first day with any view has nothing to compare with.
+    """
+    split = view_rows.select(
+        F.to_date("click_time").alias("day"), "province", F.explode_outer(words.words("full_name")).alias("word")
+    )
+    # Views without a word count as word NULL: they still tell the first day.
+    counts = saved(split.groupBy("day", "province", "word").agg(F.count(F.lit(1)).alias("ct")), "daily-words")
+    none = F.lit(0).cast("bigint")
+    on = lambda day, total, growth: F.struct(day.alias("day"), total.alias("total_count"), growth.alias("growth"))
+    both_days = F.array(
+        on(F.col("day"), F.col("ct"), F.col("ct")), on(F.date_add("day", 1), none, -F.col("ct"))
+    )
+    changes = (
+        counts.where(F.col("word").isNotNull()).select("province", "word", F.inline(both_days))
+        .groupBy("day", "province", "word")
+        .agg(F.sum("total_count").alias("total_count"), F.sum("growth").alias("growth"))
+    )
+    grown = changes.where((F.col("growth") > 0) & (F.col("day") > counts.agg(F.min("day")).scalar()))
+    order = [F.col("growth").desc(), F.col("word").asc()]
+    return ranking.top_n_per_group(grown, ["day", "province"], order, n, "rn").select(
+        "day", "province", "rn", "word", "total_count", "growth"
+    )
+
+
+def hot_word_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Words on the rise: per day and province, the three whose count grew most
+    since the day before."""
+    return growing_words(timed_views(spark, root))
+
+
+def create_daily_counts(spark: SparkSession, table: str) -> str:
+    """Create the named table of window word counts with one partition per day, in
+    the shared work folder; returns that folder."""
+    folder = work_path(spark, table)
+    spark.sql(
+        f"CREATE TABLE {table} (province STRING, sex STRING, word STRING, stt TIMESTAMP, edt TIMESTAMP, "
+        f"ct BIGINT, day DATE) USING parquet PARTITIONED BY (day) LOCATION '{folder}'"
+    )
+    return folder
+
+
+def recount_day(spark: SparkSession, view_rows: DataFrame, table: str, day: str) -> None:
+    """Replace one day of a table made by ``create_daily_counts`` by counts over all
+    views of that day.
+
+    The counts go to a new folder, to which the day's partition is then pointed:
+    readers see the old day or the new one, other days are not touched, and the
+    old files stay for queries that still read them.
+    """
+    of_day = view_rows.where(F.to_date("click_time") == F.lit(day).cast("date"))
+    folder = work_path(spark, f"{table}-{day}")
+    keyword_counts(of_day).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (day = DATE'{day}')")
+    spark.sql(f"ALTER TABLE {table} PARTITION (day = DATE'{day}') SET LOCATION '{folder}'")
+
+
+def keyword_counts_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered word counts (without late views) stored by day, then the
+    report day recounted from all views and replaced in the stored table."""
+    table = f"delivered_counts_{uuid.uuid4().hex[:12]}"
+    create_daily_counts(spark, table)
+    marked = lateness.mark_late(
+        timed_views(spark, root), arrival=["timestamp", *MESSAGE_ID], event_time="click_time"
+    )
+    delivered = keyword_counts(marked.where(~F.col("late")).drop("edt"))
+    spark.sql(f"INSERT INTO {table} SELECT *, to_date(stt) AS day FROM {{counts}}", counts=delivered)
+    recount_day(spark, timed_views(spark, root), table, REPAIRED_DAY)
+    return spark.table(table).select(*COUNT_KEYS, "stt", "edt", "ct")

@@ -11,16 +11,17 @@ from tidemark.sources import keyed
 
 
 def start(writer: DataStreamWriter, checkpoint: str, *, until_caught_up: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream with its checkpoint.
+          processing_time: str | None = None, table: str | None = None) -> StreamingQuery:
+    """Start a stream with its checkpoint, into the named ``table`` if given.
 
     ``until_caught_up`` processes everything the source holds and stops
     (``availableNow``), waiting for the end; otherwise the stream runs on a
     ``processing_time`` trigger until stopped.
     """
     writer = writer.option("checkpointLocation", checkpoint)
+    begin = lambda w: w.toTable(table) if table else w.start()
     if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
+        query = begin(writer.trigger(availableNow=True))
         query.awaitTermination()
         error = query.exception()
         if error is not None:
@@ -28,7 +29,7 @@ def start(writer: DataStreamWriter, checkpoint: str, *, until_caught_up: bool =
         return query
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return begin(writer)
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str, **kwargs) -> StreamingQuery:
@@ -38,6 +39,20 @@ def append_files(df: DataFrame, path: str, checkpoint: str, **kwargs) -> Streami
     return start(writer, checkpoint, **kwargs)
 
 
+def append_table(df: DataFrame, table: str, path: str, checkpoint: str, **kwargs) -> StreamingQuery:
+    """Append a stream to the table named ``table``, whose files lie in ``path``;
+    each batch is committed exactly once and can then be read from SQL.
+
+    A session that does not know the table yet gets it with what ``path`` holds."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
+    query = start(df.writeStream.outputMode("append"), checkpoint, table=table, **kwargs)
+    spark.catalog.refreshTable(table)
+    return query
+
+
 def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", **kwargs) -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` on every micro-batch."""
