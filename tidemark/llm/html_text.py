@@ -1,11 +1,11 @@
 """Main text of web pages as the best-scoring run of blocks.
 
-A page is read into blocks of text.  Where its author marked the article, all
-of the article is the main text.  On other pages each word adds a score and
-each tag takes some away; the weights are log-odds, learned from pages with a
-marked article.  A linear scan (Kadane's) finds the contiguous region with the
-highest sum.  Elements that are never article text (menus, forms, adverts,
-comments and the like) are left out of both.
+A page is read into blocks of text.  Each word adds a score and each tag takes
+some away; the weights are log-odds, learned from pages with a marked article.
+Where the author marked the article, the mark outweighs all words and tags of
+the page.  A linear scan (Kadane's) finds the contiguous region with the highest
+sum: the whole marked article, or else the best run of text.  Elements that are
+never article text (menus, forms, adverts, comments and the like) are left out.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ ASIDE_NAMES = set(
     "ad-container ad-slot ad-wrapper comment-body comment-list comments-area comments-list comments-section "
     "related-articles related-links related-posts share-buttons sidebar-left sidebar-right social-links".split()
 )
+# Of these, names that parts of an article may have for what they are about.
+TOPICS = set("banner modal popup promoted related share sharing social toolbar widget".split())
 # Before such a word, a name tells of the page's layout: no-sidebar, has-banner.
 LAYOUT = set("has hide no non not with without".split())
 MARKED = set("article main".split())
@@ -61,7 +63,7 @@ def names_aside(name: str, inside: bool) -> bool:
     whole or by its last word.  The header of an article belongs to it."""
     name = name.split("--")[0]
     *before, last = re.split(r"[^a-z0-9]+", name)
-    if inside and last == "header":
+    if inside and (last == "header" or name in TOPICS):
         return False
     return name in ASIDE_NAMES or last in ASIDE_NAMES and not LAYOUT.intersection(before)
 
@@ -80,6 +82,8 @@ def set_aside(tag: str, attributes: str, inside: bool) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
+    if inside and tag in INLINE:  # such names are for styling, as in highlighted code
+        return False
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
     return not headline and any(names_aside(n, inside) for n in names.split())
 
@@ -175,26 +179,45 @@ def learned_weights(pages: Iterable[str]) -> dict[str, float]:
     return {"word": max(odds["word"], 0.05), "tag": min(odds["tag"], -0.05), "link": min(odds["link"], -0.05)}
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
-    """All blocks of the marked article, or else of the best contiguous region,
-    joined by newlines."""
-    found = list(blocks(html))
-    if marked := [text for text, *_, article, aside in found if article and not aside]:
-        return "\n".join(marked)
-    best, total = (0.0, 0, 0), 0.0
-    start = 0
-    for i, (text, tags, linked, _, aside) in enumerate(found):
+def block_scores(found: list[tuple[str, int, int, bool, bool]], weights: dict[str, float]) -> list[float]:
+    """What each block adds to a region.
+
+    A block outweighs the tags around it unless it is mostly links: a linked word
+    takes away no more than it adds.  Elements set aside neither add nor take.
+    On a page with a marked article each of its blocks outweighs all others.
+    """
+    scores = []
+    for text, tags, linked, _, aside in found:
         words = len(text.split())
-        # A block outweighs the tags around it unless it is mostly links: a
-        # linked word takes away no more than it adds.
         gain = weights["word"] * words + max(weights["tag"] * tags, -weights["word"] * words / 2)
         gain += max(weights["link"] * linked, -weights["word"] * min(linked, words))
-        total += 0.0 if aside else gain
+        scores.append(0.0 if aside else gain)
+    if any(article and not aside for *_, article, aside in found):
+        mark = 1.0 + sum(map(abs, scores))
+        scores = [
+            0.0 if aside else mark + abs(x) if article else -abs(x) for x, (*_, article, aside) in zip(scores, found)
+        ]
+    return scores
+
+
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous region with the highest sum, the first of
+    several; empty if no sum is above 0."""
+    best, total, start = (0.0, 0, 0), 0.0, 0
+    for i, score in enumerate(scores):
+        total += score
         if total > best[0]:
             best = (total, start, i + 1)
         if total <= 0:
             total, start = 0.0, i + 1
-    return "\n".join(t for t, *_, aside in found[best[1] : best[2]] if not aside)
+    return best[1:]
+
+
+def main_text(html: str, weights: dict[str, float]) -> str:
+    """All blocks of the best region that are not set aside, joined by newlines."""
+    found = list(blocks(html))
+    start, end = best_region(block_scores(found, weights))
+    return "\n".join(text for text, *_, aside in found[start:end] if not aside)
 
 
 def fitted_weights(pages: DataFrame, html_column: str = "html", most_pages: int = 500) -> dict[str, float]:
@@ -212,7 +235,7 @@ def extract_main_text(
     newlines, with character references decoded and white space inside a block
     turned into single spaces.  NULL, empty and unreadable pages give an empty
     text.  Rows are independent, so repeated rows and other columns do not
-    matter.
+    matter and an empty table gives an empty result.
     """
 
     def build():

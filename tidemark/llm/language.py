@@ -1,37 +1,57 @@
 """Language identification by prediction by partial matching.
 
-Per language, counts of byte sequences form a context tree of up to two
-preceding bytes.  A byte seen in the longest context is coded with its share
+Per language, counts of byte sequences form a context tree of up to ``ORDER``
+preceding bytes.  A byte seen in the longest known context is coded with its share
 there; otherwise an escape probability is paid and the next shorter context
-decides.  The language that codes a text in the fewest bits wins.  After
-training the statistics are frozen, so the exact cost of every byte after every
-context is one table entry and scoring a text is a sum of look-ups.
+decides, down to one in 256 for a byte never seen.  The language that codes a text
+in the fewest bits wins.  After training the statistics are frozen.
+
+Texts are coded in pieces, so memory does not grow with their length, and every
+distinct sequence of a block is looked up once per language.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import pandas_udf
 
 from tidemark.llm.shared import map_batches
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
-# Byte values with a class of their own; the rarest of a corpus share one.
-CLASSES = 96
+# Bytes of context; a context and its byte fill 32 bits.
+ORDER = 3
 # Characters in a piece of a text that is learned from.
 PIECE = 2_000
-# Texts scored together: a bound on memory.
-BLOCK_BYTES = 1_000_000
+# Characters in a piece of a text that is scored.
+SCORED = 100_000
+# Pieces scored together: a bound on memory.
+BLOCK_BYTES = 2_000_000
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a character of a Unicode letter category."""
+    return bool(text) and any(map(str.isalpha, text))
 
 
 def folded(text: str) -> bytes:
-    """Lower-case UTF-8 with white space as single spaces around every word."""
-    return f" {' '.join(text.lower().split())} ".encode()
+    """Lower-case UTF-8 with white space as single spaces, one after every word."""
+    return f"{' '.join(text.lower().split())} ".encode()
+
+
+def sequences(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts with the ``ORDER`` bytes before it, as one number;
+    each text begins after spaces."""
+    b = np.frombuffer(b"".join(b" " * ORDER + t for t in texts), np.uint8).astype(np.uint32)
+    codes = (b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]
+    ends = np.cumsum([len(t) + ORDER for t in texts])[:-1]
+    across = (ends[:, None] - np.arange(1, ORDER + 1)).ravel()
+    return np.delete(codes, across)
 
 
 def sampled(docs: DataFrame, characters: int) -> DataFrame:
@@ -54,17 +74,16 @@ def sampled(docs: DataFrame, characters: int) -> DataFrame:
     return pieces.select("lang", F.substring("text", F.col("i") * PIECE + 1, F.lit(PIECE)).alias("text"))
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """How often every three-byte sequence occurs in each language."""
+def sequence_counts(texts: DataFrame) -> DataFrame:
+    """How often every byte sequence occurs in each language."""
 
     def build():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             langs, texts = (np.array(c.to_pylist(), object) for c in batch.columns)
             found = []
             for lang in np.unique(langs):
-                b = np.frombuffer(b" ".join(map(folded, texts[langs == lang])), np.uint8).astype(np.int64)
-                grams, n = np.unique((b[:-2] << 16) | (b[1:-1] << 8) | b[2:], return_counts=True)
-                found.append((np.full(len(grams), lang, object), grams, n))
+                grams, n = np.unique(sequences([folded(t) for t in texts[langs == lang]]), return_counts=True)
+                found.append((np.full(len(grams), lang, object), grams.astype(np.int64), n))
             lang, grams, n = map(np.concatenate, zip(*found))
             return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
 
@@ -73,38 +92,54 @@ def trigram_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, build, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value lies in sorted ``keys``, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ContextTree:
+    """Frozen context tree of one language, as sorted tables per context length."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        self.levels = []
+        for order in range(ORDER, -1, -1):
+            mask = np.uint32(256 ** (order + 1) - 1)
+            keys, place = np.unique(grams.astype(np.uint32) & mask, return_inverse=True)
+            counts = np.bincount(place, n)
+            contexts, place = np.unique(keys >> 8, return_inverse=True)
+            kinds = np.bincount(place)
+            seen = np.bincount(place, counts) + kinds
+            bits = np.log2(seen[place] / counts).astype(np.float32)
+            self.levels.append((mask, keys, bits, contexts, np.log2(seen / kinds).astype(np.float32)))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each sequence after the bytes before it."""
+        cost = np.zeros(len(codes))
+        todo = np.arange(len(codes))
+        for mask, keys, bits, contexts, escape in self.levels:
+            wanted = codes[todo] & mask
+            at, known = places(keys, wanted)
+            cost[todo[known]] += bits[at[known]]
+            todo, wanted = todo[~known], wanted[~known]
+            at, known = places(contexts, wanted >> 8)
+            cost[todo[known]] += escape[at[known]]
+        cost[todo] += 8
+        return cost
+
+
 class ContextTrees:
-    """Frozen cost in bits of every byte class after every two, per language."""
-
-    def __init__(self, langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        self.langs = langs
-        use = np.bincount(gram & 255, n, 256)
-        common = np.argsort(-use, kind="stable")[: CLASSES - 1]
-        self.classes = np.zeros(256, np.int32)
-        self.classes[common[use[common] > 0]] = np.arange(1, 1 + (use[common] > 0).sum())
-        a, b, c = (self.classes[(gram >> s) & 255] for s in (16, 8, 0))
-        self.cost = np.empty((CLASSES**3, len(langs)), np.float32)
-        for i, name in enumerate(langs):
-            mine = lang == name
-            counts = np.zeros((CLASSES,) * 3)
-            np.add.at(counts, (a[mine], b[mine], c[mine]), n[mine])
-            share = np.full(CLASSES, 1 / CLASSES)
-            for level in (counts.sum((0, 1)), counts.sum(0), counts):
-                total = level.sum(-1, keepdims=True)
-                kinds = (level > 0).sum(-1, keepdims=True)
-                seen = total + kinds
-                escape = np.where(total > 0, kinds / np.maximum(seen, 1), 1.0)
-                share = np.where(level > 0, level / np.maximum(seen, 1), escape * share)
-            self.cost[:, i] = -np.log2(share).reshape(-1)
+    """One tree per language, in alphabetical order of their names."""
+
+    def __init__(self, trees: dict[str, ContextTree]):
+        self.langs = sorted(trees)
+        self.trees = [trees[name] for name in self.langs]
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length of each text in each language."""
-        c = self.classes[np.frombuffer(b"".join(texts), np.uint8)]
-        at = (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
-        ends = np.cumsum([len(t) for t in texts])
-        starts = ends - [len(t) for t in texts]
-        sums = np.vstack([np.zeros(len(self.langs)), np.cumsum(self.cost[at], 0, dtype=np.float64)])
-        return sums[ends - 2] - sums[starts]
+        codes, place = np.unique(sequences(texts), return_inverse=True)
+        starts = np.cumsum([0, *map(len, texts[:-1])])
+        return np.stack([np.add.reduceat(tree.bits(codes)[place], starts) for tree in self.trees], 1)
 
 
 def train(labelled: DataFrame, characters: int = 2_000_000) -> ContextTrees | None:
@@ -115,10 +150,29 @@ def train(labelled: DataFrame, characters: int = 2_000_000) -> ContextTrees | No
     is no labelled text.
     """
     known = labelled.where("lang is not null and text is not null")
-    counts = trigram_counts(sampled(known, characters)).toPandas().sort_values(["lang", "gram"])
-    if counts.empty:
-        return None
-    return ContextTrees(sorted(set(counts.lang)), counts.lang.to_numpy(), counts.gram.to_numpy(), counts.n.to_numpy(float))
+    counts = sequence_counts(sampled(known, characters)).toArrow()
+    lang = counts["lang"].combine_chunks().dictionary_encode()
+    names, of = lang.dictionary.to_pylist(), lang.indices.to_numpy()
+    grams, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    return ContextTrees({name: ContextTree(grams[of == i], n[of == i]) for i, name in enumerate(names)}) if names else None
+
+
+def blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Pieces of all texts that have a letter, with the texts' numbers, in blocks of
+    about ``BLOCK_BYTES``."""
+    where, pieces, size = [], [], 0
+    for i, text in enumerate(texts):
+        if not has_letter(text):
+            continue
+        for start in range(0, len(text), SCORED):
+            where.append(i)
+            pieces.append(folded(text[start : start + SCORED]))
+            size += len(pieces[-1])
+            if size >= BLOCK_BYTES:
+                yield where, pieces
+                where, pieces, size = [], [], 0
+    if pieces:
+        yield where, pieces
 
 
 def identify(docs: DataFrame, trees: ContextTrees | None, text_column: str = "text") -> DataFrame:
@@ -127,37 +181,23 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_column: str = "te
     Returns ``row`` (the input row), ``lang_pred`` and ``score``, the
     probability of that language among all learned ones.  Texts that are NULL
     or have no letter, and all texts if nothing was learned, give ``und`` with
-    score 0.  Ties go to the first language in alphabetical order.
+    score 0.  Ties go to the first language in alphabetical order.  Rows are
+    independent, so repeated rows get equal results and an empty table gives none.
     """
-    from pyspark.sql.pandas.functions import pandas_udf
-
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     @pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
+    def predict(texts: pd.Series) -> pd.DataFrame:
         trees = shared.value
-        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        block, where, size = [], [], 0
-
-        def flush():
-            bits = trees.bits(block)
-            best = bits.argmin(1)
-            odds = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            for i, b, o in zip(where, best, odds):
-                names[i], scores[i] = trees.langs[b], 1 / o
-
-        for i, text in enumerate(texts):
-            if trees is not None and text and LETTER.search(text):
-                block.append(folded(text))
-                where.append(i)
-                size += len(block[-1])
-                if size >= BLOCK_BYTES:
-                    flush()
-                    block, where, size = [], [], 0
-        if block:
-            flush()
+        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        if trees is not None:
+            bits = np.zeros((len(texts), len(trees.langs)))
+            for where, pieces in blocks(texts):
+                np.add.at(bits, where, trees.bits(pieces))
+            coded = bits[:, 0] > 0
+            names[coded] = np.array(trees.langs, object)[bits[coded].argmin(1)]
+            behind = np.minimum(bits - bits.min(1, keepdims=True), 1000)
+            scores[coded] = 1 / np.exp2(-behind[coded]).sum(1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return docs.select(F.struct("*").alias("row"), predict(F.col(text_column)).alias("p")).select("row", "p.*")
