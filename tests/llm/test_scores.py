@@ -3,13 +3,15 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, language
+from tidemark.llm import html_text, language, secret_scan
 
 
 def code_length(learned, text):
@@ -97,3 +99,30 @@ def test_region_spans_all_marked_parts():
 def test_empty_page_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
     assert html_text.extract_main_text(pages, html_text.fitted_weights(pages)).collect() == []
+
+
+def test_masks_of_many_and_overlapping_spans(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(60):  # up to several chunks of spans per text
+        text = "".join(rnd.choices("ab é漢", k=rnd.choice([0, 5, 900])))
+        starts = sorted(rnd.randrange(len(text)) for _ in range(rnd.choice([0, 1, 250]) if text else 0))
+        rows.append((i, text, [(a, min(len(text), a + rnd.randrange(1, 9))) for a in starts]))
+    table = spark.createDataFrame(rows, "i int, text string, spans array<struct<start:int,end:int>>")
+    got = {r.i: r.text for r in table.select("i", secret_scan.masked(F.col("text"), F.col("spans"), "*").alias("text")).collect()}
+    for i, text, spans in rows:
+        at, want = 0, ""
+        for start, end in spans:
+            if start >= at:
+                want += text[at:start] + "*"
+            at = max(at, end)
+        assert got[i] == want + text[at:]
+
+
+def test_spans_of_many_matches(spark):
+    text = "é" + " x1 yy22".join("-" * (i % 7) for i in range(700))
+    table = spark.createDataFrame([(text,), ("none",), ("",)], "text string")
+    long = lambda found: F.char_length(found) > 1
+    got = [r[0] for r in table.select(secret_scan.spans(F.col("text"), "[0-9]+", "digits", long)).collect()]
+    want = [(m.start(), m.end(), "digits", m[0]) for m in re.finditer("[0-9]+", text) if len(m[0]) > 1]
+    assert [tuple(s) for s in got[0]] == want and got[1:] == [[], []]

@@ -26,6 +26,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 SHORTEST = 20
+# Matches of a text that are handled together.
+CHUNK = 100
 STRING = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
 
 DIGITS = "0123456789"
@@ -53,6 +55,27 @@ LEAST_SHARE = 0.01
 LEVELS_PER_UNIT = 4
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def chunked(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK`` items, at least one.
+
+    Appending to an array or text copies it, so long ones are built from chunks.
+    """
+    last = F.greatest(F.floor((F.size(items) - 1) / CHUNK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+
+
+def running(items: Column, step) -> Column:
+    """For each item what ``step`` gives over all items before it, from 0, and then
+    what it gives over all."""
+    add = lambda found, item: F.concat(found, F.array(step(F.element_at(found, -1), item)))
+    return F.aggregate(items, F.array(F.lit(0)), add)
+
+
 def spans(text: Column, pattern: str, kind: str, fits=None) -> Column:
     """Leftmost non-overlapping matches as structs start, end, kind, found.
 
@@ -63,20 +86,24 @@ def spans(text: Column, pattern: str, kind: str, fits=None) -> Column:
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
     empty = F.expr("cast(array() as array<struct<start:int,end:int,kind:string,found:string>>)")
 
+    def span(start: Column, end: Column, found: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), found.alias("found"))
+
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.char_length(piece["gap"])
         end = start + F.char_length(piece["found"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), piece["found"].alias("found")
-        )
         good = piece["found"].isNotNull() if fits is None else fits(piece["found"])
-        return F.struct(
-            F.coalesce(end, state["at"]).alias("at"),
-            F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
+        new = F.concat(state["spans"], F.array(span(start, end, piece["found"])))
+        return F.struct(F.coalesce(end, state["at"]).alias("at"), F.when(good, new).otherwise(state["spans"]).alias("spans"))
+
+    def placed(chunks: Column) -> Column:
+        starts = F.slice(running(chunks, lambda at, chunk: at + chunk["at"]), 1, F.size(chunks))
+        shift = lambda by: lambda s: span(s["start"] + by, s["end"] + by, s["found"])
+        return F.flatten(F.zip_with(chunks, starts, lambda chunk, by: F.transform(chunk["spans"], shift(by))))
 
-    walk = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), walk).otherwise(empty)
+    walk = lambda chunk: F.aggregate(chunk, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)
+    walked = bound(pieces, lambda all_pieces: F.transform(chunked(all_pieces), walk))
+    return F.when(text.rlike(pattern), bound(walked, placed)).otherwise(empty)
 
 
 def chance_odds(docs: DataFrame, text_column: str = "text") -> dict[str, list[float]]:
@@ -226,13 +253,30 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def masked(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans share one."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """The text with every span replaced by ``mark``; overlapping spans share one.
+
+    ``spans`` come in the order of their starts."""
+
+    def cut(chunk: Column, first: Column, last: Column) -> Column:
+        """The text from ``first`` to ``last``, without the spans of a chunk."""
+
+        def add(state: Column, span: Column) -> Column:
+            gap = F.substring(state["part"], state["at"] - first + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            new = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"), state["part"].alias("part"))
+
+        part = F.substring(text, first + 1, last - first)
+        start = F.struct(first.alias("at"), F.lit("").alias("text"), part.alias("part"))
+        return F.aggregate(chunk, start, add, lambda state: state["text"])
 
-    def cut(s: Column, span: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
-        new = F.when(span["start"] >= s["at"], F.concat(s["text"], gap, F.lit(mark))).otherwise(s["text"])
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"), new.alias("text"))
+    def joined(s: Column) -> Column:
+        count = F.size(s["chunks"])
+        limits = F.arrays_zip(F.slice(s["ends"], 1, count).alias("first"), F.slice(s["ends"], 2, count).alias("last"))
+        parts = F.zip_with(s["chunks"], limits, lambda chunk, limit: cut(chunk, limit["first"], limit["last"]))
+        rest = F.substring(text, F.element_at(s["ends"], -1) + 1, F.char_length(text))
+        return F.concat(F.array_join(parts, ""), rest)
 
-    rest = lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, state, cut, rest))
+    last_end = lambda at, chunk: F.greatest(at, F.array_max(F.transform(chunk, lambda s: s["end"])))
+    state = lambda chunks: F.struct(chunks.alias("chunks"), running(chunks, last_end).alias("ends"))
+    whole = bound(bound(bound(spans, chunked), state), joined)
+    return F.when(F.size(spans) == 0, text).otherwise(whole)
