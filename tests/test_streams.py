@@ -19,7 +19,7 @@ from tidemark.plans import bids as bid_jobs
 from tidemark.plans import check_sql, lookups, streams, views
 from tidemark.sources import messages, replay
 from tidemark.sources.buckets import BucketedTable
-from tidemark.streaming import aggregate, changelog_sink, runner
+from tidemark.streaming import aggregate, changelog_sink, runner, scoreboard
 from tidemark.streaming.write_through import stored_values
 from tidemark.streaming import windows as stream_windows
 
@@ -699,3 +699,57 @@ def test_replayed_topic_streams_in_order(spark, data_dir):
     stream = messages.folder_stream(spark, f"{root}/topic/batch=*", schema, max_files_per_trigger=1)
     runner.each_batch(stream, lambda df, _: seen.append(sorted(r.offset for r in df.collect())), f"{root}/cp")
     assert sum(seen, []) == list(range(100)) and len(seen) > 6
+
+
+def test_scoreboard_does_not_depend_on_the_arrival_order(spark, data_dir):
+    result, _ = _in_reverse_with_restarts(data_dir, "bid_messages", ARRIVAL, streams.supplier_scoreboard_store, spark)
+    assert_same(result, f"{data_dir}/sf0.01", check_sql("supplier_scoreboard_store"))
+
+
+def test_scoreboard_withdraws_overturned_places(spark):
+    # Hand-made bids: c overtakes a and b late, so that b loses its only place of two.
+    board = scoreboard.Scoreboard(spark, tempfile.mkdtemp(prefix="scores-"), n=2, buckets=4)
+    take_in = lambda rows, batch_id: board.apply(
+        spark.createDataFrame(rows, "t timestamp, s string, p double"), batch_id, "s", "p", "t"
+    )
+    scores = lambda: {r["name"]: (r.rank_1, r.rank_2, None if r.total is None else float(r.total)) for r in board.scores().collect()}
+    take_in([(at(0, 1), "a", 5.0), (at(0, 2), "b", 3.0), (at(1, 0), None, None), (None, "a", 9.0)], 0)
+    first = {"a": (1, 0, 5.0), "b": (0, 1, 3.0), None: (1, 0, None)}
+    assert scores() == first
+    take_in([], 1)
+    assert scores() == first
+    take_in([(at(0, 3), "c", 7.25), (at(1, 1), "", 1.0)], 2)
+    want = {"a": (0, 1, 5.0), "c": (1, 0, 7.25), "": (1, 0, 1.0), None: (0, 1, None)}
+    assert scores() == want
+    take_in([(at(0, 3), "c", 7.25), (at(1, 1), "", 1.0)], 2)
+    assert scores() == want
+
+
+def _lead_counts(top, span=300):
+    """Places per supplier and span of seconds, from (start, rank, supplier, total)."""
+    found = {}
+    for start, rank, supplier, total in top:
+        begin = start - dt.timedelta(seconds=start.timestamp() % span)
+        cell = found.setdefault((begin, supplier), [0, 0, 0, None])
+        cell[rank - 1] += 1
+        if total is not None:
+            cell[3] = round((cell[3] or 0) + float(total), 2)
+    return found
+
+
+@pytest.mark.parametrize("files", [None, 1])
+def test_top_three_as_a_stream_feeds_further_windows(spark, files):
+    # Hand-made bids, all on time, with ties and suppliers that only bid NULL.
+    root = tempfile.mkdtemp(prefix="leads-")
+    bids = [(at(i // 6, 10 * (i % 6)), f"s{i * 7 % 5}", None if i % 5 == 0 else float(i % 3)) for i in range(120)]
+    for part in range(3):
+        rows = [("bids_primary", 0, i, t, bid(t, s, p)) for i, (t, s, p) in enumerate(bids) if i // 40 == part]
+        path = f"{root}/bid_messages.parquet" if part == 0 else f"{root}/bid_messages-{part:03d}.parquet"
+        write_messages(path, rows)
+    rows = streams.supplier_lead_counts_stream(spark, root, max_files_per_trigger=files).collect()
+    got = {(r.stt, r.supplier): [r.firsts, r.seconds, r.thirds, r.total] for r in rows}
+    top = bid_jobs.top_placements(bid_jobs.bids(spark, root)).collect()
+    want = _lead_counts([(r.stt, r.rn, r.supplier, r.total) for r in top])
+    closed = max(t for t, _, _ in bids) - dt.timedelta(seconds=302)
+    assert len(got) == len(rows)
+    assert got == {cell: counts for cell, counts in want.items() if cell[0] <= closed}

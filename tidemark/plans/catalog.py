@@ -73,4 +73,6 @@ JOBS = {
     "hot_word_trends": views.hot_word_trends,
     "watermark_delay_report": bids.watermark_delay_report,
     "store_value_history": store.store_value_history,
+    "supplier_scoreboard_store": streams.supplier_scoreboard_store,
+    "supplier_lead_counts_stream": streams.supplier_lead_counts_stream,
 }

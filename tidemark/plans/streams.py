@@ -20,11 +20,12 @@ from tidemark.plans.store import STRING_COLUMNS
 from tidemark.session import use_utc, work_path
 from tidemark.sources import keyed, messages, replay
 from tidemark.sources.tables import read_table
-from tidemark.streaming import aggregate, changelog_sink, runner, write_through
+from tidemark.streaming import aggregate, changelog_sink, runner, scoreboard, write_through
 from tidemark.streaming import windows as stream_windows
 
 BID_TOPICS = ["bids_primary", "bids_backup"]
 PAGE_VIEW_TOPIC = "page_view_events"
+PLACE_COUNTS = ["firsts", "seconds", "thirds"]
 
 
 class _Run:
@@ -146,6 +147,44 @@ def supplier_window_top3(spark: SparkSession, root: str,
     )
 
 
+def supplier_lead_counts_stream(spark: SparkSession, root: str,
+                                max_files_per_trigger: int | None = None,
+                                run_dir: str | None = None, span: str = "5 minutes") -> DataFrame:
+    """How often each supplier came first, second and third in the 30-second windows
+    of every closed ``span``, and its spend there: the top three as a stream, counted
+    by a further windowed aggregation."""
+    use_utc(spark)
+    run = _Run(spark, "supplier_leads", run_dir)
+    stream = messages.of_topics(
+        replay.ordered_stream(spark, root, "bid_messages", run.base, max_files_per_trigger), BID_TOPICS
+    )
+    top = stream_windows.top_n_lists(bid_jobs.decode_bids(stream), "supplier", "price", "bidtime")
+    places = arrays.flatten_ranked(top, "top")
+    held = [F.count_if(F.col("rank") == i).alias(name) for i, name in enumerate(PLACE_COUNTS, 1)]
+    spans = places.groupBy(F.window(F.window_time("w"), span).alias("span"), "supplier").agg(
+        *held, F.sum("total").cast("double").alias("total")
+    )
+    counted = spans.select("supplier", F.col("span.start").alias("stt"), F.col("span.end").alias("edt"), *PLACE_COUNTS, "total")
+    runner.append_files(counted, run.out, run.checkpoint)
+    return spark.read.parquet(run.out)
+
+
+def supplier_scoreboard_store(spark: SparkSession, root: str,
+                              max_files_per_trigger: int | None = None,
+                              run_dir: str | None = None) -> DataFrame:
+    """How many 30-second windows each supplier holds first, second and third place
+    in, and its spend there, kept up to date in the keyed store while bids arrive.
+
+    Late bids count: places that they overturn are withdrawn."""
+    use_utc(spark)
+    run = _Run(spark, "supplier_scores", run_dir)
+    stream = messages.of_topics(messages.table_stream(spark, root, "bid_messages", max_files_per_trigger), BID_TOPICS)
+    board = scoreboard.Scoreboard(spark, run.base, n=len(PLACE_COUNTS))
+    scoreboard.keep_scores(board, bid_jobs.decode_bids(stream), "supplier", "price", "bidtime", run.checkpoint)
+    counts = [F.col(f"rank_{i}").alias(name) for i, name in enumerate(PLACE_COUNTS, 1)]
+    return board.scores().select(F.col("name").alias("supplier"), *counts, F.col("total").cast("double").alias("total"))
+
+
 def supplier_window_aggregate_stream(spark: SparkSession, root: str,
                                      max_files_per_trigger: int | None = None,
                                      run_dir: str | None = None,
