@@ -67,6 +67,14 @@ def test_languages_of_empty_tables(spark):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_texts_are_scored_once_when_filtered_by_language(spark, capsys):
+    docs = spark.createDataFrame([("the cat", "en"), ("die Katze", "de"), ("12", None)], "text string, lang string")
+    found = language.identify(docs, language.train(docs)).where("lang_pred <> 'und' and score > 0")
+    assert {r["row"].text: r.lang_pred for r in found.collect()} == {"the cat": "en", "die Katze": "de"}
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_region_is_the_best_of_all():
     rnd = random.Random(3)
     for _ in range(300):

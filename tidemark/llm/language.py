@@ -200,4 +200,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text_column: str = "te
             scores[coded] = 1 / np.exp2(-behind[coded]).sum(1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.select(F.struct("*").alias("row"), predict(F.col(text_column)).alias("p")).select("row", "p.*")
+    # Spark copies a deterministic function into every filter on its results, and each
+    # copy would score all texts again, in a worker with trees of its own.
+    found = predict.asNondeterministic()(F.col(text_column))
+    return docs.select(F.struct("*").alias("row"), found.alias("p")).select("row", "p.*")
