@@ -32,8 +32,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every repeated line only in the first document that has it."""
-    return with_text(line_dedup.without_repeated_lines(docs), docs.columns)
+    """Keep every repeated line only in the first document that has it.
+
+    A document that loses its lines and has no text left goes, as all it said stands
+    in earlier ones; exact copies of longer lines end here.  Documents that lose no
+    line stay, empty ones too, and an empty table stays empty."""
+    found = line_dedup.without_repeated_lines(docs)
+    said = (F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return with_text(found.where(said), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
