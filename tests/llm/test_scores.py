@@ -104,6 +104,13 @@ def test_region_spans_all_marked_parts():
     assert html_text.main_text(page, html_text.DEFAULT).split("\n") == ["One", ("Between. " * 30).strip(), "Two"]
 
 
+def test_weights_do_not_depend_on_the_order_of_pages(spark):
+    page = lambda i: f"<nav><a>{'go ' * (i % 4 + 1)}</a></nav><article><p>{'word ' * (5 * i + 9)}</p></article>"
+    rows = [(page(i),) for i in range(20)]
+    weights = lambda rows: html_text.fitted_weights(spark.createDataFrame(rows, "html string"), most_pages=4)
+    assert weights(rows) == pytest.approx(weights(rows[::-1] + rows[:7] * 9 + [(None,), ("<p>none</p>",)]))
+
+
 def test_empty_page_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
     assert html_text.extract_main_text(pages, html_text.fitted_weights(pages)).collect() == []

@@ -221,9 +221,15 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 
 
 def fitted_weights(pages: DataFrame, html_column: str = "html", most_pages: int = 500) -> dict[str, float]:
-    """Learn weights from ``most_pages`` pages that mark their article."""
-    marked = pages.where(F.lower(html_column).contains("<article")).select(html_column).limit(most_pages)
-    return learned_weights(r[0] for r in marked.toLocalIterator())
+    """Learn weights from ``most_pages`` different pages that mark their article.
+
+    Takes those with the smallest hashes, so the weights do not depend on the order
+    or the copies of the rows."""
+    html = F.col(html_column)
+    marked = pages.where(F.lower(html).contains("<article")).select(html.alias("html"), F.xxhash64(html).alias("hash"))
+    chosen = [r.hash for r in marked.select("hash").distinct().orderBy("hash").limit(most_pages).collect()]
+    sample = marked.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"])
+    return learned_weights(r.html for r in sample.toLocalIterator())
 
 
 def extract_main_text(
