@@ -116,6 +116,23 @@ def test_write_through_same_when_keys_are_cut(spark, data_dir, hash_values):
     assert prev(40) == prev(1)
 
 
+def test_hash_writes_do_not_scan_every_field_of_every_row(spark, monkeypatch):
+    from tidemark.operators import write_through
+
+    scanned, sliced = [], scan.sliced
+    monkeypatch.setattr(scan, "sliced", lambda df, *args: scanned.append(df.count()) or sliced(df, *args))
+    rows = [(i, 500 - i // 2, "hot", {f"f{i * 7 % 40}": str(i)} if i % 3 else {}) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, t long, key string, fields map<string,string>")
+    start = spark.createDataFrame([("hot", {"f0": "old", "g": "kept"})], "key string, value map<string,string>")
+    enriched, _ = write_through.hash_put_always(df, start, "key", "fields", ["t", "id"], "id", slices=3)
+    held, want = {"f0": "old", "g": "kept"}, {}
+    for i, _t, _key, fields in sorted(rows, key=lambda r: (r[1], r[0])):
+        want[i] = held
+        held = held | fields
+    assert {r.id: r.prev for r in enriched.collect()} == want
+    assert sum(scanned) < 4 * len(rows)
+
+
 @pytest.mark.parametrize("case", ["far future", "busy minute", "equal times"])
 def test_slices_hold_equal_row_counts(spark, case):
     times = {
