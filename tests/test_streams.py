@@ -661,6 +661,18 @@ def test_write_through_batches_rewrite_only_their_buckets(spark):
     assert len(store) == 100 and store["k1"] == "b" and store["k2"] == "old"
 
 
+def test_only_probes_written_again_are_shuffled_when_read(spark):
+    from tidemark.streaming import write_through as stream_wt
+
+    out, schema = tempfile.mkdtemp(prefix="rewritten-"), "probe_id long, lookup_key string, prev string, revision int"
+    for batch, rows in enumerate([[(1, "k", "a", 0), (2, "k", "b", 0)], [(2, "k", "c", 1), (3, None, None, 1)]]):
+        runner.write_batch(spark.createDataFrame(rows, schema), out, batch)
+    read = stream_wt.enriched_rows(spark, out)
+    assert sorted(tuple(r) for r in read.collect()) == [(1, "k", "a"), (2, "k", "c"), (3, None, None)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("job, name, check", [
     (streams.keyword_window_counts, "view_messages", _check_keyword_bounds),
     (streams.supplier_window_top3, "bid_messages", _check_top3_bounds),
