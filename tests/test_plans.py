@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidemark.plans import streams
+from tidemark.plans import streams, views
 from tidemark.plans.catalog import JOBS
 
 STREAMING = {
@@ -63,3 +63,12 @@ def test_scan_reads_only_needed_columns(spark, root, capsys):
 def test_sql_job_uses_a_generator_not_a_join(spark, root):
     plan = plan_of(streams.page_view_keyword_counts_sql(spark, root))
     assert "Generate" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("name", ["keyword_counts_all_rows"])
+def test_words_are_shuffled_before_they_are_counted(spark, root, monkeypatch, name):
+    counts, keyword_counts = [], views.keyword_counts
+    monkeypatch.setattr(views, "keyword_counts", lambda rows: counts.append(keyword_counts(rows)) or counts[-1])
+    JOBS[name](spark, root)
+    plan = plan_of(counts[0])
+    assert plan.index("partial_count") < plan.index("Exchange")

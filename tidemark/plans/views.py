@@ -45,12 +45,18 @@ def timed_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_counts(view_rows: DataFrame, size: str = windows.WINDOW) -> DataFrame:
-    """Word occurrences per window, province and sex (NULLs group as values)."""
+    """Word occurrences per window, province and sex (NULLs group as values).
+
+    Most words occur once per window, so counting before the shuffle would hold
+    nearly all words of an input file in memory and spare nothing.  The words are
+    shuffled first, and each task counts one small part of them.
+    """
     exploded = words.explode_words(
         view_rows.select("province", "sex", "full_name", "click_time"), "full_name"
     )
-    return windows.window_count(exploded, "click_time", COUNT_KEYS, size).select(
-        *COUNT_KEYS, "stt", "edt", "ct"
+    placed = exploded.select(*COUNT_KEYS, windows.tumble("click_time", size).alias("w")).repartition("w", *COUNT_KEYS)
+    return placed.groupBy("w", *COUNT_KEYS).agg(F.count(F.lit(1)).alias("ct")).select(
+        *COUNT_KEYS, F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "ct"
     )
 
 
