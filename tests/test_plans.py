@@ -65,7 +65,7 @@ def test_sql_job_uses_a_generator_not_a_join(spark, root):
     assert "Generate" in plan and "Join" not in plan
 
 
-@pytest.mark.parametrize("name", ["keyword_counts_all_rows"])
+@pytest.mark.parametrize("name", ["keyword_counts_all_rows", "hot_word_reports"])
 def test_words_are_shuffled_before_they_are_counted(spark, root, monkeypatch, name):
     counts, keyword_counts = [], views.keyword_counts
     monkeypatch.setattr(views, "keyword_counts", lambda rows: counts.append(keyword_counts(rows)) or counts[-1])
