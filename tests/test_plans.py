@@ -65,10 +65,15 @@ def test_sql_job_uses_a_generator_not_a_join(spark, root):
     assert "Generate" in plan and "Join" not in plan
 
 
-@pytest.mark.parametrize("name", ["keyword_counts_all_rows", "hot_word_reports"])
+@pytest.mark.parametrize("name", ["keyword_counts_all_rows", "hot_word_reports", "page_view_keyword_counts"])
 def test_words_are_shuffled_before_they_are_counted(spark, root, monkeypatch, name):
     counts, keyword_counts = [], views.keyword_counts
     monkeypatch.setattr(views, "keyword_counts", lambda rows: counts.append(keyword_counts(rows)) or counts[-1])
     JOBS[name](spark, root)
     plan = plan_of(counts[0])
     assert plan.index("partial_count") < plan.index("Exchange")
+
+
+def test_sql_job_shuffles_words_before_it_counts_them(spark, root):
+    plan = plan_of(streams.page_view_keyword_counts_sql(spark, root))
+    assert plan.index("partial_count") < plan.index("Exchange")

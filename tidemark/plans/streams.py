@@ -414,13 +414,16 @@ def store_expiring_changelog_sink(spark: SparkSession, root: str, max_files_per_
 
 # The hot-word count as SQL text, over a page-view table bound as {pv}.
 KEYWORD_COUNTS_SQL = """
-SELECT province, sex, w.word AS word, win.start AS stt, win.end AS edt, count(*) AS ct
+SELECT province, sex, word, win.start AS stt, win.end AS edt, count(*) AS ct
 FROM (
-  SELECT province, sex_trans(sex) AS sex, full_name,
-         window(click_time, '30 seconds') AS win
-  FROM {pv}
-) v, LATERAL wordsplit(v.full_name) w
-GROUP BY win, province, sex, w.word
+  SELECT /*+ REPARTITION(win, province, sex, word) */ win, province, sex, w.word AS word
+  FROM (
+    SELECT province, sex_trans(sex) AS sex, full_name,
+           window(click_time, '30 seconds') AS win
+    FROM {pv}
+  ) v, LATERAL wordsplit(v.full_name) w
+) words
+GROUP BY win, province, sex, word
 """
 
 
