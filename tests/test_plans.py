@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import streams, views
 from tidemark.plans.catalog import JOBS
@@ -77,3 +78,16 @@ def test_words_are_shuffled_before_they_are_counted(spark, root, monkeypatch, na
 def test_sql_job_shuffles_words_before_it_counts_them(spark, root):
     plan = plan_of(streams.page_view_keyword_counts_sql(spark, root))
     assert plan.index("partial_count") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["keyword_counts_all_rows", "page_view_keyword_counts_sql"])
+def test_words_that_one_task_counts_do_not_grow_with_the_input(spark, root, name):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "32k")
+    try:
+        tasks = JOBS[name](spark, root).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))

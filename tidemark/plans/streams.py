@@ -412,11 +412,12 @@ def store_expiring_changelog_sink(spark: SparkSession, root: str, max_files_per_
     return _changelog_sink(spark, root, "hash", max_files_per_trigger, run_dir, ttl_seconds)
 
 
-# The hot-word count as SQL text, over a page-view table bound as {pv}.
+# The hot-word count as SQL text, over a page-view table bound as {pv}; the words
+# are shuffled into {slices} slices before they are counted.
 KEYWORD_COUNTS_SQL = """
 SELECT province, sex, word, win.start AS stt, win.end AS edt, count(*) AS ct
 FROM (
-  SELECT /*+ REPARTITION(win, province, sex, word) */ win, province, sex, w.word AS word
+  SELECT /*+ REBALANCE({slices}, win, province, sex, word) */ win, province, sex, w.word AS word
   FROM (
     SELECT province, sex_trans(sex) AS sex, full_name,
            window(click_time, '30 seconds') AS win
@@ -433,6 +434,7 @@ def page_view_keyword_counts_sql(spark: SparkSession, root: str) -> DataFrame:
     province and sex."""
     use_utc(spark)
     register_functions(spark)
-    return spark.sql(KEYWORD_COUNTS_SQL, pv=read_table(spark, root, "page_views")).select(
+    page_views = read_table(spark, root, "page_views")
+    return spark.sql(KEYWORD_COUNTS_SQL, pv=page_views, slices=view_jobs.WORD_SLICES).select(
         *view_jobs.COUNT_KEYS, "stt", "edt", "ct"
     )

@@ -22,6 +22,11 @@ DAY_AFTER = "2026-05-05 00:00:00"
 DAY_BEFORE = "2026-05-05 23:59:59"
 # The day whose delivered counts are repaired.
 REPAIRED_DAY = "2026-05-05"
+# Slices into which words are shuffled before they are counted; Spark joins small
+# ones up to its advisory partition size.  Up to 200, its shuffle writes words
+# straight to their slices (spark.shuffle.sort.bypassMergeThreshold); with more, each
+# task first holds and sorts the words of its whole input split in memory.
+WORD_SLICES = 200
 
 
 def decode_views(messages: DataFrame) -> DataFrame:
@@ -44,17 +49,20 @@ def timed_views(spark: SparkSession, root: str) -> DataFrame:
     return views(spark, root).where(F.col("click_time").isNotNull())
 
 
-def keyword_counts(view_rows: DataFrame, size: str = windows.WINDOW) -> DataFrame:
+def keyword_counts(view_rows: DataFrame, size: str = windows.WINDOW, slices: int = WORD_SLICES) -> DataFrame:
     """Word occurrences per window, province and sex (NULLs group as values).
 
     Most words occur once per window, so counting before the shuffle would hold
     nearly all words of an input file in memory and spare nothing.  The words are
-    shuffled first, and each task counts one small part of them.
+    shuffled first, and each task counts one small part of them, however many
+    shuffle partitions the session has.
     """
     exploded = words.explode_words(
         view_rows.select("province", "sex", "full_name", "click_time"), "full_name"
     )
-    placed = exploded.select(*COUNT_KEYS, windows.tumble("click_time", size).alias("w")).repartition("w", *COUNT_KEYS)
+    placed = exploded.select(*COUNT_KEYS, windows.tumble("click_time", size).alias("w")).hint(
+        "rebalance", slices, "w", *COUNT_KEYS
+    )
     return placed.groupBy("w", *COUNT_KEYS).agg(F.count(F.lit(1)).alias("ct")).select(
         *COUNT_KEYS, F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "ct"
     )
