@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import models
 from tidemark.llm import filter_audit, ngram_join, source_divergence
+from tidemark.llm.near_dedup import shingle_set
 
 DOCS = "doc_id long, text string, lang string, source string, part int, digest string"
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -110,6 +111,18 @@ def test_similar_documents_around_the_threshold(spark):
     assert 1 < len({group for _, group in got.values()}) < len(rows)
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_shingle_sets_of_odd_texts(width):
+    texts = ["", " \t\n ", "One", "one two", "a b a b a b a b a b a b", "É é\x00 É\x0bé\x00", "long " * 3000, "x\u2003y z\x1cz  z"]
+    for text in texts:
+        words = text.encode().lower().split()
+        n = min(width, len(words))
+        want = {tuple(words[i : i + n]) for i in range(len(words) - n + 1) if n}
+        got = shingle_set(text.encode(), width)
+        assert got.dtype == np.uint64 and len(got) == len(want) and (got[1:] > got[:-1]).all()
+        assert got.tolist() == shingle_set(f"\n{text} ".upper().encode() if text.isascii() else text.encode(), width).tolist()
+
+
 def test_bitmaps_bound_the_differences():
     rnd = np.random.default_rng(1)
     for bits in (64, 256):

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.shared import Remembered, map_batches, utf8
+from tidemark.llm.shared import map_batches, utf8
 from tidemark.session import saved
 
 RUN = 3
@@ -40,28 +40,31 @@ MOST_BITS = 34
 ODD_BITS = 1024
 
 
-def word_hashes() -> Remembered:
-    """64-bit hashes of words, remembered."""
-    return Remembered(xxhash.xxh3_64_intdigest)
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a UTF-8 text.
+
+    Letters A-Z count as lower case; words are separated by ASCII white space.
+    """
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_set(text: bytes, width: int, words: Remembered) -> np.ndarray:
+def shingle_set(text: bytes, width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of a UTF-8 text.
 
-    Letters A-Z count as lower case; words are separated by ASCII white space.
     A text with fewer words is one shingle; one without words has none.
     """
-    found = text.lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
+    codes = word_hashes(text)
+    if not len(codes):
+        return codes
     width = min(width, len(codes))
     h = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
         h = h * FACTOR + codes[i : len(codes) - width + 1 + i]
     for factor in MIX:
         h = (h ^ (h >> SHIFT)) * factor
-    return np.unique(h ^ (h >> SHIFT))
+    h = np.sort(h ^ (h >> SHIFT))  # np.unique builds a hash table first and takes longer
+    return h[np.append(True, h[1:] != h[:-1])]
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -89,10 +92,8 @@ def sketches(docs: DataFrame, width: int, keep: int) -> DataFrame:
     """Per document: set size, digest of the set, signature and sketches."""
 
     def build():
-        words = word_hashes()
-
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [shingle_set(t, width, words) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, width) for t in batch.column(1).to_pylist()]
             signs = np.array([signature(s) for s in sets]).reshape(-1, 2)
             lowest = [s[:keep].view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, lowest)])
@@ -177,16 +178,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     """Keep pairs whose full shingle sets reach the similarity."""
 
     def build():
-        words = word_hashes()
         last = {}
 
         def first_set(doc, text):
             if last.get("doc") != (doc, len(text)):
-                last.update(doc=(doc, len(text)), set=shingle_set(text, width, words))
+                last.update(doc=(doc, len(text)), set=shingle_set(text, width))
             return last["set"]
 
         def linked(a, text_a, text_b) -> bool:
-            x, y = first_set(a, text_a), shingle_set(text_b, width, words)
+            x, y = first_set(a, text_a), shingle_set(text_b, width)
             both = len(np.intersect1d(x, y, assume_unique=True))
             return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.near_dedup import shingle_set, word_hashes
+from tidemark.llm.near_dedup import shingle_set
 from tidemark.llm.shared import in_slices, map_slices, utf8
 from tidemark.session import saved
 
@@ -40,10 +40,10 @@ def slot_classes(docs: DataFrame, width: int) -> np.ndarray:
     """How frequent the n-grams of each slot are, as powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = word_hashes(), np.zeros(1 << SLOT_BITS, np.int64)
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for part in in_slices(batch, "body"):
-                ngrams = np.concatenate([shingle_set(t, width, words) for t in part.column("body").to_pylist()])
+                ngrams = np.concatenate([shingle_set(t, width) for t in part.column("body").to_pylist()])
                 counts += np.bincount(slots_of(ngrams), minlength=1 << SLOT_BITS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["slot", "n"])
@@ -74,12 +74,10 @@ def postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = slot_classes(docs, width)
 
     def build():
-        words = word_hashes()
-
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
             for row, text in enumerate(batch.column("body").to_pylist()):
-                ngrams = shingle_set(text, width, words)
+                ngrams = shingle_set(text, width)
                 size, band = len(ngrams), len(ngrams).bit_length()
                 order = np.lexsort((ngrams, classes[slots_of(ngrams)]))
                 digest = xxhash.xxh3_128_digest(ngrams.tobytes())
@@ -121,16 +119,15 @@ def matching(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """The pairs of ``a`` and ``b`` whose whole sets reach the threshold."""
 
     def build():
-        words = word_hashes()
         last = {}
 
         def first_set(text: bytes) -> np.ndarray:
             if last.get("text") != text:
-                last.update(text=text, set=shingle_set(text, width, words))
+                last.update(text=text, set=shingle_set(text, width))
             return last["set"]
 
         def linked(text_a: bytes, text_b: bytes) -> bool:
-            x, y = first_set(text_a), shingle_set(text_b, width, words)
+            x, y = first_set(text_a), shingle_set(text_b, width)
             both = len(np.intersect1d(x, y, assume_unique=True))
             return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
 

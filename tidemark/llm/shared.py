@@ -73,19 +73,3 @@ def text_parts(body: bytes, most: int = SLICE_BYTES) -> Iterator[bytes]:
         yield body[start : cut.start()]
         start = cut.start()
     yield body[start:]
-
-
-class Remembered(dict):
-    """A dictionary that computes missing values and forgets all of them once
-    it holds ``most``, so that its memory stays bounded on any vocabulary."""
-
-    def __init__(self, compute: Callable, most: int = 400_000):
-        super().__init__()
-        self.compute = compute
-        self.most = most
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
