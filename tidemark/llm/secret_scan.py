op5_secret_scan: look for rare characters in a short text, not 66 times in the whole one

Symptom: more than half of the scan's CPU time goes into counting characters, before any secret is looked for.
Evidence: over 0.10 GB the stage that counts them took 78 of 127 task seconds. It searched every text once for each of 66 characters and measured the length of each result character by character; its filter on empty texts also made the costly regular expression run twice.
Fix: capitals, digits and marks are now counted in a short text that holds only them, lengths are taken in bytes, and texts without characters drop out of the sums without a filter. The shares are computed from the same counts as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1168 -> 928 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 62 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10446 -> 7470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 18.10 GB, longest task 137 -> 84 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 459 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -106,18 +106,32 @@ def spans(text: Column, pattern: str, kind: str, fits=None) -> Column:
     return F.when(text.rlike(pattern), bound(walked, placed)).otherwise(empty)
 
 
-def chance_odds(docs: DataFrame, text_column: str = "text") -> dict[str, list[float]]:
-    """For each encoding, how much likelier each character of its alphabet is by
-    chance than in the texts of a table, as logarithms.
+def character_shares(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """One row with the share of each character of the widest alphabet in a text,
+    summed over all texts; columns are named by place in that alphabet.
 
     Every text has the same weight, so that a long one does not set the
     frequencies for all.
     """
-    text = F.col("telling")
-    share = lambda c: 1 - F.char_length(F.replace(text, F.lit(c), F.lit(""))) / F.char_length(text)
-    texts = docs.select(F.regexp_replace(text_column, SILENT, "").alias("telling")).where(F.char_length("telling") > 0)
-    found = texts.agg(*[F.sum(share(c)).alias(str(i)) for i, c in enumerate(ENCODINGS[-1][2])])
-    shares = dict(zip(ENCODINGS[-1][2], (x or 0.0 for x in found.first())))
+    texts = docs.select(F.regexp_replace(text_column, SILENT, "").alias("telling"))
+    # Capitals, digits and marks are rare: a short text holds all of them, and the
+    # whole one is searched for small letters only.
+    rare = F.regexp_replace("telling", "[^A-Z0-9+/_-]+", "").alias("rare")
+    texts = texts.select("telling", rare, F.nullif(F.char_length("telling"), F.lit(0)).alias("n"))
+
+    def share(c: str) -> Column:
+        text = F.col("telling" if c in LOWER else "rare")
+        found = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit("")))
+        return 1 - (F.col("n") - found) / F.col("n")
+
+    return texts.agg(*[F.sum(share(c)).alias(str(i)) for i, c in enumerate(ENCODINGS[-1][2])])
+
+
+def chance_odds(docs: DataFrame, text_column: str = "text") -> dict[str, list[float]]:
+    """For each encoding, how much likelier each character of its alphabet is by
+    chance than in the texts of a table, as logarithms."""
+    found = character_shares(docs, text_column).first()
+    shares = dict(zip(ENCODINGS[-1][2], (x or 0.0 for x in found)))
     odds = {}
     for name, _, letters in ENCODINGS:
         fold = len(letters) < 62
