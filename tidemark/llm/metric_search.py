op3_metric_search: drop scores that cannot enter the best ones before looping over them

Symptom: nearly all CPU time of the search is Python, and it grows with vectors times queries.
Evidence: over 0.02 GB the search stage took 28 of 32 task seconds. In a profile of one block of 10,000 vectors the search looped in Python over almost every vector of every page it opened, though few can still enter the ten best.
Fix: once enough vectors are found, a page's scores are compared with the worst of them in one step and only those at least as good go through the loop, so ties are still decided by id. Pages are also filtered by a mask instead of a list of positions.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 200 -> 181 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7145 -> 4936 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 581 -> 408 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 0.6 GB of input CPU 178 -> 166 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -79,10 +79,14 @@ class MetricTree:
             if bound > limit + self.slack:
                 break
             radii = 0.0 if node.radii is None else node.radii
-            near = np.flatnonzero(np.abs(to_route - node.to_parent) - radii <= limit + self.slack)
+            near = np.abs(to_route - node.to_parent) <= limit + self.slack + radii
             if node.children is None:
                 rows = node.rows[near]
-                for score, vec_id in zip((self.vectors[rows] @ query).tolist(), self.ids[rows].tolist()):
+                scores = self.vectors[rows] @ query
+                if len(top) == k:  # most of a page is worse than all of these
+                    good = scores >= top[0][0]
+                    rows, scores = rows[good], scores[good]
+                for score, vec_id in zip(scores.tolist(), self.ids[rows].tolist()):
                     if vec_id != query_id and (len(top) < k or (score, -vec_id) > top[0]):
                         heappush(top, (score, -vec_id))
                         if len(top) > k:
@@ -90,7 +94,7 @@ class MetricTree:
                 if len(top) == k:
                     limit = max(reach - 2 * top[0][0], 0.0) ** 0.5
                 continue
-            for i, away in zip(near, distances(self.points[node.rows[near]], point)):
+            for i, away in zip(np.flatnonzero(near), distances(self.points[node.rows[near]], point)):
                 opened += 1
                 if (least := max(bound, away - node.radii[i])) <= limit + self.slack:
                     heappush(pages, (least, opened, node.children[i], away))
